@@ -76,13 +76,18 @@ def _shapes(rate: np.ndarray, midpoint: np.ndarray, days: int) -> np.ndarray:
     return 1 / (1 + np.exp(-rate[:, None] * (np.arange(days) - midpoint[:, None])))
 
 
+def _best_sizes(overlap: np.ndarray, energy: np.ndarray) -> np.ndarray:
+    """The least-squares final sizes, from the sums of total times shape and of shape squared."""
+    return (overlap / energy).clip(LOWER[0], UPPER[0])
+
+
 def _best_on_grid(totals: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Try a grid of rates and midpoints; for each, the best final size has a closed form."""
+    """Try a grid of rates and midpoints, each with its best final size."""
     rates = np.geomspace(LOWER[1], UPPER[1], _GRID_RATES).repeat(_GRID_MIDPOINTS)
     midpoints = np.tile(np.linspace(LOWER[2], UPPER[2], _GRID_MIDPOINTS), _GRID_RATES)
     shapes = _shapes(rates, midpoints, totals.shape[1])
     overlap, energy = totals @ shapes.T, seen @ shapes.T**2
-    sizes = (overlap / energy).clip(LOWER[0], UPPER[0])
+    sizes = _best_sizes(overlap, energy)
     best = (sizes * (sizes * energy - 2 * overlap)).argmin(axis=1)
     return np.column_stack([sizes[np.arange(len(best)), best], rates[best], midpoints[best]])
 
@@ -93,11 +98,14 @@ def _refine(
     """Improve the curves; return them and their summed squared errors."""
     days = totals.shape[1]
 
-    def evaluate(curves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def resized(curves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give each curve its best final size, which keeps steps in the error's curved valley."""
         shapes = _shapes(curves[:, 1], curves[:, 2], days) * seen
-        return shapes, ((totals - curves[:, :1] * shapes) ** 2).sum(axis=1)
+        sizes = _best_sizes((totals * shapes).sum(axis=1), (shapes**2).sum(axis=1))
+        errors = ((totals - sizes[:, None] * shapes) ** 2).sum(axis=1)
+        return np.column_stack([sizes, curves[:, 1:]]), shapes, errors
 
-    shapes, errors = evaluate(curves)
+    curves, shapes, errors = resized(curves)
     damping = np.full(len(curves), 1e-3)
     for _ in range(_STEPS):
         size, rate, midpoint = curves.T[:, :, None]
@@ -109,8 +117,7 @@ def _refine(
         normal = jacobian @ jacobian.transpose(0, 2, 1) * (free[:, :, None] & free[:, None, :])
         normal += np.eye(3) * (normal * damping[:, None, None] + 1e-12)
         step = np.linalg.solve(normal, (pull * free)[:, :, None])[:, :, 0]
-        trial = (curves + step).clip(LOWER, UPPER)
-        trial_shapes, trial_errors = evaluate(trial)
+        trial, trial_shapes, trial_errors = resized((curves + step).clip(LOWER, UPPER))
         better = trial_errors < errors
         curves[better], shapes[better] = trial[better], trial_shapes[better]
         errors = np.minimum(errors, trial_errors)

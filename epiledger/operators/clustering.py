@@ -24,8 +24,9 @@ def k_means(rows: DataFrame, point: str, clusters: int, seed: int = 1) -> DataFr
     rows = materialize(rows)
     if rows.isEmpty():
         return rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    learner = KMeans(k=clusters, featuresCol=point, seed=seed, maxIter=100, tol=1e-3, initSteps=4)
-    centres = [centre.tolist() for centre in learner.fit(rows).clusterCenters()]
+    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, initSteps=4)
+    model = learner.fit(rows.select(array_to_vector(F.col(point)).alias("features")))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         assigned = rows.withColumn("cluster_id", _nearest(_distances(point, centres)))
         means = _cluster_means(assigned, point)

@@ -13,6 +13,8 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 _DEFAULT_ROWS_PER_SALT = 1_000_000
 
 _SALT = "_salt"
+# Salts reach tasks by hash, so it takes several per task to even out their collisions.
+_SALTS_PER_TASK = 8
 
 
 def lookup_join(
@@ -60,7 +62,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
     """Give a frequent key several salts, its rows one of them each, and its lookup row all."""
     tasks = _shuffle_partitions(rows)
     rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING, _DEFAULT_ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(tasks))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_SALTS_PER_TASK * tasks))
     # No more than `tasks` keys can each exceed an even share of the rows: the broadcast's bound.
     frequent = F.broadcast(
         materialize(
@@ -78,8 +80,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
         joined = side.alias("side").join(frequent.alias("frequent"), same_key, "left")
         return joined.select("side.*", choose(F.coalesce("_salts", F.lit(1))).alias(_SALT))
 
-    # The partition id spreads even identical rows, and a retried task repeats it.
-    spread = salted(rows, lambda count: F.spark_partition_id() % count)
+    # The partition id spreads even identical rows, and unlike a random number it survives a retry.
+    row_hash = F.xxhash64(F.spark_partition_id(), F.struct("side.*"))
+    spread = salted(rows, lambda count: F.pmod(row_hash, count))
     copies = salted(lookup, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(copies, [*key, _SALT], how).drop(_SALT)
 

@@ -67,7 +67,7 @@ class KeyedTable:
         if commits and version < commits[-1].version:
             raise ValueError(f"{self._folder} is already past version {version}")
         earlier = _since_snapshot([commit for commit in commits if commit.version < version])
-        deleted = F.lit(False) if delete_if is None else delete_if
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         changes = changes.select(*StructType.fromDDL(self._schema).names, deleted.alias(_DELETED))
         as_changes, as_snapshot = _Commit(version, _CHANGES), _Commit(version, _SNAPSHOT)
         if not earlier:
