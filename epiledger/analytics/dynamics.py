@@ -140,8 +140,10 @@ def case_death_lag(reports: DataFrame, max_lag: int = 21) -> DataFrame:
         )
         .where(F.col("lag_days") <= max_lag)
     )
-    spread = F.stddev_pop("cases") * F.stddev_pop("deaths")
-    correlation = F.when(F.count("*") >= 3, F.try_divide(F.covar_pop("cases", "deaths"), spread))
+    both_vary = (F.min("cases") < F.max("cases")) & (F.min("deaths") < F.max("deaths"))
+    # Spark's own `corr` fails on a constant side in ANSI mode.
+    spread = F.when(both_vary & (F.count("*") >= 3), F.stddev_pop("cases") * F.stddev_pop("deaths"))
+    correlation = F.try_divide(F.covar_pop("cases", "deaths"), spread)
     return pairs.groupBy("location", "lag_days").agg(
         F.count("*").alias("pairs"), correlation.alias("correlation")
     )

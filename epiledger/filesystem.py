@@ -13,11 +13,12 @@ class StoredPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._store = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._store.makeQualified(given)
 
     def __str__(self) -> str:
-        return self._store.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def __truediv__(self, name: str) -> "StoredPath":
         return StoredPath(self._spark, f"{self}/{name}")
@@ -42,14 +43,14 @@ class StoredPath:
 
     def overlaps(self, other: "StoredPath") -> bool:
         """Whether this path is, holds or lies within `other`, which may be a glob."""
-        own = f"{self}".rstrip("/") + "/"
+        own = str(self).rstrip("/") + "/"
         paths = [str(other), *(entry.getPath().toString() for entry in other._matches())]
         folders = [path.rstrip("/") + "/" for path in paths]
         return any(own.startswith(folder) or folder.startswith(own) for folder in folders)
 
     def holds_any(self, file_uris: Iterable[str]) -> bool:
         """Whether one of the files, named as by `DataFrame.inputFiles`, lies in this folder."""
-        own = urlsplit(self._store.makeQualified(self._path).toUri().toString())
+        own = urlsplit(self._path.toUri().toString())
         prefix = own.path.rstrip("/") + "/"
         return any(
             (file.scheme, file.netloc) == (own.scheme, own.netloc) and file.path.startswith(prefix)

@@ -1,43 +1,15 @@
 """Between Arrow list columns and matrices, so that a kernel works on many series at once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
 
-def lengths_of(lists: pa.Array) -> np.ndarray:
-    """The number of values in each list."""
-    return lists.value_lengths().to_numpy()
-
-
-def in_step(lists: pa.Array, first: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Walk along all lists together, from index `first`.
-
-    Each step yields the lists that reach that far, and where their values lie in `flatten()`.
-    """
-    lengths = lengths_of(lists)
-    starts = np.cumsum(lengths) - lengths
-    for index in range(first, lengths.max(initial=0)):
-        rows = np.flatnonzero(lengths > index)
-        yield rows, starts[rows] + index
-
-
-def filled_cells(lists: pa.Array) -> np.ndarray:
-    """A matrix with a row per list, true as far as that list reaches."""
-    lengths = lengths_of(lists)
-    return np.arange(lengths.max(initial=0)) < lengths[:, None]
-
-
 def as_matrix(lists: pa.Array) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix of doubles, the shorter ones padded with zeros."""
-    filled = filled_cells(lists)
-    matrix = np.zeros(filled.shape)
-    matrix[filled] = lists.flatten().to_numpy()
-    return matrix
+    """Equally long lists of numbers as the rows of a new matrix of doubles."""
+    return lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
 
 
-def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Cut flat values into lists of the given lengths."""
-    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+def as_lists(values: pa.Array | np.ndarray, lists: int) -> pa.Array:
+    """Cut flat values into so many equally long lists."""
+    offsets = pa.array(np.arange(lists + 1) * (len(values) // lists), pa.int32())
     return pa.ListArray.from_arrays(offsets, values)

@@ -17,10 +17,16 @@ QUOTED_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 def split_fields(line: Column) -> Column:
     """Split at every comma, quotes being plain text, and discard trailing empty fields."""
-    content = F.rtrim(line, F.lit(","))
+    # Trimming costs more than splitting, and few lines need it.
+    content = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
     return F.when(content == "", F.array()).otherwise(F.split(content, ","))
 
 
+def first_field(line: Column) -> Column:
+    """The text before the first comma, found without splitting the line."""
+    return F.substring_index(line, ",", 1)
+
+
 def split_quoted_fields(line: Column) -> Column:
     """The unwrapped fields of one CSV record, or null if the line breaks the quoting rule."""
     well_formed = _matches(line, f"{QUOTED_FIELD_PATTERN}(?:,{QUOTED_FIELD_PATTERN})*+")

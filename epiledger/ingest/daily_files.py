@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.measures import total
 from epiledger.operators.filters import with_values
-from epiledger.operators.lines import DAILY_FIELDS, data_lines, parse_daily_lines
+from epiledger.operators.lines import DAILY_FIELDS, TYPED_COLUMNS, data_lines, parse_daily_lines
 from epiledger.operators.skew import lookup_join
 from epiledger.sinks.folders import replace_table, write_table
 from epiledger.workspace import materialize
 
-TYPED_COLUMNS = ("report_date", "location", "new_cases", "new_deaths")
-
 
 def load_daily_lines(lines: DataFrame, table: str) -> DataFrame:
     """Store every data line as a typed row, in a table divided by `report_date`, and return it.
@@ -19,7 +17,8 @@ def load_daily_lines(lines: DataFrame, table: str) -> DataFrame:
     Unreadable fields become null, so no line is lost. A rerun replaces the table.
     """
     rows = data_lines(lines).select(*TYPED_COLUMNS, "field_count")
-    return replace_table(rows, table, partition_by="report_date")
+    # Rebalancing gives each day few files, yet spreads a very large day over many tasks.
+    return replace_table(rows.hint("rebalance", "report_date"), table, partition_by=["report_date"])
 
 
 def quarantine_lines(numbered_lines: DataFrame, quarantine: str) -> DataFrame:

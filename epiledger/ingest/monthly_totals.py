@@ -24,7 +24,7 @@ class MonthlyTotals:
     and is never touched again, so offer a month only when it is over.
     """
 
-    _SCHEMA = "batch_month date, location string, total_cases bigint, total_deaths bigint"
+    _SCHEMA = "location string, total_cases bigint, total_deaths bigint, batch_month date"
 
     def __init__(self, spark: SparkSession, folder: str, window: DateRange = STUDY_WINDOW):
         self._spark = spark
@@ -40,7 +40,7 @@ class MonthlyTotals:
         batches = replace_table(
             figures_per(dated_within(reports, self._window), batch_month),
             new_folder(self._spark, "batches"),
-            partition_by="batch_month",
+            partition_by=["batch_month"],
         )
         for (month,) in sorted(batches.select("batch_month").distinct().collect()):
             batch = batches.where(F.col("batch_month") == month).drop("batch_month")
@@ -54,7 +54,8 @@ class MonthlyTotals:
 
     def read(self) -> DataFrame:
         """The totals after each finished batch."""
-        return self._scan(self.finished_months())
+        stored = self._scan(self.finished_months())
+        return stored.select("batch_month", "location", "total_cases", "total_deaths")
 
     def _add(self, month: date, batch: DataFrame, previous: DataFrame) -> None:
         totals = (

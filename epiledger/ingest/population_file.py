@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.functions.parsing import parse_number, parse_year, split_quoted_fields
+from epiledger.functions.parsing import first_field, parse_number, parse_year, split_quoted_fields
 from epiledger.operators.lines import POPULATION_FIELDS, POPULATION_HEADER, with_parsed
 from epiledger.operators.ordering import with_position
 from epiledger.sinks.folders import ensure_apart, replace_table, write_table
@@ -50,7 +50,7 @@ def rejected_lines(numbered_lines: DataFrame) -> DataFrame:
 def _records(numbered_lines: DataFrame) -> DataFrame:
     """All lines but empty ones and headers, with their `fields` and any `reason` to reject them."""
     line = F.col("line_text")
-    is_header = F.substring_index(line, ",", 1).isin(POPULATION_HEADER, f'"{POPULATION_HEADER}"')
+    is_header = first_field(line).isin(POPULATION_HEADER, f'"{POPULATION_HEADER}"')
     records = numbered_lines.where((line != "") & ~is_header)
     reason = (
         F.when(F.col("fields").isNull(), "bad_quoting")

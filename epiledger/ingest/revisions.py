@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from epiledger.operators.filters import with_values
 from epiledger.operators.ordering import ordered_scan
-from epiledger.operators.totals import daily_figures
+from epiledger.operators.totals import DAY_KEY, daily_figures
 from epiledger.sinks.keyed_table import KeyedTable
 
-DAY_KEY = ["location", "report_date"]
 # Of two revisions, the one that sorts later by these columns is the newer.
 REVISION_ORDER = ["revised_at", "revision_id"]
 _RESTATED = ["new_cases", "new_deaths", "withdrawn"]

@@ -43,7 +43,7 @@ def back_project(
         for _ in range(iterations):
             excess = np.divide(cases, infections @ reach, out=np.zeros_like(cases), where=cases > 0)
             infections *= excess @ reach.T / reach.sum(axis=1)
-        return as_lists(infections.ravel(), np.full(len(cases), len(reach)))
+        return as_lists(infections.ravel(), len(cases))
 
     return (
         cases_per(dated_within(reports, window), days_since(window.start).alias("day"))

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.functions.batches import lengths_of
 from epiledger.functions.dates import days_since
 from epiledger.operators.filters import dated_within
 from epiledger.operators.series import series_of, with_running_cases
@@ -60,7 +59,7 @@ def _fit_batch(day_lists: pa.Array, total_lists: pa.Array) -> pa.Array:
 
 def _fit(day_lists: pa.Array, total_lists: pa.Array) -> np.ndarray:
     """A row of `_FIELDS` per location. Each series is scaled to a greatest total of 1."""
-    lengths, days = lengths_of(day_lists), day_lists.flatten().to_numpy()
+    lengths, days = day_lists.value_lengths().to_numpy(), day_lists.flatten().to_numpy()
     cells = np.repeat(np.arange(len(lengths)), lengths), days
     totals, seen = np.zeros((2, len(lengths), days.max() + 1))
     totals[cells], seen[cells] = total_lists.flatten().to_numpy(), 1

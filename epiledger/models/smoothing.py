@@ -1,11 +1,9 @@
 """Holt's linear smoothing of daily cases, adapted to days without reports."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from epiledger.functions.batches import as_lists, in_step, lengths_of
-from epiledger.operators.series import with_recursion
+from epiledger.operators.recursion import SeriesBatch, with_recursion
 from epiledger.operators.totals import daily_cases
 
 
@@ -18,17 +16,16 @@ def smoothed_case_trend(
     The gains are the weights that a new day gets against what was expected.
     """
 
-    def smooth(day_lists: pa.Array, case_lists: pa.Array) -> pa.Array:
-        days, cases = day_lists.flatten().to_numpy(), case_lists.flatten().to_numpy()
+    def smooth(batch: SeriesBatch) -> dict[str, np.ndarray]:
+        days, cases = batch["report_date"].astype(int), batch["cases"]
         level, trend = cases.astype(float), np.zeros(len(cases))
-        for _, now in in_step(day_lists, first=1):
+        for _, now in batch.in_step(first=1):
             before = now - 1
             gap = days[now] - days[before]
             expected = level[before] + gap * trend[before]
             level[now] = level_gain * cases[now] + (1 - level_gain) * expected
             slope = (level[now] - level[before]) / gap
             trend[now] = trend_gain * slope + (1 - trend_gain) * trend[before]
-        results = pa.StructArray.from_arrays([level, trend], ["level", "trend"])
-        return as_lists(results, lengths_of(day_lists))
+        return {"level": level, "trend": trend}
 
-    return with_recursion(daily_cases(reports), smooth, "cases", "level: double, trend: double")
+    return with_recursion(daily_cases(reports), smooth, "level double, trend double")

@@ -6,17 +6,16 @@ and a new one can begin only after the level has clearly fallen again.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiledger.functions.batches import as_lists, in_step, lengths_of
 from epiledger.functions.measures import median_of, non_negative
-from epiledger.operators.series import days_around, with_recursion
+from epiledger.operators.recursion import SeriesBatch, with_recursion
+from epiledger.operators.series import days_around
 from epiledger.operators.totals import daily_cases
 
 # A clear swing changes the level by this factor, and its square root by this step. The step is
-# over three standard deviations of counting noise, which keeps a trickle of cases from making waves.
+# over three standard deviations of counting noise, so a trickle of cases makes no waves.
 SWING_FACTOR = 2.0
 SWING_STEP = 1.0
 # A wave lasts from the first to the last day on which the level is at least this share of its peak.
@@ -31,7 +30,7 @@ def epidemic_waves(reports: DataFrame) -> DataFrame:
     `peak_level` is the smoothed daily cases at `peak_date`, and `cases` sums the reports from
     `onset_date` to `end_date`. A wave is `ongoing` until its level has fallen to half its peak.
     """
-    days = with_recursion(_smoothed(daily_cases(reports)), _number_waves, "level", "wave: int")
+    days = with_recursion(_smoothed(daily_cases(reports)), _number_waves, "wave int")
     wave = Window.partitionBy("location", "wave")
     day, level, peak = F.col("report_date"), F.col("level"), F.col("peak_level")
     edge_day = F.when(level >= EDGE_SHARE * peak, day)
@@ -64,27 +63,25 @@ def _smoothed(daily: DataFrame) -> DataFrame:
     )
 
 
-def _number_waves(_day_lists: pa.Array, level_lists: pa.Array) -> pa.Array:
+def _number_waves(batch: SeriesBatch) -> dict[str, np.ndarray]:
     """The wave that each day belongs to; 0 before the first."""
-    levels, lengths = level_lists.flatten().to_numpy(), lengths_of(level_lists)
-    series_starts = np.cumsum(lengths) - lengths
-    # Per series: its direction, its extreme level since it last turned, and where a rise would begin.
-    rising = np.zeros(len(lengths), bool)
-    extreme = np.zeros(len(lengths))
-    rise_start = series_starts.copy()
-    begins = np.zeros(len(levels) + 1, np.int32)
-    for rows, now in in_step(level_lists):
-        level, was_rising = levels[now], rising[rows]
-        goes_on = np.where(was_rising, level > extreme[rows], level <= extreme[rows])
-        turns = ~goes_on & _is_clear_swing(level, extreme[rows])
-        new_low = goes_on & ~was_rising
-        begins[rise_start[rows[turns & ~was_rising]] + 1] = 1
-        rise_start[rows] = np.where(new_low | (turns & was_rising), now + 1, rise_start[rows])
-        extreme[rows] = np.where(goes_on | turns, level, extreme[rows])
-        rising[rows] ^= turns
+    levels = batch["level"]
+    begins = np.zeros(len(levels), np.int32)
+    # Per series: its direction, its extreme level since it last turned, and the day after its low.
+    rising = np.zeros(len(batch.starts), bool)
+    extreme = np.zeros(len(batch.starts))
+    after_low = batch.starts.copy()
+    for series, now in batch.in_step():
+        level, falling = levels[now], ~rising[series]
+        goes_on = np.where(falling, level <= extreme[series], level > extreme[series])
+        turns = ~goes_on & _is_clear_swing(level, extreme[series])
+        begins[after_low[series[turns & falling]]] = 1
+        is_low = np.where(falling, goes_on, turns)
+        after_low[series[is_low]] = now[is_low] + 1
+        extreme[series] = np.where(goes_on | turns, level, extreme[series])
+        rising[series] ^= turns
     begun = np.cumsum(begins, dtype=np.int32)
-    waves = begun[1:] - np.repeat(begun[series_starts], lengths)
-    return as_lists(pa.StructArray.from_arrays([waves], ["wave"]), lengths)
+    return {"wave": begun - np.repeat((begun - begins)[batch.starts], batch.lengths)}
 
 
 def _is_clear_swing(one: np.ndarray, other: np.ndarray) -> np.ndarray:

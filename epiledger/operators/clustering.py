@@ -1,8 +1,11 @@
-"""K-means whose centres are exactly the means of their members."""
+"""K-means whose centres are exactly the means of their members.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+MLlib's version makes a single start, which often ends in a poor optimum, and it can leave a cluster
+empty. Here many starts are tried on a sample of fixed size, and Lloyd's algorithm then runs over
+all points from the best of them, which usually takes few passes.
+"""
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,51 +13,98 @@ from epiledger.workspace import materialize
 
 # The clustering is settled once no more than this share of points is nearer to another centre.
 UNSETTLED_SHARE = 0.005
-# Points closer than this to a centre differ from it only by rounding.
-_ROUNDING = 1e-12
+
+_SAMPLE_SIZE = 2_000
+_STARTS = 24
+_STEPS_PER_START = 50
 
 
-def k_means(rows: DataFrame, point: str, clusters: int, seed: int = 1) -> DataFrame:
+def k_means(rows: DataFrame, point: str, clusters: int) -> DataFrame:
     """Add `cluster_id`, from 0, and the `distance` of the array column `point` from its centre.
 
-    MLlib finds the centres, but stops on their movement and can leave a cluster empty. So Lloyd
-    steps follow, usually one, until the members have settled and all clusters are in use, as far
-    as there are distinct points. Only centres are collected.
+    All clusters are used if there are enough distinct points, and equal points share a cluster.
     """
     rows = materialize(rows)
-    if rows.isEmpty():
+    sample = rows.groupBy(point).count().orderBy(F.xxhash64(point)).limit(_SAMPLE_SIZE).collect()
+    if not sample:
         return rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, initSteps=4)
-    model = learner.fit(rows.select(array_to_vector(F.col(point)).alias("features")))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    points, weights = map(np.array, zip(*sample, strict=True))
+    centres = _best_start(points, weights, min(clusters, len(points)))
+
+    def nearest(centres: np.ndarray) -> Column:
+        distances = _distances(point, centres)
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    # The assignment of which `centres` are the means, if there is one.
+    members = unassigned = F.lit(-1)
     while True:
-        assigned = rows.withColumn("cluster_id", _nearest(_distances(point, centres)))
-        means = _cluster_means(assigned, point)
-        distances = _distances(point, means)
-        own, least = F.get(distances, "cluster_id"), F.array_min(distances)
-        unsettled, reach, outlier = assigned.agg(
-            F.avg((own > least).cast("double")), F.max(least), F.max_by(point, least)
-        ).first()
-        if len(means) < clusters and reach > _ROUNDING:
-            means.append(outlier)
-        elif len(means) == len(centres) and unsettled <= UNSETTLED_SHARE:
-            return assigned.withColumn("distance", own)
-        centres = means
-
-
-def _cluster_means(assigned: DataFrame, point: str) -> list[list[float]]:
-    """The mean of each cluster that has members, in the order of the clusters."""
-    means = assigned.groupBy("cluster_id").agg(Summarizer.mean(array_to_vector(F.col(point))))
-    return [mean.toArray().tolist() for _, mean in sorted(means.collect())]
-
-
-def _distances(point: str, centres: list[list[float]]) -> Column:
+        assignment = nearest(centres)
+        sizes, moved, means = _summarize(rows, point, assignment, members, points.shape[1])
+        if len(means) < len(centres):
+            members, centres = unassigned, _with_farthest(means, points, len(centres))
+        elif moved.sum() > UNSETTLED_SHARE * sizes.sum():
+            members, centres = assignment, means
+        else:
+            distance = F.get(_distances(point, centres), "cluster_id")
+            return rows.withColumn("cluster_id", members).withColumn("distance", distance)
+
+
+def _summarize(
+    rows: DataFrame, point: str, assignment: Column, previous: Column, axes: int
+) -> list[np.ndarray]:
+    """For the clusters that have members, in order: their sizes, newcomers and means."""
+    summary = (
+        rows.select(point, assignment.alias("cluster"), previous.alias("previous"))
+        .groupBy("cluster")
+        .agg(
+            F.count("*"),
+            F.count_if(F.col("cluster") != F.col("previous")),
+            F.array(*(F.avg(F.col(point)[axis]) for axis in range(axes))),
+        )
+    )
+    return [np.array(column) for column in zip(*sorted(summary.collect()), strict=True)][1:]
+
+
+def _distances(point: str, centres: np.ndarray) -> Column:
     def distance(centre: Column) -> Column:
         squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
 
-    return F.transform(F.lit(centres), distance)
+    return F.transform(F.lit(centres.tolist()), distance)
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
+    """The best centres that k-means++ and Lloyd's algorithm find for distinct, weighted points."""
+    random = np.random.default_rng(0)
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * _squared_distances(points, centres).min(axis=1)
+
+    def attempt() -> np.ndarray:
+        centres = random.choice(points, 1)
+        while len(centres) < clusters:
+            odds = costs(centres)
+            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+        for _ in range(_STEPS_PER_START):
+            shares = np.eye(clusters)[_squared_distances(points, centres).argmin(axis=1)].T * weights
+            if not shares.any(axis=1).all():
+                break
+            previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
+            if np.array_equal(previous, centres):
+                break
+        return centres
+
+    return min((attempt() for _ in range(_STARTS)), key=lambda centres: costs(centres).sum())
+
+
+def _with_farthest(centres: np.ndarray, points: np.ndarray, clusters: int) -> np.ndarray:
+    """Replace the centres that lost all their members by the points farthest from any other."""
+    while len(centres) < clusters:
+        farthest = _squared_distances(points, centres).min(axis=1).argmax()
+        centres = np.vstack([centres, points[farthest]])
+    return centres
 
 
-def _nearest(distances: Column) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    offsets = points[:, None] - centres
+    return np.einsum("ijk,ijk->ij", offsets, offsets)

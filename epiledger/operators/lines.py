@@ -5,7 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.functions.parsing import parse_date, parse_integer, parse_number, split_fields
+from epiledger.functions.parsing import (
+    first_field,
+    parse_date,
+    parse_integer,
+    parse_number,
+    split_fields,
+)
+from epiledger.operators.filters import dated_within
+from epiledger.study import DateRange
+
+TYPED_COLUMNS = ("report_date", "location", "new_cases", "new_deaths")
 
 # The first field of each file's header, and the number of fields in a sound line.
 DAILY_HEADER = "date"
@@ -15,31 +25,37 @@ POPULATION_FIELDS = 5
 
 
 def parse_daily_lines(
-    lines: DataFrame, parse_count: Callable[[Column], Column] = parse_integer
+    lines: DataFrame, *names: str, parse_count: Callable[[Column], Column] = parse_integer
 ) -> DataFrame:
-    """Add the typed fields of `date,location,new_cases,new_deaths` to every line.
+    """Add the named fields of `date,location,new_cases,new_deaths`, or all, to every line.
 
-    A missing or unreadable field is null and leaves the others intact. `field_count` counts the
-    line's fields, and `is_data` is false for blank lines and headers. No line is dropped: each
-    job decides which faults matter to it.
+    A missing or unreadable field is null and leaves the others intact. Besides `TYPED_COLUMNS`
+    there are `field_count`, and `is_data`, which is false for blank lines and headers. No line is
+    dropped: each job decides which faults matter to it.
     """
-    fields = split_fields(F.col("line_text"))
-    return with_parsed(
-        lines,
-        report_date=parse_date(F.get(fields, 0)),
-        location=F.get(fields, 1),
-        new_cases=parse_count(F.get(fields, 2)),
-        new_deaths=parse_count(F.get(fields, 3)),
-        field_count=F.size(fields),
-        is_data=F.coalesce(F.get(fields, 0) != DAILY_HEADER, F.lit(False)),
-    )
+    line = F.col("line_text")
+    fields = split_fields(line)
+    readers = {
+        "report_date": lambda: parse_date(first_field(line)),
+        "location": lambda: F.get(fields, 1),
+        "new_cases": lambda: parse_count(F.get(fields, 2)),
+        "new_deaths": lambda: parse_count(F.get(fields, 3)),
+        "field_count": lambda: F.size(fields),
+        "is_data": lambda: F.coalesce(F.get(fields, 0) != DAILY_HEADER, F.lit(False)),
+    }
+    return with_parsed(lines, **{name: readers[name]() for name in names or readers})
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The parsed report lines without blank lines and headers, wherever they stand."""
+    """The fully parsed report lines without blank lines and headers, wherever they stand."""
     return parse_daily_lines(lines).where("is_data").drop("is_data")
 
 
+def lines_dated_within(lines: DataFrame, dates: DateRange) -> DataFrame:
+    """Keep the lines whose `report_date` lies in the range. The others are never split."""
+    return dated_within(parse_daily_lines(lines, "report_date"), dates)
+
+
 def without_lines_containing(lines: DataFrame, word: str) -> DataFrame:
     """Drop the lines that hold a word anywhere, with case: a test for headers before splitting."""
     return lines.where(~F.col("line_text").contains(word))

@@ -83,4 +83,4 @@ def _nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     finds = pa.StructArray.from_arrays(
         [distances.ravel(), ids.take(nearest.ravel())], ["distance", "neighbour"]
     )
-    return pa.table({"id": ids, "finds": as_lists(finds, np.full(len(points), count))})
+    return pa.table({"id": ids, "finds": as_lists(finds, len(points))})

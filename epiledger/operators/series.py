@@ -4,9 +4,6 @@ They are meant for rows summed by `epiledger.operators.totals`, where a location
 bounded by the calendar however many reports it sent.
 """
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -55,23 +52,3 @@ def dense_counts(index: str, count: str, length: int) -> Column:
     slots = F.sequence(F.lit(0), F.lit(length - 1))
     zeros = F.map_from_arrays(slots, F.array_repeat(F.lit(0), length))
     return F.map_values(F.map_zip_with(zeros, counts, lambda _slot, _zero, n: non_negative(n)))
-
-
-def with_recursion(
-    daily: DataFrame, kernel: Callable[[pa.Array, pa.Array], pa.Array], value: str, fields: str
-) -> DataFrame:
-    """Add fields that depend on their own earlier values, which no window can compute.
-
-    The kernel gets many locations at once, as lists of day numbers and lists of the `value`
-    column, and returns lists of structs of `fields` with one struct per day.
-    """
-    others = [name for name in daily.columns if name not in ("location", "report_date")]
-    compute = F.arrow_udf(kernel, f"array<struct<{fields}>>")
-    day_numbers = F.transform("days.report_date", lambda day: F.unix_date(day))
-    return (
-        daily.groupBy("location")
-        .agg(series_of("report_date", *others).alias("days"))
-        .withColumn("results", compute(day_numbers, F.col("days")[value]))
-        .select("location", F.inline(F.arrays_zip("days", "results")))
-        .select("location", "days.*", "results.*")
-    )

@@ -10,8 +10,6 @@ without up to two characters. Listed texts that leave the same variant by deleti
 places are interchangeable, so the smallest name stands for them all.
 """
 
-from itertools import combinations, product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +30,8 @@ def nearest_names(wanted: DataFrame, listed: DataFrame, crowd: int = CROWD) -> D
     """
     probes = materialize(wanted.select("text").distinct())
     entries = materialize(listed.groupBy("text").agg(F.min("name").alias("name")))
-    probe_keys = _with_segment_keys(probes, _cuts(growths=(-1, 0, 1)))
-    entry_keys = _with_segment_keys(entries, _cuts(growths=(0,)))
+    probe_keys = _with_segment_keys(probes, growths=[-1, 0, 1])
+    entry_keys = _with_segment_keys(entries, growths=[0])
     asked = materialize(
         lookup_join(entry_keys, probe_keys.select("key").distinct(), ["key"], "left_semi")
     )
@@ -54,38 +52,35 @@ def nearest_names(wanted: DataFrame, listed: DataFrame, crowd: int = CROWD) -> D
     return _nearest(candidates)
 
 
-def _cuts(growths: tuple[int, ...]) -> Column:
-    """Every choice of two spoilt segments, and of the characters that an edit adds to each."""
-    choices = product(combinations(range(SEGMENTS), 2), product(growths, repeat=2))
-    cuts = ", ".join(
-        f"named_struct('first', {first}, 'second', {second}, 'shift', {a}, 'growth', {a + b})"
-        for (first, second), (a, b) in choices
-    )
-    return F.expr(f"array({cuts})")
-
+def _with_segment_keys(texts: DataFrame, growths: list[int]) -> DataFrame:
+    """Repeat each row with the `key` of what lies around each pair of spoilt segments.
 
-def _with_segment_keys(texts: DataFrame, cuts: Column) -> DataFrame:
-    """Repeat each row once per cut, with the `key` of what lies around the spoilt segments."""
-    cut = F.col("cut")
-    listed_length = F.col("length") - cut.growth
+    `growths` are the numbers of characters that the edit in either segment may have added.
+    """
+    first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
+    growth = shift + F.col("second_growth")
+    listed_length = F.col("length") - growth
 
     def start(segment: Column) -> Column:
         return (segment * listed_length / SEGMENTS).cast("int")
 
-    def stretch(begin: Column, end: Column, shift: Column | int) -> Column:
-        return F.substring("text", begin + shift + 1, end - begin)
+    def stretch(begin: Column, end: Column, moved_by: Column | int) -> Column:
+        return F.substring("text", begin + moved_by + 1, end - begin)
 
     key = F.xxhash64(
         listed_length,
-        cut.first,
-        cut.second,
-        stretch(F.lit(0), start(cut.first), 0),
-        stretch(start(cut.first + 1), start(cut.second), cut.shift),
-        stretch(start(cut.second + 1), listed_length, cut.growth),
+        first,
+        second,
+        stretch(F.lit(0), start(first), 0),
+        stretch(start(first + 1), start(second), shift),
+        stretch(start(second + 1), listed_length, growth),
     )
     return (
         texts.withColumn("length", F.length("text"))
-        .withColumn("cut", F.explode(cuts))
+        .withColumn("second", F.explode(F.sequence(F.lit(1), F.lit(SEGMENTS - 1))))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
+        .withColumn("first_growth", F.explode(F.lit(growths)))
+        .withColumn("second_growth", F.explode(F.lit(growths)))
         .where(listed_length >= 0)
         .select(*texts.columns, key.alias("key"))
     )

@@ -1,8 +1,8 @@
 """The case, death and per-million reports, computed from raw report lines.
 
 Each report checks only what it reads, so a line that one drops can count in another. Locations
-compare exactly, and repeated lines and negative corrections add. The functions work on batches and
-return a row per location; `epiledger.plans.file_jobs` connects them to files.
+compare exactly, and repeated lines and negative corrections add. Each returns a row per location;
+`epiledger.plans.file_jobs` connects them to files.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.measures import MILLION, per_million
 from epiledger.functions.parsing import parse_number
-from epiledger.operators.filters import (
-    countries_only,
-    dated_within,
-    fail_if_unreadable,
-    with_values,
-)
+from epiledger.operators.filters import countries_only, fail_if_unreadable, with_values
 from epiledger.operators.lines import (
     DAILY_FIELDS,
     DAILY_HEADER,
+    lines_dated_within,
     parse_daily_lines,
     with_field_count,
     without_lines_containing,
@@ -29,7 +25,14 @@ from epiledger.study import STUDY_WINDOW, DateRange
 
 def case_lines(lines: DataFrame, window: DateRange = STUDY_WINDOW) -> DataFrame:
     """The parsed lines that the case report looks at: four fields, dated within the window."""
-    return dated_within(with_field_count(parse_daily_lines(lines), DAILY_FIELDS), window)
+    dated = lines_dated_within(lines, window)
+    parsed = parse_daily_lines(dated, "location", "new_cases", "field_count")
+    return with_field_count(parsed, DAILY_FIELDS)
+
+
+def rate_lines(lines: DataFrame) -> DataFrame:
+    """The lines as the per-million reports read them: any date, and cases as a decimal number."""
+    return parse_daily_lines(lines, "location", "new_cases", parse_count=parse_number)
 
 
 def total_cases(
@@ -53,7 +56,8 @@ def deaths_in_range(lines: DataFrame, dates: DateRange, strict: bool = False) ->
 
     A line whose deaths are unreadable is dropped, or fails the job if `strict`.
     """
-    rows = dated_within(parse_daily_lines(without_lines_containing(lines, DAILY_HEADER)), dates)
+    dated = without_lines_containing(lines_dated_within(lines, dates), DAILY_HEADER)
+    rows = parse_daily_lines(dated, "location", "new_deaths")
     if strict:
         rows = fail_if_unreadable(rows, "new_deaths")
     return sum_by_location(rows, "new_deaths", "total_deaths")
@@ -62,25 +66,24 @@ def deaths_in_range(lines: DataFrame, dates: DateRange, strict: bool = False) ->
 def cases_per_million(lines: DataFrame, populations: DataFrame) -> DataFrame:
     """All cases of a location, whatever their dates, per million of its `population`.
 
-    Cases may be any decimal number. Locations without a population are dropped.
+    Locations without a population are dropped.
     """
-    totals = sum_by_location(parse_daily_lines(lines, parse_number), "new_cases", "cases")
+    totals = sum_by_location(rate_lines(lines), "new_cases", "cases")
     return totals.join(populations, "location").select(
         "location", per_million("cases").alias("cases_per_million")
     )
 
 
 def summed_line_rates(lines: DataFrame, populations: DataFrame) -> DataFrame:
-    """`cases_per_million` as the sum of each line's own rate; it can differ in the last digits.
+    """`cases_per_million` as the sum of the lines' own rates, skipping any line that holds `date`.
 
-    Lines with the same location and cases have the same rate, so they are counted before the join
-    and the shuffle carries a location's distinct values rather than its lines.
+    All of a location's lines share its population, so their scaled cases are summed first and
+    divided once. No line has to be shuffled to meet its population.
     """
-    rows = parse_daily_lines(without_lines_containing(lines, DAILY_HEADER), parse_number)
-    alike = with_values(rows, "location", "new_cases").groupBy("location", "new_cases").count()
-    line_rate = F.try_divide(F.col("new_cases") * MILLION, "population")
+    rows = rate_lines(without_lines_containing(lines, DAILY_HEADER))
+    scaled = rows.withColumn("scaled", F.col("new_cases") * MILLION)
     return (
-        alike.join(populations, "location")
-        .groupBy("location")
-        .agg(F.sum(line_rate * F.col("count")).alias("cases_per_million"))
+        sum_by_location(scaled, "scaled", "scaled")
+        .join(populations, "location")
+        .select("location", F.try_divide("scaled", "population").alias("cases_per_million"))
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from epiledger.functions import parsing
 from epiledger.functions.measures import per_million
-from epiledger.ingest.daily_files import TYPED_COLUMNS
 from epiledger.ingest.population_file import population_entries, read_population_lines
 from epiledger.operators import filters, lines, population
+from epiledger.operators.lines import TYPED_COLUMNS
 from epiledger.operators.skew import lookup_join
 from epiledger.operators.totals import sum_by_location
 from epiledger.plans import line_reports
@@ -35,7 +35,7 @@ def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_daily_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of report files as the per-million report reads it: any line, decimal counts."""
     folder = read_lines(spark, restore_daily_files(spark, data_dir))
-    parsed = lines.parse_daily_lines(folder, parsing.parse_number)
+    parsed = lines.parse_daily_lines(folder, parse_count=parsing.parse_number)
     return parsed.where("is_data").select(*TYPED_COLUMNS)
 
 
@@ -58,7 +58,7 @@ def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every report line, whether it is taken for a header, and whether for a non-country."""
-    return lines.parse_daily_lines(DAILY_LINES.read(spark, data_dir)).select(
+    return lines.parse_daily_lines(DAILY_LINES.read(spark, data_dir), "location", "is_data").select(
         *_LINE_KEY,
         "is_data",
         F.col("line_text").contains(lines.DAILY_HEADER).alias("holds_header_word"),
@@ -95,12 +95,13 @@ def compare_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines that are neither headers nor blank."""
-    return lines.data_lines(DAILY_LINES.read(spark, data_dir)).select(*_LINE_KEY, "line_text")
+    parsed = lines.parse_daily_lines(DAILY_LINES.read(spark, data_dir), "is_data")
+    return parsed.where("is_data").select(*_LINE_KEY, "line_text")
 
 
 def filter_field_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines that have exactly four fields."""
-    parsed = lines.parse_daily_lines(DAILY_LINES.read(spark, data_dir))
+    parsed = lines.parse_daily_lines(DAILY_LINES.read(spark, data_dir), "field_count")
     return lines.with_field_count(parsed, lines.DAILY_FIELDS).select(*_LINE_KEY, "line_text")
 
 
@@ -150,7 +151,7 @@ def agg_sum_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_sum_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's cases over all report lines, fractional counts included."""
-    parsed = lines.parse_daily_lines(DAILY_LINES.read(spark, data_dir), parsing.parse_number)
+    parsed = line_reports.rate_lines(DAILY_LINES.read(spark, data_dir))
     return sum_by_location(parsed, "new_cases", "total_cases")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiledger.operators.components import connected_components
 from epiledger.operators.filters import countries_only, with_values
 from epiledger.operators.similar_names import nearest_names
-from epiledger.operators.skew import with_group_aggregates
+from epiledger.operators.skew import lookup_join, with_group_aggregates
 from epiledger.operators.totals import sum_by_location
 from epiledger.workspace import materialize
 
@@ -26,7 +26,7 @@ def suggest_register_names(reports: DataFrame, register: DataFrame) -> DataFrame
     nearest = nearest_names(
         unmatched, listed.select(F.col("location").alias("name"), _comparable().alias("text"))
     )
-    return unmatched.join(nearest, "text", "left").select(
+    return lookup_join(unmatched, nearest, ["text"], "left").select(
         "location", F.col("name").alias("suggestion"), F.col("distance").alias("edit_distance")
     )
 

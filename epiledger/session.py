@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column more than doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Checkpoints go once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state has a row per location or location-day, more than executor heaps should hold.

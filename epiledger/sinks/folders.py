@@ -1,6 +1,7 @@
 """Output folders: the checks that make it safe to replace one, and Parquet tables written so."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -38,19 +39,12 @@ def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     )
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Store rows as a Parquet table, optionally with a subfolder per value of one column.
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Store rows as a Parquet table, with a subfolder per value of any partition columns."""
+    replacing_writer(rows, folder).partitionBy(*partition_by).parquet(folder)
 
-    Rebalancing gives each value few files, yet spreads a very common value over many tasks.
-    """
-    if partition_by is None:
-        replacing_writer(rows, folder).parquet(folder)
-    else:
-        clustered = rows.hint("rebalance", partition_by)
-        replacing_writer(clustered, folder).partitionBy(partition_by).parquet(folder)
 
-
-def replace_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as with `write_table` and return the stored table."""
     write_table(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)

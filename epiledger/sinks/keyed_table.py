@@ -1,5 +1,6 @@
 """A Parquet table that takes updates, inserts and deletions by key."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from epiledger.sources.tables import read_subfolders
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_COMMIT_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})")
 _DELETED = "_deleted"
 
 
@@ -32,7 +34,7 @@ class KeyedTable:
     A commit writes only its changed rows, to a folder of its own, and counts once that write has
     finished. So a stop never damages what is stored, and its cost follows the changes rather than
     the table. Every `snapshot_every` commits the table is written out whole, which bounds the
-    work of a read. Keys must not be null.
+    work of a read; the folders before that are history. Keys must not be null.
     """
 
     def __init__(
@@ -51,22 +53,22 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The version after the last finished commit; 0 for a new table."""
-        commits = self._commits()
+        commits = self._live_commits()
         return commits[-1].version + 1 if commits else 0
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merged(_since_snapshot(self._commits()))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a given version."""
+        return self._merged(self._live_commits(before))
 
     def commit(self, version: int, changes: DataFrame, delete_if: Column | None = None) -> None:
         """Apply changes, at most one per key, as `version`; those meeting `delete_if` delete.
 
-        The last version may be committed again, as when a stream repeats a batch after a stop.
+        The last version may be committed again with the same changes, as when a stream repeats a
+        batch after a stop.
         """
-        commits = self._commits()
-        if commits and version < commits[-1].version:
+        if version < self.next_version() - 1:
             raise ValueError(f"{self._folder} is already past version {version}")
-        earlier = _since_snapshot([commit for commit in commits if commit.version < version])
+        earlier = self._live_commits(before=version)
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         changes = changes.select(*StructType.fromDDL(self._schema).names, deleted.alias(_DELETED))
         as_changes, as_snapshot = _Commit(version, _CHANGES), _Commit(version, _SNAPSHOT)
@@ -77,11 +79,17 @@ class KeyedTable:
         if len(earlier) >= self._snapshot_every:
             self._write(self._merged([*earlier, as_changes]), as_snapshot)
 
-    def _commits(self) -> list[_Commit]:
-        """Finished commits in order; a version's snapshot follows the changes that it includes."""
-        names = StoredPath(self._spark, self._folder).finished_subfolders()
-        parts = (name.split("-") for name in names)
-        return sorted(_Commit(int(version), kind) for version, kind in parts)
+    def _live_commits(self, before: int | None = None) -> list[_Commit]:
+        """The last finished snapshot and the finished changes after it, in order."""
+        folder, live = StoredPath(self._spark, self._folder), []
+        # By name, a version's snapshot follows the changes that it includes.
+        for match in filter(None, map(_COMMIT_NAME.fullmatch, reversed(folder.names()))):
+            commit = _Commit(int(match[1]), match[2])
+            if (before is None or commit.version < before) and (folder / commit.name).is_finished():
+                live.insert(0, commit)
+                if commit.kind == _SNAPSHOT:
+                    break
+        return live
 
     def _merged(self, commits: list[_Commit]) -> DataFrame:
         snapshot = self._scan(self._schema, *commits[:1])
@@ -105,10 +113,5 @@ class KeyedTable:
         write_table(rows, f"{self._folder}/{commit.name}")
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-    return commits[snapshots[-1] :] if snapshots else []
-
-
 def _kept(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(_DELETED)).drop(_DELETED)

@@ -13,6 +13,8 @@ from epiledger.sinks.folders import replacing_writer
 
 _LINE_ESCAPES = {"\n": r"\n", "\r": r"\r"}
 _FIELD_ESCAPES = {"\\": r"\\", "\t": r"\t", **_LINE_ESCAPES}
+_MARK = "\ufeff"
+_ROW_IDS_PER_PARTITION = 2**33
 
 
 def write_tab_report(report: DataFrame, folder: str, single_file: bool = True) -> None:
@@ -25,15 +27,13 @@ def write_tab_report(report: DataFrame, folder: str, single_file: bool = True) -
         ordered = report.repartition(1).sortWithinPartitions("location")
     else:
         ordered = report.orderBy("location")
-    line = F.concat_ws("\t", *_location_and_value(report))
-    replacing_writer(ordered.select(line), folder).text(folder)
+    write_lines(ordered, F.concat_ws("\t", *_location_and_value(report)), folder)
 
 
 def write_tuple_report(report: DataFrame, folder: str) -> None:
     """Write `(location,value)` lines in any order, one file per partition."""
     location, value = _location_and_value(report)
-    line = F.concat(F.lit("("), location, F.lit(","), value, F.lit(")"))
-    replacing_writer(report.select(line), folder).text(folder)
+    write_lines(report, F.concat(F.lit("("), location, F.lit(","), value, F.lit(")")), folder)
 
 
 def write_tab_rows(rows: DataFrame, folder: str) -> None:
@@ -41,8 +41,24 @@ def write_tab_rows(rows: DataFrame, folder: str) -> None:
 
     Tabs and backslashes in a field are escaped too, so that a line splits at every tab.
     """
-    fields = [_escaped(_as_text(name), _FIELD_ESCAPES) for name in rows.columns]
-    replacing_writer(rows.select(F.concat_ws("\t", *fields)), folder).text(folder)
+    fields = [
+        _escaped(_as_text(name), _FIELD_ESCAPES) if data_type == "string" else _as_text(name)
+        for name, data_type in rows.dtypes
+    ]
+    write_lines(rows, F.concat_ws("\t", *fields), folder)
+
+
+def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
+    """Write one line per row, so that reading the files gives the same lines.
+
+    Readers take a file's leading U+FEFF for a byte-order mark and drop it. So a file whose first
+    line begins with that character gets a real mark before it.
+    """
+    text = F.col("line")
+    opens_file = F.col("row_id") % _ROW_IDS_PER_PARTITION == 0
+    marked = F.when(opens_file & text.startswith(_MARK), F.concat(F.lit(_MARK), text))
+    lines = rows.select(line.alias("line"), F.monotonically_increasing_id().alias("row_id"))
+    replacing_writer(lines.select(marked.otherwise(text)), folder).text(folder)
 
 
 def _location_and_value(report: DataFrame) -> tuple[Column, Column]:

@@ -1,7 +1,9 @@
 """Restore archived lines to text files, so that the file jobs can be run over the archive."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from epiledger.sinks.text import write_lines
 from epiledger.sources.tables import DAILY_LINES, POPULATION_LINES
 from epiledger.workspace import new_folder
 
@@ -12,7 +14,7 @@ def restore_daily_files(spark: SparkSession, data_dir: str) -> str:
     No report depends on line order or on the division into files, so nothing is shuffled.
     """
     folder = new_folder(spark, "daily-files")
-    DAILY_LINES.read(spark, data_dir).select("line_text").write.text(folder)
+    write_lines(DAILY_LINES.read(spark, data_dir), F.col("line_text"), folder)
     return folder
 
 
@@ -20,5 +22,5 @@ def restore_population_file(spark: SparkSession, data_dir: str) -> str:
     """Write the archived population lines, in their order, to a new folder and return its path."""
     folder = new_folder(spark, "population-file")
     lines = POPULATION_LINES.read(spark, data_dir)
-    lines.orderBy("line_no").select("line_text").write.text(folder)
+    write_lines(lines.orderBy("line_no"), F.col("line_text"), folder)
     return folder

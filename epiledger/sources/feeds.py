@@ -24,4 +24,5 @@ def stream_table(
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark ignores a file that was last changed a week before the newest one it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

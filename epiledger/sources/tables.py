@@ -71,9 +71,8 @@ ALL_TABLES = (
 def read_subfolders(
     spark: SparkSession, folder: str, names: Sequence[str], schema: str
 ) -> DataFrame:
-    """Some subfolders of a stored table, perhaps none. `column=value` names become columns."""
-    empty = spark.createDataFrame([], schema).limit(0)
+    """Some subfolders of a stored table, perhaps none. Partition columns end the schema."""
     if not names:
-        return empty
+        return spark.createDataFrame([], schema).limit(0)
     reader = spark.read.schema(schema).option("basePath", folder)
-    return reader.parquet(*(f"{folder}/{name}" for name in names)).select(empty.columns)
+    return reader.parquet(*(f"{folder}/{name}" for name in names))

@@ -22,13 +22,17 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming writes, by the name of their checkpoint."""
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Store a micro-batch under its number, so that one repeated after a stop counts once."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as it stands."""
 
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's streaming writes, by the name of their checkpoint."""
+        return {"table": feed.writeStream.outputMode("update").foreachBatch(self.store)}
+
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start following the feed, with a trigger such as `processingTime="1 minute"`."""
         return [
@@ -49,11 +53,7 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """A job that mirrors a streaming aggregate in a keyed table.
-
-    Each micro-batch commits the changed groups as the version of its own number. A batch that is
-    repeated after a stop therefore replaces itself and counts once.
-    """
+    """A job that mirrors a streaming aggregate in a keyed table, storing the groups that change."""
 
     schema: str
     key: Sequence[str]
@@ -66,13 +66,11 @@ class AggregateJob(StreamJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         """The running aggregate over the feed."""
 
-    def store(self, changed: DataFrame, batch: int) -> None:
-        """Commit the groups that a micro-batch changed."""
-        self.table.commit(batch, changed)
-
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        updates = self.aggregate(feed).writeStream.outputMode("update")
-        return {"table": updates.foreachBatch(self.store)}
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.table.commit(batch, rows)
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        return super().writers(self.aggregate(feed))

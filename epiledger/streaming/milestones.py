@@ -6,43 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.operators.series import with_running_cases
-from epiledger.operators.totals import daily_cases
+from epiledger.operators.totals import DAY_KEY, daily_cases
 from epiledger.sinks.keyed_table import KeyedTable
-from epiledger.streaming.job import AggregateJob
-from epiledger.workspace import materialize
+from epiledger.streaming.job import StreamJob
 
 MILESTONES = (100, 1_000, 10_000, 100_000)
 
 
-class CaseMilestones(AggregateJob):
+class CaseMilestones(StreamJob):
     """Milestones from a feed of typed reports.
 
-    The job also stores each location's daily cases. A late report or a correction can move or
-    undo a milestone, so those of every location that a batch touches are worked out anew.
+    A late report or a correction can move or undo a milestone, so those of every location that a
+    batch touches are worked out anew from all its days. Stream state hands out only the days that
+    changed, so the daily cases are kept in a table of their own instead.
     """
 
-    schema = "location string, milestone bigint, reached_on date, total_cases bigint"
-    key = ("location", "milestone")
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = KeyedTable(
+            spark, f"{folder}/days", "location string, report_date date, cases bigint", DAY_KEY
+        )
+        self.table = KeyedTable(
             spark,
-            f"{folder}/days",
-            "location string, report_date date, cases bigint",
-            key=("location", "report_date"),
+            f"{folder}/table",
+            "location string, milestone bigint, reached_on date, total_cases bigint",
+            key=["location", "milestone"],
         )
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        return daily_cases(feed)
-
-    def store(self, changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
-        self.days.commit(batch, changed)
-        locations = changed.select("location").distinct()
-        touched = self.days.read().join(locations, "location", "left_semi")
+    def store(self, rows: DataFrame, batch: int) -> None:
+        known = self.days.read(before=batch).withColumnRenamed("cases", "known")
+        days = daily_cases(rows).join(known, DAY_KEY, "left")
+        self.days.commit(batch, days.withColumn("cases", F.col("cases") + F.zeroifnull("known")))
+        touched = self.days.read().join(rows.select("location").distinct(), "location", "left_semi")
         self.table.commit(batch, milestone_days(touched), delete_if=F.col("reached_on").isNull())
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
 
 def milestone_days(daily: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
     """Per location and milestone, the first day whose running total reached it; null if none."""

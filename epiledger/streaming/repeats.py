@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from epiledger.filesystem import StoredPath
 from epiledger.functions.dates import arrival_day, week_start
-from epiledger.ingest.revisions import DAY_KEY, latest_revisions
+from epiledger.ingest.revisions import latest_revisions
+from epiledger.operators.totals import DAY_KEY
 from epiledger.sinks.folders import write_table
 from epiledger.sources.tables import DAILY_REPORTS, read_subfolders
 from epiledger.streaming.job import AggregateJob, StreamJob
@@ -22,12 +22,8 @@ class DistinctReports(StreamJob):
     against the partitions of the arrival weeks that occur in it.
     """
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": feed.writeStream.foreachBatch(self.store)}
-
-    def store(self, reports: DataFrame, batch: int) -> None:
-        """Write a micro-batch's new reports to its own partition, which a repeated batch replaces."""
-        arrived = reports.withColumn("arrival_week", week_start(arrival_day()))
+    def store(self, rows: DataFrame, batch: int) -> None:
+        arrived = rows.withColumn("arrival_week", week_start(arrival_day()))
         new = arrived.distinct()
         earlier = [number for number in self._finished_batches() if number < batch]
         if earlier:
@@ -35,7 +31,7 @@ class DistinctReports(StreamJob):
             seen = self._scan(earlier).where(F.col("arrival_week").isin(weeks))
             same_report = [new[name].eqNullSafe(seen[name]) for name in new.columns]
             new = new.join(seen, same_report, "left_anti")
-        write_table(new, f"{self.folder}/table/{_BATCH}{batch}", partition_by="arrival_week")
+        write_table(new, f"{self.folder}/table/{_BATCH}{batch}", partition_by=["arrival_week"])
 
     def read(self) -> DataFrame:
         return self._scan(self._finished_batches()).drop("batch", "arrival_week")
@@ -68,5 +64,5 @@ class LatestRevisions(AggregateJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         return latest_revisions(feed)
 
-    def store(self, changed: DataFrame, batch: int) -> None:
-        self.table.commit(batch, changed, delete_if=F.col("withdrawn"))
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.table.commit(batch, rows, delete_if=F.col("withdrawn"))

@@ -44,8 +44,8 @@ class CasesPerMillion(AggregateJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         return sum_by_location(feed, "new_cases", "total_cases")
 
-    def store(self, changed: DataFrame, batch: int) -> None:
-        rates = with_population(changed, self.register, "left").withColumn(
+    def store(self, rows: DataFrame, batch: int) -> None:
+        rates = with_population(rows, self.register, "left").withColumn(
             "cases_per_million", per_million("total_cases")
         )
         self.table.commit(batch, rates, delete_if=F.col("population").isNull())

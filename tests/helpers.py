@@ -13,10 +13,11 @@ from epiledger.operators.skew import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETT
 from epiledger.sources.tables import ALL_TABLES, DAILY_REPORTS, POPULATIONS
 
 # Under these settings a small table takes the paths of a huge one: nothing is broadcast by size,
-# shuffles keep all their partitions, and a key with a few rows already counts as hot.
+# shuffles keep all their partitions, series span Arrow batches, and a few rows make a key hot.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     BROADCAST_LIMIT_SETTING: "-1",
     ROWS_PER_SALT_SETTING: "3",
 }

@@ -26,6 +26,12 @@ def test_names_and_values_survive_every_layout(spark, as_if_huge, tmp_path, layo
         assert names == sorted(dict(rows), key=str.encode)
 
 
+def test_a_name_that_looks_like_a_byte_order_mark_survives(spark, tmp_path):
+    rows = [("\ufeffa", 1), ("\ufeffb", 2)]
+    report = spark.createDataFrame(rows, "location string, cases bigint")
+    assert_same_rows(publish(report, str(tmp_path), Layout.SORTED_FILE), rows)
+
+
 def test_a_line_break_in_a_name_does_not_break_the_line(spark, tmp_path):
     report = spark.createDataFrame([("a\r\nb", 1)], "location string, cases bigint")
     publish(report, str(tmp_path), Layout.SORTED_FILE)

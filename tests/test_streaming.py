@@ -1,5 +1,6 @@
 """Order of arrival, batch boundaries and restarts do not change what a streaming job stores."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -97,11 +98,22 @@ def test_only_a_newer_revision_brings_back_a_withdrawn_day(spark, tmp_path):
     landing = Landing(spark, tmp_path, REPORT_REVISIONS)
     job = LatestRevisions(spark, f"{tmp_path}/job")
     issued = report(9, "a", 0)[-1]
-    for revision_id, withdrawn, current in [(2, False, [2]), (3, True, []), (1, False, []), (4, False, [4])]:
+    arrivals = [(2, False, [2]), (3, True, []), (1, False, []), (4, False, [4])]
+    for revision_id, withdrawn, current in arrivals:
         landing.deliver([(revision_id, day(1), "a", 5, None, withdrawn, issued)])
         assert [row.revision_id for row in job.catch_up(landing.feed()).collect()] == current
 
 
+def test_a_file_with_an_old_time_stamp_still_counts(spark, tmp_path):
+    landing = Landing(spark, tmp_path, DAILY_REPORTS)
+    job = DistinctReports(spark, f"{tmp_path}/job")
+    landing.deliver([report(1, "a", 1)])
+    job.catch_up(landing.feed())
+    landing.deliver([report(2, "a", 1)])
+    os.utime(landing.files / "delivery-1", (1_600_000_000, 1_600_000_000))
+    assert job.catch_up(landing.feed()).count() == 2
+
+
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     landing = Landing(spark, tmp_path, DAILY_REPORTS)
     job = DistinctReports(spark, f"{tmp_path}/job")
