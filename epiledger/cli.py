@@ -82,7 +82,7 @@ _ARGUMENTS = {
     "population_path": {"help": "the population file"},
     "reports_path": {"help": "the Parquet table of daily reports"},
     "register_path": {"help": "the Parquet table of populations"},
-    "include_world": {"type": _flag, "help": "true keeps World and International, false drops them"},
+    "include_world": {"type": _flag, "help": "true or false: keep World and International"},
     "start": {"help": "the first day, as year-month-day"},
     "end": {"help": "the last day, as year-month-day"},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
@@ -91,6 +91,7 @@ _ARGUMENTS = {
     "--layout": {"type": Layout, "choices": list(Layout), "default": Layout.SORTED_FILE},
     "--strict": {"action": "store_true", "help": "fail on an unreadable count"},
     "--rowwise": {"action": "store_true", "help": "scale each line before summing"},
+    "--quoted": {"action": "store_true", "help": "read the population file as quoted CSV"},
 }
 
 
@@ -110,11 +111,13 @@ def _parser() -> argparse.ArgumentParser:
         file_jobs.publish_total_cases,
         "input_path include_world output --layout --strict",
     )
-    add("deaths", file_jobs.publish_deaths_in_range, "input_path start end output --layout --strict")
+    add(
+        "deaths", file_jobs.publish_deaths_in_range, "input_path start end output --layout --strict"
+    )
     add(
         "cases-per-million",
         file_jobs.publish_cases_per_million,
-        "input_path population_path output --layout --rowwise",
+        "input_path population_path output --layout --rowwise --quoted",
     )
     add(
         "all-reports",

@@ -22,16 +22,16 @@ def load_population_lines(numbered_lines: DataFrame, table: str, quarantine: str
     return replace_table(population_entries(numbered_lines), table)
 
 
-def population_entries(numbered_lines: DataFrame) -> DataFrame:
-    """A typed row per well-formed record. Empty and unreadable fields are null."""
+def population_entries(lines: DataFrame) -> DataFrame:
+    """Each well-formed record with typed fields for its text; empty or unreadable ones are null."""
     source_name, location, continent, year, population = (
         F.nullif(F.get("fields", index), F.lit("")) for index in range(POPULATION_FIELDS)
     )
     return (
-        _records(numbered_lines)
+        _records(lines)
         .where(F.col("reason").isNull())
         .select(
-            "line_no",
+            *lines.drop("line_text").columns,
             source_name.alias("countries_and_territories"),
             location.alias("location"),
             continent.alias("continent"),
@@ -47,11 +47,11 @@ def rejected_lines(numbered_lines: DataFrame) -> DataFrame:
     return rejected.select("line_no", "line_text", "reason")
 
 
-def _records(numbered_lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
     """All lines but empty ones and headers, with their `fields` and any `reason` to reject them."""
     line = F.col("line_text")
     is_header = first_field(line).isin(POPULATION_HEADER, f'"{POPULATION_HEADER}"')
-    records = numbered_lines.where((line != "") & ~is_header)
+    records = lines.where((line != "") & ~is_header)
     reason = (
         F.when(F.col("fields").isNull(), "bad_quoting")
         .when(F.size("fields") < POPULATION_FIELDS, "too_few_fields")

@@ -32,6 +32,11 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return resends.find_resent_files(DAILY_LINES.read(spark, data_dir))
 
 
+def total_cases_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cases per location with resent files left out, and what those files would add."""
+    return resends.total_cases_without_resends(DAILY_LINES.read(spark, data_dir))
+
+
 def ingest_population_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population file read as quoted CSV, as a typed table."""
     folder = new_folder(spark, "population")
@@ -49,6 +54,13 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study window's totals per location, before and after restatements and withdrawals."""
+    return revisions.revised_totals(
+        DAILY_REPORTS.read(spark, data_dir), REPORT_REVISIONS.read(spark, data_dir)
+    )
+
+
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of a restated day, with the span in which it was current."""
     return revisions.revision_history(REPORT_REVISIONS.read(spark, data_dir))

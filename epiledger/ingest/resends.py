@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.measures import total_where
+from epiledger.operators.filters import with_values
+from epiledger.operators.lines import case_lines
 from epiledger.operators.skew import lookup_join, with_group_aggregates
 from epiledger.workspace import materialize
 
@@ -23,6 +26,16 @@ def find_resent_files(numbered_lines: DataFrame) -> DataFrame:
     return files.select("file_id", "line_count", "original_file_id", is_copy.alias("is_copy"))
 
 
+def total_cases_without_resends(numbered_lines: DataFrame) -> DataFrame:
+    """The case report from each file's first delivery only, and the `resent_cases` left out."""
+    files = find_resent_files(numbered_lines).select("file_id", "is_copy")
+    counted = with_values(case_lines(lookup_join(numbered_lines, files, ["file_id"])), "new_cases")
+    return counted.groupBy("location").agg(
+        total_where(~F.col("is_copy"), "new_cases").alias("total_cases"),
+        total_where(F.col("is_copy"), "new_cases").alias("resent_cases"),
+    )
+
+
 def _line_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "line_text")
 

@@ -1,12 +1,14 @@
 """Restatements of a location's day: merging them into stored figures, and keeping their history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.operators.filters import with_values
+from epiledger.functions.measures import total
+from epiledger.operators.filters import dated_within, with_values
 from epiledger.operators.ordering import ordered_scan
 from epiledger.operators.totals import DAY_KEY, daily_figures
 from epiledger.sinks.keyed_table import KeyedTable
+from epiledger.study import STUDY_WINDOW, DateRange
 
 # Of two revisions, the one that sorts later by these columns is the newer.
 REVISION_ORDER = ["revised_at", "revision_id"]
@@ -20,9 +22,10 @@ class RevisedFigures:
     revisions can be merged in any order and any number of times.
     """
 
+    _REVISION = "struct<revised_at: timestamp_ntz, revision_id: bigint>"
     _SCHEMA = (
         "location string, report_date date, cases bigint, deaths bigint, reported boolean, "
-        "withdrawn boolean, revision struct<revised_at: timestamp_ntz, revision_id: bigint>"
+        f"withdrawn boolean, revision {_REVISION}"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,8 +34,11 @@ class RevisedFigures:
     def store_base(self, reports: DataFrame) -> None:
         """Fill the table with the reported figures, unless an earlier run has done so."""
         if self._table.next_version() == 0:
-            no_revision = F.lit(None).cast(self._table.read().schema["revision"].dataType)
-            unrevised = {"reported": F.lit(True), "withdrawn": F.lit(False), "revision": no_revision}
+            unrevised = {
+                "reported": F.lit(True),
+                "withdrawn": F.lit(False),
+                "revision": F.lit(None).cast(self._REVISION),
+            }
             self._table.commit(0, daily_figures(reports).withColumns(unrevised))
 
     def merge(self, revisions: DataFrame) -> None:
@@ -86,6 +92,28 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
+def revised_totals(
+    reports: DataFrame, revisions: DataFrame, window: DateRange = STUDY_WINDOW
+) -> DataFrame:
+    """Each location's cases and deaths in the window as reported, and as they stand once revised.
+
+    A withdrawn day and a count restated as null add 0 to the revised totals.
+    """
+    days = daily_figures(dated_within(reports, window)).join(
+        latest_revisions(dated_within(revisions, window)), DAY_KEY, "full"
+    )
+
+    def revised(count: str) -> Column:
+        withdrawn = F.col("withdrawn")
+        return F.when(withdrawn.isNull(), F.col(count)).when(~withdrawn, F.col(f"new_{count}"))
+
+    return days.groupBy("location").agg(
+        F.count("revision_id").alias("revised_days"),
+        *(total(count).alias(f"reported_{count}") for count in ("cases", "deaths")),
+        *(total(revised(count)).alias(f"revised_{count}") for count in ("cases", "deaths")),
+    )
+
+
 def revision_history(revisions: DataFrame) -> DataFrame:
     """Every revision once, with its `version` and the span in which it was the current one.
 

@@ -1,14 +1,2 @@
-WITH records AS (
-    SELECT line_no, list_transform(
-        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
-        lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-    ) AS fields
-    FROM population_lines
-    WHERE regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){5}')
-)
-SELECT line_no, fields[1] AS countries_and_territories, fields[2] AS location, fields[3] AS continent,
-    CASE WHEN regexp_full_match(fields[4], '\d{4}') THEN fields[4]::INTEGER END AS population_year,
-    CASE WHEN regexp_full_match(fields[5], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-        AND isfinite(try_cast(fields[5] AS DOUBLE)) THEN fields[5]::DOUBLE END AS population
-FROM records
-WHERE fields[1] IS DISTINCT FROM 'countriesAndTerritories'
+SELECT line_no, countries_and_territories, location, continent, population_year, population
+FROM quoted_entries

@@ -1,9 +1,10 @@
 """Holt's linear smoothing of daily cases, adapted to days without reports."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from epiledger.operators.recursion import SeriesBatch, with_recursion
+from epiledger.operators.recursion import SeriesBatch, map_series
 from epiledger.operators.totals import daily_cases
 
 
@@ -16,7 +17,7 @@ def smoothed_case_trend(
     The gains are the weights that a new day gets against what was expected.
     """
 
-    def smooth(batch: SeriesBatch) -> dict[str, np.ndarray]:
+    def smooth(batch: SeriesBatch) -> pa.Table:
         days, cases = batch["report_date"].astype(int), batch["cases"]
         level, trend = cases.astype(float), np.zeros(len(cases))
         for _, now in batch.in_step(first=1):
@@ -26,6 +27,7 @@ def smoothed_case_trend(
             level[now] = level_gain * cases[now] + (1 - level_gain) * expected
             slope = (level[now] - level[before]) / gap
             trend[now] = trend_gain * slope + (1 - trend_gain) * trend[before]
-        return {"level": level, "trend": trend}
+        return batch.rows.append_column("level", [level]).append_column("trend", [trend])
 
-    return with_recursion(daily_cases(reports), smooth, "level double, trend double")
+    schema = "location string, report_date date, cases bigint, level double, trend double"
+    return map_series(daily_cases(reports), smooth, schema)

@@ -57,7 +57,8 @@ def estimate_undetected_cases(
     """
     outcomes = materialize(_outcomes(reports, assumptions))
     pooled = countries_only(outcomes).agg(F.try_divide(F.sum("deaths"), F.sum("resolved_cases")))
-    prior_cases = assumptions.prior_deaths / F.greatest(pooled.scalar(), F.lit(assumptions.fatality))
+    prior_ratio = F.greatest(pooled.scalar(), F.lit(assumptions.fatality))
+    prior_cases = assumptions.prior_deaths / prior_ratio
     evidence = F.col("deaths") + assumptions.prior_deaths
     cases, population = F.col("reported_cases"), F.col("population")
     central = cases * F.col("fatality_ratio") / assumptions.fatality

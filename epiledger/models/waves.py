@@ -6,11 +6,12 @@ and a new one can begin only after the level has clearly fallen again.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.measures import median_of, non_negative
-from epiledger.operators.recursion import SeriesBatch, with_recursion
+from epiledger.operators.recursion import SeriesBatch, map_series
 from epiledger.operators.series import days_around
 from epiledger.operators.totals import daily_cases
 
@@ -30,27 +31,11 @@ def epidemic_waves(reports: DataFrame) -> DataFrame:
     `peak_level` is the smoothed daily cases at `peak_date`, and `cases` sums the reports from
     `onset_date` to `end_date`. A wave is `ongoing` until its level has fallen to half its peak.
     """
-    days = with_recursion(_smoothed(daily_cases(reports)), _number_waves, "wave int")
-    wave = Window.partitionBy("location", "wave")
-    day, level, peak = F.col("report_date"), F.col("level"), F.col("peak_level")
-    edge_day = F.when(level >= EDGE_SHARE * peak, day)
-    marked = (
-        days.where(F.col("wave") > 0)
-        .withColumn("peak_level", F.max(level).over(wave))
-        .withColumns(
-            {
-                "onset_date": F.min(edge_day).over(wave),
-                "peak_date": F.min(F.when(level == peak, day)).over(wave),
-                "end_date": F.max(edge_day).over(wave),
-                "ongoing": F.max_by(level, day).over(wave) * SWING_FACTOR > peak,
-            }
-        )
-    )
-    return (
-        marked.where(day.between(F.col("onset_date"), F.col("end_date")))
-        .groupBy("location", "wave", "onset_date", "peak_date", "end_date", "ongoing", "peak_level")
-        .agg(F.sum("cases").alias("cases"))
+    schema = (
+        "location string, wave int, onset_date date, peak_date date, end_date date, "
+        "peak_level double, cases bigint, ongoing boolean"
     )
+    return map_series(_smoothed(daily_cases(reports)), _waves, schema)
 
 
 def _smoothed(daily: DataFrame) -> DataFrame:
@@ -63,10 +48,40 @@ def _smoothed(daily: DataFrame) -> DataFrame:
     )
 
 
-def _number_waves(batch: SeriesBatch) -> dict[str, np.ndarray]:
-    """The wave that each day belongs to; 0 before the first."""
+def _waves(batch: SeriesBatch) -> pa.Table:
+    """Describe the stretches from each low to the next, or to the end of the series."""
+    levels, days = batch["level"], batch["report_date"]
+    begins = _first_days_of_rises(batch)
+    cuts = np.union1d(batch.starts, np.flatnonzero(begins))
+    lengths, is_wave = np.diff(cuts, append=len(levels)), begins[cuts]
+    peaks = np.maximum.reduceat(levels, cuts).repeat(lengths)
+    first, last = cuts[is_wave], (cuts + lengths - 1)[is_wave]
+
+    at_peak = np.flatnonzero(levels == peaks)
+    inside = np.flatnonzero(levels >= EDGE_SHARE * peaks)
+    onset = inside[inside.searchsorted(first)]
+    peak = at_peak[at_peak.searchsorted(first)]
+    end = inside[inside.searchsorted(last, side="right") - 1]
+    series = batch.starts.searchsorted(first, side="right")
+    cases_before = np.concatenate([[0], batch["cases"].cumsum()])
+    return pa.table(
+        {
+            "location": batch.rows["location"].take(first),
+            "wave": (np.arange(len(first)) - series.searchsorted(series) + 1).astype(np.int32),
+            "onset_date": days[onset],
+            "peak_date": days[peak],
+            "end_date": days[end],
+            "peak_level": levels[peak],
+            "cases": cases_before[end + 1] - cases_before[onset],
+            "ongoing": levels[last] * SWING_FACTOR > levels[peak],
+        }
+    )
+
+
+def _first_days_of_rises(batch: SeriesBatch) -> np.ndarray:
+    """Which days follow a low from which the level went on to rise clearly."""
     levels = batch["level"]
-    begins = np.zeros(len(levels), np.int32)
+    begins = np.zeros(len(levels), bool)
     # Per series: its direction, its extreme level since it last turned, and the day after its low.
     rising = np.zeros(len(batch.starts), bool)
     extreme = np.zeros(len(batch.starts))
@@ -75,13 +90,12 @@ def _number_waves(batch: SeriesBatch) -> dict[str, np.ndarray]:
         level, falling = levels[now], ~rising[series]
         goes_on = np.where(falling, level <= extreme[series], level > extreme[series])
         turns = ~goes_on & _is_clear_swing(level, extreme[series])
-        begins[after_low[series[turns & falling]]] = 1
+        begins[after_low[series[turns & falling]]] = True
         is_low = np.where(falling, goes_on, turns)
         after_low[series[is_low]] = now[is_low] + 1
         extreme[series] = np.where(goes_on | turns, level, extreme[series])
         rising[series] ^= turns
-    begun = np.cumsum(begins, dtype=np.int32)
-    return {"wave": begun - np.repeat((begun - begins)[batch.starts], batch.lengths)}
+    return begins
 
 
 def _is_clear_swing(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -86,7 +86,8 @@ def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.nd
             odds = costs(centres)
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
         for _ in range(_STEPS_PER_START):
-            shares = np.eye(clusters)[_squared_distances(points, centres).argmin(axis=1)].T * weights
+            nearest = _squared_distances(points, centres).argmin(axis=1)
+            shares = np.eye(clusters)[nearest].T * weights
             if not shares.any(axis=1).all():
                 break
             previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from epiledger.operators.series import by_date
 
@@ -21,8 +20,8 @@ class SeriesBatch:
     """The whole series of some locations, one after another, each in date order."""
 
     def __init__(self, rows: pa.Table):
-        self.rows = rows
-        self.starts = np.flatnonzero(self[_STEP] == 1)
+        self.rows = rows.drop_columns(_STEP)
+        self.starts = np.flatnonzero(rows[_STEP].to_numpy() == 1)
         self.lengths = np.diff(self.starts, append=len(rows))
 
     def __getitem__(self, column: str) -> np.ndarray:
@@ -35,20 +34,17 @@ class SeriesBatch:
             yield series, self.starts[series] + index
 
 
-def with_recursion(
-    daily: DataFrame, kernel: Callable[[SeriesBatch], dict[str, np.ndarray]], columns: str
+def map_series(
+    daily: DataFrame, kernel: Callable[[SeriesBatch], pa.Table], schema: str
 ) -> DataFrame:
-    """Add the `columns`, given as a schema, that the kernel computes for every location-day."""
+    """The rows, of the given schema, that the kernel makes of the locations' daily series."""
 
-    def extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_series(batches):
-            for name, values in kernel(SeriesBatch(rows)).items():
-                rows = rows.append_column(name, pa.array(values))
-            yield from rows.drop_columns(_STEP).to_batches()
+            yield from kernel(SeriesBatch(rows)).to_batches()
 
     # The window leaves each location's rows together in one partition, and in order.
-    ordered = daily.withColumn(_STEP, F.row_number().over(by_date()))
-    return ordered.mapInArrow(extended, StructType([*daily.schema, *StructType.fromDDL(columns)]))
+    return daily.withColumn(_STEP, F.row_number().over(by_date())).mapInArrow(mapped, schema)
 
 
 def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

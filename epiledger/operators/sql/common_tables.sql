@@ -39,6 +39,26 @@ plain_entries AS NOT MATERIALIZED (
 file_populations AS NOT MATERIALIZED (
     SELECT location, arg_max(population, line_no) AS population FROM plain_entries GROUP BY location
 ),
+-- The population lines that are well-formed CSV records of five fields.
+quoted_records AS NOT MATERIALIZED (
+    SELECT line_no, list_transform(
+        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
+        lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
+    ) AS fields
+    FROM population_lines
+    WHERE regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){5}')
+),
+quoted_entries AS NOT MATERIALIZED (
+    SELECT line_no,
+        fields[1] AS countries_and_territories, fields[2] AS location, fields[3] AS continent,
+        CASE WHEN regexp_full_match(fields[4], '\d{4}')
+            THEN fields[4]::INTEGER END AS population_year,
+        CASE WHEN regexp_full_match(fields[5], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            AND isfinite(try_cast(fields[5] AS DOUBLE))
+            THEN try_cast(fields[5] AS DOUBLE) END AS population
+    FROM quoted_records
+    WHERE fields[1] IS DISTINCT FROM 'countriesAndTerritories'
+),
 -- Each location's last register entry that has a population.
 places AS NOT MATERIALIZED (
     SELECT location, population, coalesce(continent, 'Unknown') AS continent

@@ -33,7 +33,7 @@ def publish_all_reports(
     end: str,
     output: str,
 ) -> DataFrame:
-    """Write each report to its own subfolder of `output`, and return them side by side.
+    """Publish the three reports, each in its own subfolder, and return them side by side.
 
     One scan of the reports fills the table `figures`, from which the text reports are cut as
     files that are sorted when read in name order. A finished folder is stamped with the run's

@@ -8,6 +8,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiledger.ingest.population_file import population_entries
 from epiledger.operators.lines import plain_population_entries
 from epiledger.operators.population import latest_populations
 from epiledger.plans import line_reports
@@ -68,18 +69,23 @@ def publish_cases_per_million(
     *,
     layout: Layout = Layout.SORTED_FILE,
     rowwise: bool = False,
+    quoted: bool = False,
 ) -> DataFrame:
-    """Publish each location's cases per million; `rowwise` scales each line before summing."""
+    """Publish each location's cases per million inhabitants.
+
+    `rowwise` scales each line before summing. `quoted` reads the population file as quoted CSV,
+    which also gives a rate to the places whose entry holds a quoted comma.
+    """
     ensure_apart(spark, output, input_path, population_path)
     compute = line_reports.summed_line_rates if rowwise else line_reports.cases_per_million
-    report = compute(read_lines(spark, input_path), read_populations(spark, population_path))
-    return publish(report, output, layout)
+    populations = read_populations(spark, population_path, quoted)
+    return publish(compute(read_lines(spark, input_path), populations), output, layout)
 
 
-def read_populations(spark: SparkSession, path: str) -> DataFrame:
+def read_populations(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
     """Each location's `population` from the last readable line that a population file has on it."""
-    entries = plain_population_entries(read_ordered_lines(spark, path))
-    return latest_populations(entries, order="place")
+    read_entries = population_entries if quoted else plain_population_entries
+    return latest_populations(read_entries(read_ordered_lines(spark, path)), order="place")
 
 
 def publish(report: DataFrame, output: str, layout: Layout) -> DataFrame:

@@ -9,32 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.measures import MILLION, per_million
-from epiledger.functions.parsing import parse_number
-from epiledger.operators.filters import countries_only, fail_if_unreadable, with_values
+from epiledger.operators.filters import countries_only, fail_if_unreadable
 from epiledger.operators.lines import (
-    DAILY_FIELDS,
     DAILY_HEADER,
+    case_lines,
     lines_dated_within,
     parse_daily_lines,
-    with_field_count,
+    rate_lines,
     without_lines_containing,
 )
 from epiledger.operators.totals import sum_by_location
 from epiledger.study import STUDY_WINDOW, DateRange
 
 
-def case_lines(lines: DataFrame, window: DateRange = STUDY_WINDOW) -> DataFrame:
-    """The parsed lines that the case report looks at: four fields, dated within the window."""
-    dated = lines_dated_within(lines, window)
-    parsed = parse_daily_lines(dated, "location", "new_cases", "field_count")
-    return with_field_count(parsed, DAILY_FIELDS)
-
-
-def rate_lines(lines: DataFrame) -> DataFrame:
-    """The lines as the per-million reports read them: any date, and cases as a decimal number."""
-    return parse_daily_lines(lines, "location", "new_cases", parse_count=parse_number)
-
-
 def total_cases(
     lines: DataFrame, include_world: bool, window: DateRange = STUDY_WINDOW, strict: bool = False
 ) -> DataFrame:

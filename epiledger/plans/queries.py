@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiledger.plans import combined_run, comparison, export, file_jobs, requests
+from epiledger.operators.lines import plain_population_entries
+from epiledger.operators.population import latest_populations
+from epiledger.plans import audit, combined_run, comparison, export, file_jobs, requests
 from epiledger.plans.file_jobs import Layout
 from epiledger.sources.archive import restore_daily_files, restore_population_file
-from epiledger.sources.tables import DAILY_REPORTS, POPULATIONS, RANGE_REQUESTS
-from epiledger.study import STUDY_WINDOW
+from epiledger.sources.tables import (
+    DAILY_LINES,
+    DAILY_REPORTS,
+    POPULATION_LINES,
+    POPULATIONS,
+    RANGE_REQUESTS,
+)
+from epiledger.study import STUDY_WINDOW, checked_range
 from epiledger.workspace import new_folder
 
 # The days of the standard death report.
@@ -75,6 +83,28 @@ def cases_per_million_rowwise(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cases_per_million_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per million with the population file read as quoted CSV."""
+    return file_jobs.publish_cases_per_million(
+        spark,
+        restore_daily_files(spark, data_dir),
+        restore_population_file(spark, data_dir),
+        new_folder(spark, "cases-per-million"),
+        layout=Layout.SORTED_PARTS,
+        quoted=True,
+    )
+
+
+def report_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each report counts, and how many it drops for which reason."""
+    entries = plain_population_entries(POPULATION_LINES.read(spark, data_dir))
+    return audit.audit_lines(
+        DAILY_LINES.read(spark, data_dir),
+        latest_populations(entries, order="line_no"),
+        checked_range(*DEATH_REPORT_RANGE),
+    )
+
+
 def all_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case, death and per-million reports from the typed tables, side by side."""
     start, end = DEATH_REPORT_RANGE

@@ -14,7 +14,6 @@ from epiledger.operators import filters, lines, population
 from epiledger.operators.lines import TYPED_COLUMNS
 from epiledger.operators.skew import lookup_join
 from epiledger.operators.totals import sum_by_location
-from epiledger.plans import line_reports
 from epiledger.plans.file_jobs import Layout, publish
 from epiledger.plans.queries import DEATH_REPORT_RANGE
 from epiledger.sources.archive import restore_daily_files, restore_population_file
@@ -129,7 +128,7 @@ def filter_exclude_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_location_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location and cases of every line that counts in the case report."""
-    counted = line_reports.case_lines(DAILY_LINES.read(spark, data_dir))
+    counted = lines.case_lines(DAILY_LINES.read(spark, data_dir))
     return filters.with_values(counted, "new_cases").select("location", "new_cases")
 
 
@@ -151,7 +150,7 @@ def agg_sum_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_sum_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's cases over all report lines, fractional counts included."""
-    parsed = line_reports.rate_lines(DAILY_LINES.read(spark, data_dir))
+    parsed = lines.rate_lines(DAILY_LINES.read(spark, data_dir))
     return sum_by_location(parsed, "new_cases", "total_cases")
 
 

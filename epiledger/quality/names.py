@@ -5,8 +5,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.measures import per_million, total_where
 from epiledger.operators.components import connected_components
 from epiledger.operators.filters import countries_only, with_values
+from epiledger.operators.population import with_population
 from epiledger.operators.similar_names import nearest_names
 from epiledger.operators.skew import lookup_join, with_group_aggregates
 from epiledger.operators.totals import sum_by_location
@@ -31,6 +33,25 @@ def suggest_register_names(reports: DataFrame, register: DataFrame) -> DataFrame
     )
 
 
+def recovered_cases_per_million(reports: DataFrame, register: DataFrame) -> DataFrame:
+    """Cases per million once the cases of misspelt names are credited to the suggested ones.
+
+    `recovered_cases` is the part of `total_cases` that the plain per-million report loses.
+    """
+    totals = materialize(sum_by_location(reports, "new_cases", "cases"))
+    credited = (
+        totals.join(suggest_register_names(totals, register), "location", "left")
+        .groupBy(F.coalesce("suggestion", "location").alias("location"))
+        .agg(
+            F.sum("cases").alias("total_cases"),
+            total_where(F.col("suggestion").isNotNull(), "cases").alias("recovered_cases"),
+        )
+    )
+    return with_population(credited, register).select(
+        *credited.columns, per_million("total_cases").alias("cases_per_million")
+    )
+
+
 def alias_groups(reports: DataFrame, register: DataFrame) -> DataFrame:
     """Group the register's locations that are linked, by any chain, through shared source names.
 

@@ -25,6 +25,13 @@ def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recovered_cases_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per million with the cases reported under misspelt names won back."""
+    return names.recovered_cases_per_million(
+        DAILY_REPORTS.read(spark, data_dir), POPULATIONS.read(spark, data_dir)
+    )
+
+
 def location_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new names of renamed places as groups, with each group's cases."""
     return names.alias_groups(

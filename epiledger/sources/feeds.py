@@ -24,5 +24,5 @@ def stream_table(
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
-    # By default Spark ignores a file that was last changed a week before the newest one it has seen.
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from epiledger.functions.dates import arrival_day, week_start
 from epiledger.functions.measures import per_million, total_where
 from epiledger.operators.filters import with_values
+from epiledger.operators.lines import case_lines
 from epiledger.operators.population import with_population
 from epiledger.operators.totals import sum_by_location
-from epiledger.plans.line_reports import case_lines
 from epiledger.sources.tables import DAILY_REPORTS
 from epiledger.streaming.job import AggregateJob
 
@@ -32,7 +32,7 @@ class TotalCases(AggregateJob):
 
 
 class CasesPerMillion(AggregateJob):
-    """All cases per million, from a feed of typed reports; only changed totals meet the register."""
+    """Cases per million from a feed of typed reports; only changed totals meet the register."""
 
     schema = "location string, total_cases bigint, cases_per_million double"
     key = ("location",)

@@ -7,12 +7,15 @@ from tests.helpers import assert_same_rows, run_sql, settings
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if stating_sql(query)]
+# The types that Spark names differently from DuckDB.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     expected = run_sql(data_dir, stating_sql(QUERIES[name]))
-    assert result.columns == [column[0] for column in expected.description]
+    columns = [(column, str(kind).lower()) for column, kind, *_ in expected.description]
+    assert result.dtypes == [(column, SPARK_TYPES.get(kind, kind)) for column, kind in columns]
     rows = expected.fetchall()
     assert rows, "the input does not exercise this query"
     assert_same_rows(result, rows)

@@ -95,8 +95,8 @@ def test_deaths_keep_zero_totals_and_extra_fields(spark, files, output):
     publish_deaths_in_range(
         spark, files, "2020-01-01", "2020-04-08", str(output), layout=Layout.TUPLES
     )
-    expected = ["(Alpha,26)", "(Beta,0)", "(Delta,0)", "(Gamma,1)", "(International,1)", "(World,2)"]
-    assert sorted(written_lines(output)) == expected
+    countries = ["(Alpha,26)", "(Beta,0)", "(Delta,0)", "(Gamma,1)"]
+    assert sorted(written_lines(output)) == [*countries, "(International,1)", "(World,2)"]
 
 
 def test_deaths_on_one_day_and_on_days_without_lines(spark, files, output):
@@ -122,6 +122,11 @@ def test_cases_per_million_ignores_dates_and_drops_unlisted_locations(
     assert written_lines(output)[1:] == ["Beta\t12.0", "Gamma\t"]
 
 
+def test_reading_quotes_wins_back_a_place_with_a_quoted_comma(spark, files, populations, output):
+    publish_cases_per_million(spark, files, populations, str(output), quoted=True)
+    assert "Delta\t80.0" in written_lines(output)
+
+
 def test_the_last_population_wins_across_splits(spark, tmp_path):
     path = tmp_path / "register.csv"
     path.write_text("".join(f"x,Place {n % 3},North,2020,{n}\n" for n in range(3000)))

@@ -7,8 +7,9 @@ import pytest
 
 from epiledger.operators.similar_names import nearest_names
 from epiledger.quality import queries
+from epiledger.quality.names import recovered_cases_per_million
 from epiledger.study import NON_COUNTRIES
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, register_frame, report, reports_frame, run_sql
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -73,3 +74,15 @@ def test_suggestions(spark, request, as_if_huge, folder):
     ]
     assert any(suggestion for _, suggestion, _ in expected)
     assert_same_rows(queries.unmatched_name_suggestions(spark, data_dir), expected)
+
+
+def test_cases_under_misspelt_names_are_recovered(spark):
+    cases = {"Ilmavesh": 10, "ilmavesh ": 3, "Ilmavsh": -1, "North_Tharn": 4, "Elsewhere": 9}
+    reports = reports_frame(spark, [report(1, *row) for row in (*cases.items(), ("World", 25))])
+    register = register_frame(
+        spark, [(name, "North", 2e6) for name in ("Ilmavesh", "North Tharn", "Wold")]
+    )
+    assert_same_rows(
+        recovered_cases_per_million(reports, register),
+        [("Ilmavesh", 12, 2, 6.0), ("North Tharn", 4, 4, 2.0)],
+    )

@@ -65,14 +65,16 @@ def test_group_aggregates(skewed, as_if_huge):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_lookup_join(spark, skewed, as_if_huge, how):
     rows = skewed.withColumn("team", F.when(F.col("id") % 4 > 0, F.col("team")))
-    lookup = spark.createDataFrame([(n, f"team {n}") for n in range(5, 30)], "team int, name string")
+    names = [(n, f"team {n}") for n in range(5, 30)]
+    lookup = spark.createDataFrame(names, "team int, name string")
     assert_same_rows(lookup_join(rows, lookup, ["team"], how), rows.join(lookup, "team", how))
 
 
 @pytest.mark.parametrize("key", [1, None])
 def test_identical_rows_of_one_key_are_spread_over_tasks(spark, as_if_huge, key):
     rows = spark.createDataFrame([(key,)] * 32_000, "key int").repartition(8)
-    joined = lookup_join(rows, spark.createDataFrame([(1, 2)], "key int, value int"), ["key"], "left")
+    lookup = spark.createDataFrame([(1, 2)], "key int, value int")
+    joined = lookup_join(rows, lookup, ["key"], "left")
     task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 32_000 and max(task_sizes) <= 16_000
 

@@ -61,7 +61,8 @@ def test_numbers(spark):
         "-.5": -0.5,
         "3.": 3.0,
         "1.234E+03": 1234.0,
-        **dict.fromkeys(["NaN", "inf", "1e999", "1,234", "1d", "0x1p3", "\t1", ".", "1e", "", None]),
+        **dict.fromkeys(["NaN", "inf", "1e999", "1,234", "1d", "0x1p3"]),
+        **dict.fromkeys(["\t1", ".", "1e", "", None]),
     }
     assert_reads(spark, parsing.parse_number, expected)
 

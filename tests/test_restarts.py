@@ -88,10 +88,11 @@ def test_strict_load_stores_each_accepted_file_once(spark, awkward_dir, as_if_hu
     for _ in range(2):
         accounts = daily_files.load_sound_files(lines, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path)).groupBy("file_id")
+    loaded = accounts.where("accepted and data_lines > 0")
     assert not accounts.where("not accepted").isEmpty()
     assert_same_rows(
         stored.agg(F.count("*"), F.sum("new_cases")),
-        accounts.where("accepted and data_lines > 0").select("file_id", "data_lines", "loaded_cases"),
+        loaded.select("file_id", "data_lines", "loaded_cases"),
     )
 
 

@@ -57,8 +57,9 @@ def test_rate_quantiles_are_within_a_point_of_rank(spark, data_dir):
         data_dir,
         """SELECT date_trunc('week', report_date)::DATE, list(cases / population * 1e6)
         FROM (SELECT location, report_date, sum(new_cases) AS cases FROM daily_reports GROUP BY ALL)
-        JOIN (SELECT location, arg_max(population, row_no) AS population FROM populations GROUP BY 1)
-            USING (location)
+        JOIN (
+            SELECT location, arg_max(population, row_no) AS population FROM populations GROUP BY ALL
+        ) USING (location)
         WHERE report_date IS NOT NULL AND cases IS NOT NULL AND population > 0
         GROUP BY 1""",
     ).fetchall()
