@@ -1,23 +1,22 @@
 """Looking one or two weeks ahead, with linear models that all locations train together.
 
-A single location's history is too short and too noisy to learn from. On a logarithmic scale,
-though, outbreaks of any size behave alike, so each location's week is one training example.
+A single location's history is too short and too noisy to learn from, so every week of every
+location is one training example.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.functions.dates import days_since
 from epiledger.functions.measures import non_negative
+from epiledger.models.features import weekly_features
 from epiledger.operators.filters import with_values
-from epiledger.operators.series import weeks_before
-from epiledger.operators.totals import daily_cases
+from epiledger.operators.series import weeks_after
 from epiledger.study import STUDY_WINDOW
 from epiledger.workspace import materialize
 
@@ -27,7 +26,16 @@ SURGE_TRAINING_END = date(2020, 4, 5)
 SURGE_MIN_CASES = 10
 SURGE_FACTOR = 1.5
 
-_FEATURES = ("level", "low_level", "growth", "earlier_growth", "missing_days", "backlog")
+_SURGE_FEATURES = ("level", "low_level", "growth", "earlier_growth", "missing_days", "backlog")
+_FORECAST_FEATURES = (
+    *_SURGE_FEATURES,
+    "closing_pace",
+    "corrections",
+    "trusted_growth",
+    "trusted_earlier_growth",
+    "earlier_missing_days",
+    "earlier_backlog",
+)
 _RIDGE_PENALTY = 1e-3
 
 
@@ -45,8 +53,8 @@ def forecast_cases(
     last_week = as_of - timedelta(days=6)
     oldest = last_week - timedelta(weeks=max(horizons) + training_weeks + 1)
     needed = F.col("report_date").between(oldest, as_of + timedelta(weeks=max(horizons)))
-    outcomes = {f"after_{n}": non_negative(weeks_before("cases", -n)) for n in horizons}
-    weeks = materialize(_weekly_features(reports.where(needed), as_of).withColumns(outcomes))
+    outcomes = {f"after_{n}": non_negative(weeks_after("cases", n)) for n in horizons}
+    weeks = materialize(weekly_features(reports.where(needed), as_of).withColumns(outcomes))
 
     def forecast(weeks_ahead: int) -> Column:
         actual = F.col(f"after_{weeks_ahead}")
@@ -55,6 +63,7 @@ def forecast_cases(
         change = _fitted_score(
             LinearRegression(solver="normal", regParam=_RIDGE_PENALTY),
             weeks.where(known).withColumn("label", F.log1p(actual) - F.col("level")),
+            _FORECAST_FEATURES,
         )
         return F.struct(
             F.lit(weeks_ahead).alias("weeks_ahead"),
@@ -75,14 +84,16 @@ def surge_probabilities(reports: DataFrame, training_end: date = SURGE_TRAINING_
     """
     following = F.col("next_cases")
     surged = (following >= SURGE_MIN_CASES) & (following >= SURGE_FACTOR * F.col("cases"))
-    weeks = _weekly_features(reports, training_end).withColumn(
-        "next_cases", weeks_before("cases", -1)
+    next_cases = weeks_after("cases").alias("next_cases")
+    weeks = weekly_features(reports, training_end).select(
+        "location", "week_start", "cases", next_cases, *_SURGE_FEATURES
     )
     examples = materialize(with_values(weeks, "next_cases").withColumn("surged", surged))
     outcome_known = F.date_add("week_start", 13) <= training_end
     log_odds = _fitted_score(
         LogisticRegression(family="binomial", regParam=_RIDGE_PENALTY),
         examples.where(outcome_known).withColumn("label", F.col("surged").cast("double")),
+        _SURGE_FEATURES,
     )
     probability = (1 / (1 + F.exp(-log_odds))).alias("surge_probability")
     return examples.where(F.col("week_start") > training_end).select(
@@ -90,49 +101,12 @@ def surge_probabilities(reports: DataFrame, training_end: date = SURGE_TRAINING_
     )
 
 
-def _weekly_features(reports: DataFrame, week_end: date) -> DataFrame:
-    """`cases` and `_FEATURES` per location and week, in weeks that end on `week_end`'s weekday.
-
-    No feature looks beyond its own week.
-    """
-    start = F.date_sub("report_date", F.pmod(days_since(week_end) - 1, 7))
-    weekly = (
-        daily_cases(reports)
-        .repartition("location")
-        .groupBy("location", start.alias("week_start"))
-        .agg(
-            F.sum("cases").alias("cases"),
-            F.count("*").alias("days"),
-            F.max("cases").alias("busiest_day"),
-        )
-    )
-    cases, days = F.col("cases"), F.col("days")
-    level = _log_cases(cases)
-    week_before, two_weeks_before = (_log_cases(weeks_before("cases", n)) for n in (1, 2))
-    usual_day = F.coalesce(F.try_divide(cases - F.col("busiest_day"), days - 1), cases)
-    return weekly.withColumns(
-        {
-            "level": level,
-            # Very small counts behave differently, so the level gets a second slope among them.
-            "low_level": _log_cases(F.least(cases, F.lit(SURGE_MIN_CASES))),
-            "growth": level - week_before,
-            "earlier_growth": week_before - two_weeks_before,
-            # How far the level is understated by unreported days, and overstated by one big day.
-            "missing_days": _log_cases(cases / days * 7) - level,
-            "backlog": level - _log_cases(usual_day * days),
-        }
-    )
-
-
-def _log_cases(cases: Column) -> Column:
-    return F.log1p(non_negative(cases))
-
-
-def _fitted_score(learner: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
+def _fitted_score(
+    learner: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str]
+) -> Column:
     """Fit a linear model to `label` and return its score as an expression; 0 without examples."""
     if examples.isEmpty():
         return F.lit(0.0)
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    model = learner.fit(assembler.transform(examples))
-    terms = zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
     return sum((F.col(name) * weight for name, weight in terms), F.lit(model.intercept))

@@ -35,10 +35,15 @@ def with_running_cases(daily: DataFrame) -> DataFrame:
     return daily.withColumn("total_cases", F.sum("cases").over(so_far()))
 
 
+def weeks_after(column: str, weeks: int = 1) -> Column:
+    """A column's value exactly `weeks` after the row's `week_start`; null without such a row."""
+    by_week = Window.partitionBy("location").orderBy(F.unix_date("week_start"))
+    return F.first(column).over(by_week.rangeBetween(7 * weeks, 7 * weeks))
+
+
 def weeks_before(column: str, weeks: int = 1) -> Column:
     """A column's value exactly `weeks` before the row's `week_start`; null without such a row."""
-    by_week = Window.partitionBy("location").orderBy(F.unix_date("week_start"))
-    return F.first(column).over(by_week.rangeBetween(-7 * weeks, -7 * weeks))
+    return weeks_after(column, -weeks)
 
 
 def series_of(*columns: Column | str) -> Column:
