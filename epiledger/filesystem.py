@@ -57,17 +57,6 @@ class StoredPath:
             for file in map(urlsplit, file_uris)
         )
 
-    def signature(self) -> str:
-        """Text that changes when files under this path or glob are added, removed or rewritten."""
-        parts = []
-        for entry in self._matches():
-            content = self._store.getContentSummary(entry.getPath())
-            parts.append(
-                f"{entry.getPath().toString()} {entry.getModificationTime()} "
-                f"{content.getFileCount()} {content.getLength()}"
-            )
-        return "\n".join(parts)
-
     def touch(self) -> None:
         """Create an empty file."""
         self._store.create(self._path).close()

@@ -42,7 +42,7 @@ def publish_all_reports(
     """
     dates = checked_range(start, end)
     ensure_apart(spark, output, reports_path, register_path)
-    inputs = [StoredPath(spark, path).signature() for path in (reports_path, register_path)]
+    inputs = _state_of_files(spark, [reports_path, register_path])
     run = hashlib.sha256(repr((inputs, include_world, dates)).encode()).hexdigest()
 
     figures = report_figures(
@@ -89,6 +89,12 @@ def report_figures(
     return figures.dropna(how="all", subset=list(_LISTED_BY.values()))
 
 
+def _state_of_files(spark: SparkSession, paths: list[str]) -> int | None:
+    """A number that changes when a file is added, removed or rewritten. No content is read."""
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
 def _write_once(spark: SparkSession, folder: str, run: str, write: Callable[[str], None]) -> None:
     stamp = StoredPath(spark, folder) / f"{SUCCESS_MARKER}-{run}"
     if not stamp.exists():

@@ -58,7 +58,7 @@ def alias_groups(reports: DataFrame, register: DataFrame) -> DataFrame:
     Each location gets its group's smallest name, number of names and total cases.
     """
     source = "countries_and_territories"
-    entries = with_values(register, "location", source).select("location", source)
+    entries = with_values(register, "location", source).select("location", source).distinct()
     # Linking each location to one hub per source name connects them without pairing them all.
     hubs = with_group_aggregates(entries, [source], "location", hub=(F.min, "location"))
     roots = connected_components(hubs.select("location", "hub"))

@@ -25,10 +25,10 @@ NAMES = [
     "back\\slash",
     "Candidate Isle",
     "Åland",
-    "Åland",
+    "A\u030aland",
     "Ｎ wide",
     "\U0001d538 astral",
-    "next\u0085line ",
+    "next\u0085line\u2028",
     "long " * 60,
 ]
 # Only typed tables can hold these.
@@ -42,7 +42,7 @@ DATE_TEXTS = [
 ]
 COUNT_TEXTS = [
     *("0", "-0", "+7", "007", "-3", " 12", "12 ", "12.0", "1.", ".5", "1e2", "-2.5E-1", "1e999"),
-    *("NaN", "Infinity", "0x10", "1d", "1_000", "\t4", "4 ", "٣", "n/a", "+", ".", ""),
+    *("NaN", "Infinity", "0x10", "1d", "1_000", "\t4", "4\u2028", "٣", "n/a", "+", ".", ""),
 ]
 POPULATION_TEXTS = [
     "countriesAndTerritories,location,continent,population_year,population",
