@@ -1,129 +1,104 @@
 """The nearest name within two edits, found exactly and without comparing all pairs.
 
-A listed text is cut into eight segments. Two edits spoil at most two of them, so a near text
-shares with it the key made of the other six, for some choice of the two. Texts meet on such keys,
-a fixed number per text whatever its length, and only those that meet are compared.
-
-Texts that differ only in a short stretch, such as numbered districts, crowd into one key, and
-comparing them would be quadratic. They meet on deletion variants instead: what is left of a text
-without up to two characters. Listed texts that leave the same variant by deleting at the same
-places are interchangeable, so the smallest name stands for them all.
+Two texts within two edits leave the same variant when up to two characters are deleted from each.
+Texts therefore meet on their variants, and only those that meet are compared. Two things keep that
+linear even for long, look-alike names such as numbered districts:
+
+- The edits can be taken to lie just after the texts' common beginning and just before their common
+  ending. So a text is cut only where it forks from some text of the other side, at a few places.
+- Listed texts that leave the same variant by deleting at the same places are equally good matches,
+  so the smallest name stands for them all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.operators.ordering import first_per_group
-from epiledger.operators.skew import lookup_join
+from epiledger.operators.skew import lookup_join, shuffle_partitions
 from epiledger.workspace import materialize
 
 MAX_EDITS = 2
-SEGMENTS = 8
-CROWD = 32
 
+# Places in a text count from 1; this one deletes nothing.
+_NOWHERE = 0
 
-def nearest_names(wanted: DataFrame, listed: DataFrame, crowd: int = CROWD) -> DataFrame:
+
+def nearest_names(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """For each wanted `text`, the `name` whose listed `text` is nearest, and their `distance`.
 
-    Ties go to the smallest name. A text with nothing within two edits gets no row. `crowd` is the
-    number of listed texts at which a key counts as crowded; it never changes the result.
+    Ties go to the smallest name. A text with nothing within two edits gets no row.
     """
-    probes = materialize(wanted.select("text").distinct())
-    entries = materialize(listed.groupBy("text").agg(F.min("name").alias("name")))
-    probe_keys = _with_segment_keys(probes, growths=[-1, 0, 1])
-    entry_keys = _with_segment_keys(entries, growths=[0])
-    asked = materialize(
-        lookup_join(entry_keys, probe_keys.select("key").distinct(), ["key"], "left_semi")
+    entries = listed.groupBy("text").agg(F.min("name").alias("name"))
+    texts = entries.unionByName(wanted.select("text").distinct(), allowMissingColumns=True)
+    # Every text grows into many rows, so the texts' own size is no guide to the number of tasks.
+    texts = materialize(texts).repartition(shuffle_partitions(texts), "text")
+    variants = _variants(materialize(_with_forks(texts)))
+    asked = variants.where(_is_wanted())
+    # Most listed variants are not asked for; their hashes tell so before any text is shuffled.
+    offered = lookup_join(
+        variants.where(~_is_wanted()), asked.select("hash").distinct(), ["hash"], "left_semi"
+    )
+    stand_ins = (
+        offered.groupBy("variant", "first", "second")
+        .agg(F.min(F.struct("name", "text")).alias("entry"))
+        .groupBy("variant")
+        .agg(F.collect_list("entry").alias("entries"))
     )
-    buckets = materialize(
-        first_per_group(asked, ["key"], ["name"], crowd, "number")
-        .groupBy("key")
-        .agg(_entries().alias("entries"))
+    distance = F.levenshtein("text", "entry.text", MAX_EDITS)
+    return (
+        lookup_join(asked, stand_ins, ["variant"])
+        .select("text", F.explode("entries").alias("entry"))
+        .select("text", distance.alias("distance"), "entry.name")
+        .where(F.col("distance") >= 0)
+        .groupBy("text")
+        .agg(F.min(F.struct("distance", "name")).alias("best"))
+        .select("text", "best.name", "best.distance")
     )
-    candidates = lookup_join(probe_keys, buckets, ["key"]).select("text", "entries")
 
-    crowded = buckets.where(F.size("entries") == crowd).select("key")
-    if not crowded.isEmpty():
-        crowded_probes, crowded_entries = (
-            lookup_join(keys, crowded, ["key"], "left_semi").drop("key").distinct()
-            for keys in (probe_keys, asked)
-        )
-        candidates = candidates.union(_variant_candidates(crowded_probes, crowded_entries))
-    return _nearest(candidates)
 
+def _is_wanted() -> Column:
+    return F.col("name").isNull()
 
-def _with_segment_keys(texts: DataFrame, growths: list[int]) -> DataFrame:
-    """Repeat each row with the `key` of what lies around each pair of spoilt segments.
 
-    `growths` are the numbers of characters that the edit in either segment may have added.
-    """
-    first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
-    growth = shift + F.col("second_growth")
-    listed_length = F.col("length") - growth
-
-    def start(segment: Column) -> Column:
-        return (segment * listed_length / SEGMENTS).cast("int")
-
-    def stretch(begin: Column, end: Column, moved_by: Column | int) -> Column:
-        return F.substring("text", begin + moved_by + 1, end - begin)
-
-    key = F.xxhash64(
-        listed_length,
-        first,
-        second,
-        stretch(F.lit(0), start(first), 0),
-        stretch(start(first + 1), start(second), shift),
-        stretch(start(second + 1), listed_length, growth),
+def _with_forks(texts: DataFrame) -> DataFrame:
+    """Add the places at which a text parts from others, read `forwards` and `backwards`."""
+    is_forwards, shared, length = F.col("is_forwards"), F.col("shared"), F.length("text")
+    beginnings = (
+        texts.withColumn("is_forwards", F.explode(F.lit([True, False])))
+        .withColumn("read", F.when(is_forwards, F.col("text")).otherwise(F.reverse("text")))
+        .withColumn("shared", F.explode(F.sequence(F.lit(0), length)))
+        .withColumn("beginning", F.xxhash64(is_forwards, F.left("read", shared)))
     )
+    following = F.xxhash64(F.substring("read", shared + 1, 1))
+    on_both_sides = F.bool_or(_is_wanted()) & F.bool_or(~_is_wanted())
+    # The empty beginning always counts, so that no text is left without a row.
+    is_fork = (on_both_sides & (F.min(following) < F.max(following))) | (F.min(shared) == 0)
+    forks = beginnings.groupBy("beginning").agg(is_fork.alias("is_fork")).where("is_fork")
     return (
-        texts.withColumn("length", F.length("text"))
-        .withColumn("second", F.explode(F.sequence(F.lit(1), F.lit(SEGMENTS - 1))))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
-        .withColumn("first_growth", F.explode(F.lit(growths)))
-        .withColumn("second_growth", F.explode(F.lit(growths)))
-        .where(listed_length >= 0)
-        .select(*texts.columns, key.alias("key"))
+        lookup_join(beginnings, forks.select("beginning"), ["beginning"], "left_semi")
+        .groupBy("text", "name")
+        .agg(
+            F.collect_list(F.when(is_forwards, shared + 1)).alias("forwards"),
+            F.collect_list(F.when(~is_forwards, length - shared)).alias("backwards"),
+        )
     )
 
 
-def _variant_candidates(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per probe and variant, one entry for each pair of places at which entries delete."""
-    variants = (
-        _with_variants(entries)
-        .groupBy("variant", "first", "second")
-        .agg(F.min(F.struct("name", "text")).alias("entry"))
-        .groupBy("variant")
-        .agg(F.collect_list("entry").alias("entries"))
-    )
-    return lookup_join(_with_variants(probes), variants, ["variant"]).select("text", "entries")
-
+def _variants(texts: DataFrame) -> DataFrame:
+    """Each text's `variant` for every choice of a `first` and a later `second` place, or none.
 
-def _with_variants(texts: DataFrame) -> DataFrame:
-    """Repeat each row per deletion at places `first` < `second`; place 0 deletes nothing."""
+    The second place is a backward fork, or else follows the first: two added characters in a row.
+    """
     first, second = F.col("first"), F.col("second")
-    remainder = F.concat(
-        F.substring("text", 1, first - 1),
-        F.substring("text", first + 1, second - first - 1),
-        F.substr("text", second + 1),
-    )
+    seconds = F.array_union("backwards", F.array(F.lit(_NOWHERE), first + 1))
+    variant = _without(_without(F.col("text"), second), first)
     return (
-        texts.withColumn("second", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
-        .withColumn("variant", remainder)
+        texts.withColumn("first", F.explode(F.array_append("forwards", _NOWHERE)))
+        .withColumn("second", F.explode(seconds))
+        .where((second == _NOWHERE) | (second > first))
+        .select("text", "name", "first", "second", variant.alias("variant"))
+        .withColumn("hash", F.xxhash64("variant"))
     )
 
 
-def _entries() -> Column:
-    return F.collect_list(F.struct("name", "text"))
-
-
-def _nearest(candidates: DataFrame) -> DataFrame:
-    distance = F.levenshtein("text", "entry.text", MAX_EDITS)
-    return (
-        candidates.select("text", F.explode("entries").alias("entry"))
-        .select("text", distance.alias("distance"), "entry.name")
-        .where(F.col("distance") >= 0)
-        .groupBy("text")
-        .agg(F.min(F.struct("distance", "name")).alias("best"))
-        .select("text", "best.name", "best.distance")
-    )
+def _without(text: Column, place: Column) -> Column:
+    return F.when(place == _NOWHERE, text).otherwise(F.overlay(text, F.lit(""), place, 1))

@@ -47,7 +47,7 @@ def with_group_aggregates(
     Rows with a null group are dropped.
     """
     part = [*group_by, _SALT]
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), _shuffle_partitions(rows)))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
     partial = salted.groupBy(part).agg(
         *(combine(column).alias(name) for name, (combine, column) in aggregates.items())
     )
@@ -58,9 +58,14 @@ def with_group_aggregates(
     return salted.join(whole, part).drop(_SALT)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
     """Give a frequent key several salts, its rows one of them each, and its lookup row all."""
-    tasks = _shuffle_partitions(rows)
+    tasks = shuffle_partitions(rows)
     rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING, _DEFAULT_ROWS_PER_SALT)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_SALTS_PER_TASK * tasks))
     # No more than `tasks` keys can each exceed an even share of the rows: the broadcast's bound.
@@ -92,9 +97,5 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))

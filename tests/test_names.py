@@ -1,6 +1,7 @@
 """Name suggestions against a comparison of all pairs."""
 
 import random
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
@@ -38,9 +39,9 @@ def mistyped(text: str, alphabet: str, chance: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("crowd", [1, 3, 1000])
-def test_nearest_names_are_exact_however_crowded_the_keys(spark, crowd):
-    chance, alphabet = random.Random(crowd), "abé\U0001d538"
+@pytest.mark.parametrize("seed", [1, 3, 1000])
+def test_nearest_names_are_exact_even_among_look_alikes(spark, seed):
+    chance, alphabet = random.Random(seed), "abé\U0001d538"
     stems = ["".join(chance.choices(alphabet, k=length)) for length in [*range(30), 61, 90]]
     texts = [mistyped(stem, alphabet, chance) for stem in stems * 3]
     texts += [f"the numbered district {number}" for number in range(120)]
@@ -50,13 +51,27 @@ def test_nearest_names_are_exact_however_crowded_the_keys(spark, crowd):
     found = nearest_names(
         spark.createDataFrame([(text,) for text in wanted], "text string"),
         spark.createDataFrame(list(listed.items()), "name string, text string"),
-        crowd,
     )
     expected = [(text, *nearest(text, listed)) for text in wanted]
     assert {distance for _, _, distance in expected} == {0, 1, 2, None}
     assert_same_rows(found, [row for row in expected if row[1] is not None])
 
 
+def test_every_pair_of_short_texts_is_found_with_no_other_text_near(spark):
+    words = [word for length in range(6) for word in product((0, 1), repeat=length)]
+    pairs = []
+    for number, pair in enumerate(product(words, repeat=2)):
+        # Each pair has letters of its own, and three more at one end to keep other pairs away.
+        letters = [chr(0x20000 + 3 * number + letter) for letter in range(3)]
+        padded = ("".join(letters[letter] for letter in (*word, 2, 2, 2)) for word in pair)
+        pairs.append(tuple(text[::-1] if number % 2 else text for text in padded))
+
+    both = spark.createDataFrame(pairs, "text string, name string")
+    found = nearest_names(both.select("text"), both.selectExpr("name", "name AS text"))
+    expected = [(text, name, edit_distance(text, name)) for text, name in pairs]
+    assert_same_rows(found, [row for row in expected if row[2] <= 2])
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_suggestions(spark, request, as_if_huge, folder):
     data_dir = request.getfixturevalue(folder)
