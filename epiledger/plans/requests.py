@@ -37,7 +37,8 @@ def answer_requests(
     of them, so its cost depends neither on its range nor on the location's size.
     """
     valid = checked_requests(requests, window).where(F.col("status") == ACCEPTED)
-    asked = lookup_join(valid, _running_totals(reports, window), ["location"], "left")
+    totals = _running_totals(reports, requests.select("location").distinct(), window)
+    asked = lookup_join(valid, totals, ["location"], "left")
 
     def up_to(day: Column, field: str) -> Column:
         return F.zeroifnull(F.get("totals", F.datediff(day, "first_day"))[field])
@@ -52,12 +53,13 @@ def answer_requests(
     )
 
 
-def _running_totals(reports: DataFrame, window: DateRange) -> DataFrame:
+def _running_totals(reports: DataFrame, locations: DataFrame, window: DateRange) -> DataFrame:
     """Per location, rows and deaths so far for each day from `first_day` to the window's end."""
     daily = (
         with_values(dated_within(reports, window), "location", "new_deaths")
         .groupBy("location", "report_date")
         .agg(F.count("*").alias("rows"), F.sum("new_deaths").alias("deaths"))
+        .join(locations, "location", "left_semi")
     )
     running = F.struct(*(F.sum(name).over(so_far()).alias(name) for name in ("rows", "deaths")))
     next_day = F.coalesce(F.lead("report_date").over(by_date()), F.lit(window.day_after))
