@@ -7,18 +7,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from epiledger.catalog import named_queries
-from epiledger.ingest import daily_files, population_file, resends
-from epiledger.plans import combined_run, file_jobs
+from epiledger.ingest import daily_files, monthly_totals, population_file, resends, revisions
+from epiledger.plans import combined_run, comparison, export, file_jobs
 from epiledger.plans.file_jobs import Layout
 from epiledger.session import build_session
 from epiledger.sinks.folders import UnsafeOutput, ensure_apart, write_table
-from epiledger.sources.feeds import stream_lines
+from epiledger.sources.feeds import stream_lines, stream_table
 from epiledger.sources.lines import read_lines, read_numbered_lines
-from epiledger.streaming.totals import TotalCases
+from epiledger.sources.tables import DAILY_REPORTS, POPULATIONS, REPORT_REVISIONS
+from epiledger.streaming.milestones import CaseMilestones
+from epiledger.streaming.repeats import DistinctReports, LatestRevisions
+from epiledger.streaming.totals import CasesPerMillion, TotalCases, WeeklyDeaths
 from epiledger.study import RangeRefused
 
 REFUSED = 2
 
+# Each streaming job, the table that feeds it, and any table that it looks things up in.
+_FEED_JOBS = {
+    "weekly-deaths": (WeeklyDeaths, DAILY_REPORTS),
+    "cases-per-million": (CasesPerMillion, DAILY_REPORTS, POPULATIONS),
+    "distinct-reports": (DistinctReports, DAILY_REPORTS),
+    "milestones": (CaseMilestones, DAILY_REPORTS),
+    "latest-revisions": (LatestRevisions, REPORT_REVISIONS),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -65,6 +77,40 @@ def refresh_total_cases(spark: SparkSession, input_path: str, output: str) -> No
     file_jobs.publish(totals.drop("counted_lines"), f"{output}/report", Layout.SORTED_PARTS)
 
 
+def catch_up(spark: SparkSession, feed_job: str, data_dir: str, output: str) -> None:
+    """Bring a streaming job's stored table up to date with the files added to its feed."""
+    ensure_apart(spark, output, data_dir)
+    job_type, feed, *lookups = _FEED_JOBS[feed_job]
+    job = job_type(spark, output, *(table.read(spark, data_dir) for table in lookups))
+    job.catch_up(stream_table(spark, data_dir, feed))
+
+
+def merge_revisions(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Merge the revisions into the stored daily figures, which the first run stores."""
+    ensure_apart(spark, output, data_dir)
+    revisions.merge_revisions(
+        DAILY_REPORTS.read(spark, data_dir), REPORT_REVISIONS.read(spark, data_dir), output
+    )
+
+
+def add_months(spark: SparkSession, reports_path: str, output: str) -> None:
+    """Add the months of arrivals that the stored totals lack. Run it when a month is over."""
+    ensure_apart(spark, output, reports_path)
+    monthly_totals.update_monthly_totals(DAILY_REPORTS.read_path(spark, reports_path), output)
+
+
+def export_series(spark: SparkSession, reports_path: str, output: str) -> None:
+    """Export all daily figures as text files in one order, by location and then date."""
+    ensure_apart(spark, output, reports_path)
+    export.export_sorted_series(DAILY_REPORTS.read_path(spark, reports_path), output)
+
+
+def compare(spark: SparkSession, earlier: str, later: str, output: str) -> None:
+    """Store, per location, how two published death reports differ."""
+    ensure_apart(spark, output, earlier, later)
+    write_table(comparison.compare_folders(spark, earlier, later), output)
+
+
 def store_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run a named query over a data folder and store its result as Parquet."""
     ensure_apart(spark, output, data_dir)
@@ -85,6 +131,9 @@ _ARGUMENTS = {
     "include_world": {"type": _flag, "help": "true or false: keep World and International"},
     "start": {"help": "the first day, as year-month-day"},
     "end": {"help": "the last day, as year-month-day"},
+    "earlier": {"help": "a tab-separated report"},
+    "later": {"help": "a report in tuple text"},
+    "feed_job": {"choices": list(_FEED_JOBS)},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
     "data_dir": {"help": "the folder that holds the Parquet tables"},
     "output": {"help": "the folder to write to"},
@@ -125,9 +174,14 @@ def _parser() -> argparse.ArgumentParser:
         "reports_path register_path include_world start end output",
     )
     add("refresh-total-cases", refresh_total_cases, "input_path output")
+    add("export-series", export_series, "reports_path output")
+    add("compare", compare, "earlier later output")
     add("load-files", load_files, "input_path output")
     add("vet-files", vet_files, "input_path output")
     add("load-populations", load_populations, "input_path output")
+    add("merge-revisions", merge_revisions, "data_dir output")
+    add("monthly-totals", add_months, "reports_path output")
+    add("catch-up", catch_up, "feed_job data_dir output")
     add("query", store_query, "name data_dir output")
     commands.add_parser("list", help="List the named queries.")
     return parser

@@ -54,7 +54,10 @@ def publish_deaths_in_range(
     strict: bool = False,
     window: DateRange = STUDY_WINDOW,
 ) -> DataFrame:
-    """Publish the deaths per location from `start` to `end`, or raise `RangeRefused`."""
+    """Publish the deaths per location within a range of days, both ends included.
+
+    A range that breaks the study's rules raises `RangeRefused`.
+    """
     dates = checked_range(start, end, window)
     ensure_apart(spark, output, input_path)
     report = line_reports.deaths_in_range(read_lines(spark, input_path), dates, strict)

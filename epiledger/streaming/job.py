@@ -34,7 +34,8 @@ class StreamJob(ABC):
         return {"table": feed.writeStream.outputMode("update").foreachBatch(self.store)}
 
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """Start following the feed, with a trigger such as `processingTime="1 minute"`."""
+        """Follow the feed without pause, or by a trigger such as `processingTime="1 minute"`."""
+        trigger = trigger or {"processingTime": "0 seconds"}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
             for name, writer in self.writers(feed).items()

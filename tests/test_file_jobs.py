@@ -184,3 +184,22 @@ def test_command_line_queries(spark, small_dir, output, capsys):
     assert "continent_rates: " in capsys.readouterr().out
     assert cli.main(["query", "continent_rates", small_dir, str(output)]) == 0
     assert not spark.read.parquet(str(output)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "all-reports {reports} {data}/populations.parquet true 2020-03-01 2020-03-02",
+        "export-series {reports}",
+        "compare {here}/earlier {here}/later",
+        "merge-revisions {data}",
+        "monthly-totals {reports}",
+        "catch-up cases-per-million {data}",
+    ],
+)
+def test_command_line_table_jobs(spark, small_dir, tmp_path, output, command):
+    (tmp_path / "earlier").write_text("Alpha\t1\n")
+    (tmp_path / "later").write_text("(Alpha,2)\n")
+    paths = {"data": small_dir, "reports": f"{small_dir}/daily_reports.parquet", "here": tmp_path}
+    assert cli.main([*(word.format(**paths) for word in command.split()), str(output)]) == 0
+    assert any(output.rglob("part-*"))
