@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiledger.functions.dates import delay_days
 from epiledger.functions.measures import median_of, non_negative
 from epiledger.operators.recursion import SeriesBatch, map_series
 from epiledger.operators.series import days_around
@@ -21,7 +22,8 @@ SWING_FACTOR = 2.0
 SWING_STEP = 1.0
 # A wave lasts from the first to the last day on which the level is at least this share of its peak.
 EDGE_SHARE = 0.1
-# A day without another report within this many days is taken for a mistyped date.
+# A date is taken for mistyped if it lies more than this many days after the report's arrival, or
+# from the location's nearest other report.
 STRAY_DAYS = 14
 
 
@@ -35,7 +37,8 @@ def epidemic_waves(reports: DataFrame) -> DataFrame:
         "location string, wave int, onset_date date, peak_date date, end_date date, "
         "peak_level double, cases bigint, ongoing boolean"
     )
-    return map_series(_smoothed(daily_cases(reports)), _waves, schema)
+    plausible = reports.where(delay_days() >= -STRAY_DAYS)
+    return map_series(_smoothed(daily_cases(plausible)), _waves, schema)
 
 
 def _smoothed(daily: DataFrame) -> DataFrame:

@@ -25,10 +25,9 @@ def k_means(rows: DataFrame, point: str, clusters: int) -> DataFrame:
     All clusters are used if there are enough distinct points, and equal points share a cluster.
     """
     rows = materialize(rows)
-    sample = rows.groupBy(point).count().orderBy(F.xxhash64(point)).limit(_SAMPLE_SIZE).collect()
-    if not sample:
+    if rows.isEmpty():
         return rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    points, weights = map(np.array, zip(*sample, strict=True))
+    points, weights = _weighted_sample(rows, point)
     centres = _best_start(points, weights, min(clusters, len(points)))
 
     def nearest(centres: np.ndarray) -> Column:
@@ -49,6 +48,18 @@ def k_means(rows: DataFrame, point: str, clusters: int) -> DataFrame:
             return rows.withColumn("cluster_id", members).withColumn("distance", distance)
 
 
+def _weighted_sample(rows: DataFrame, point: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points and how many rows each stands for.
+
+    This is priority sampling (Duffield et al., 2007), which cannot miss a much repeated point.
+    """
+    lot = (F.pmod(F.xxhash64(point), 2**32) + 1) / 2**32
+    ranked = rows.groupBy(point).count().withColumn("priority", F.col("count") / lot)
+    sample = ranked.orderBy(F.desc("priority"), point).limit(_SAMPLE_SIZE).collect()
+    points, counts, priorities = map(np.array, zip(*sample, strict=True))
+    return points, np.maximum(counts, priorities[-1] if len(sample) == _SAMPLE_SIZE else 0)
+
+
 def _summarize(
     rows: DataFrame, point: str, assignment: Column, previous: Column, axes: int
 ) -> list[np.ndarray]:

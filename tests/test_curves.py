@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from epiledger.models import queries
-from epiledger.operators.clustering import k_means
+from epiledger.operators import clustering
 from epiledger.operators.neighbours import nearest_neighbours
 from tests.helpers import run_sql
 
@@ -96,5 +96,22 @@ def test_every_distinct_point_gets_a_cluster_however_rare(spark, distinct):
     shapes = [np.array([0.1, 0.9])] * 300
     shapes += [np.array([0.1 + 1e-8**n, 0.9]) for n in np.linspace(0.1, 1, distinct - 1)]
     points = {f"point {number}": shape for number, shape in enumerate(shapes)}
-    result = k_means(points_frame(spark, points), "point", 4).drop("point")
+    result = clustering.k_means(points_frame(spark, points), "point", 4).drop("point")
     assert checked_spread(result, points) == pytest.approx(0)
+
+
+def test_a_much_repeated_point_gets_a_centre_though_few_points_are_sampled(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_SAMPLE_SIZE", 30)
+    corners = np.eye(4)
+    shapes = corners[np.arange(600) % 3] + np.random.default_rng(8).normal(0, 0.01, (600, 4))
+    points = {f"point {n}": shape for n, shape in enumerate([*shapes, *[corners[3]] * 300])}
+    result = clustering.k_means(points_frame(spark, points), "point", 4).drop("point")
+    assert checked_spread(result, points) < 1
+
+
+def test_a_centre_that_loses_all_members_is_replaced(spark, monkeypatch):
+    poor_start = np.array([[0.0], [1.0], [2.0], [500.0]])
+    monkeypatch.setattr(clustering, "_best_start", lambda *_: poor_start)
+    points = {f"point {n}": np.array([float(n)]) for n in (0, 1, 2, 10, 11, 20, 21)}
+    result = clustering.k_means(points_frame(spark, points), "point", 4).drop("point")
+    assert checked_spread(result, points) == pytest.approx(1.5)

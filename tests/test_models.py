@@ -14,6 +14,7 @@ from epiledger.models.undetected import Assumptions, estimate_undetected_cases
 from epiledger.models.waves import epidemic_waves
 from epiledger.sources.tables import DAILY_REPORTS
 from tests.helpers import (
+    AS_IF_HUGE,
     assert_same_rows,
     day,
     register_frame,
@@ -21,6 +22,7 @@ from tests.helpers import (
     reports_frame,
     run_sql,
     series,
+    settings,
 )
 
 
@@ -243,6 +245,19 @@ class TestWaves:
             assert waves[key].ongoing == (key == ("rising", 1))
         assert waves["two", 1].cases == pytest.approx(counts["two"][:70].sum(), rel=0.06)
 
+    def test_reports_dated_a_year_ahead_do_not_end_a_wave(self, spark):
+        strays = [report(number, "a", 0, delay=-366) for number in (362, 364)]
+        reports = reports_frame(spark, series("a", bell(170, 900, 20)) + strays)
+        assert [wave.ongoing for wave in epidemic_waves(reports).collect()] == [True]
+
+    def test_a_location_without_cases_has_no_wave(self, spark):
+        assert epidemic_waves(reports_frame(spark, series("a", [0] * 30))).collect() == []
+
+    def test_locations_that_share_a_batch_do_not_affect_each_other(self, spark, small_dir):
+        together = queries.epidemic_waves(spark, small_dir).collect()
+        with settings(spark, AS_IF_HUGE):
+            assert_same_rows(queries.epidemic_waves(spark, small_dir), together)
+
     def test_waves_follow_one_another(self, spark, data_dir):
         waves = defaultdict(list)
         for row in sorted(queries.epidemic_waves(spark, data_dir).collect()):
