@@ -1,7 +1,8 @@
-"""Between Arrow list columns and matrices, so that a kernel works on many series at once."""
+"""Views of Arrow batches that let a kernel work on many series or groups at once."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -13,3 +14,12 @@ def as_lists(values: pa.Array | np.ndarray, lists: int) -> pa.Array:
     """Cut flat values into so many equally long lists."""
     offsets = pa.array(np.arange(lists + 1) * (len(values) // lists), pa.int32())
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def starts_group(keys: pa.Table) -> np.ndarray:
+    """For sorted rows of non-null keys, whether each differs from the one before it."""
+    starts = np.zeros(len(keys), bool)
+    starts[:1] = True
+    for column in keys.columns:
+        starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy()
+    return starts

@@ -1,31 +1,110 @@
 """Connected components of a graph given as a table of links.
 
-The method alternates large-star and small-star steps, after Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). The number of links never grows, and a long chain needs about a
-logarithmic number of passes.
+Each pass first contracts bounded blocks of links to stars within their tasks. What spans blocks is
+joined by a large-star and a small-star step, after Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014). The number of links never grows, finished components leave the loop,
+and a long chain needs about a logarithmic number of passes.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.operators.skew import with_group_aggregates
+from epiledger.functions.batches import starts_group
+from epiledger.operators.skew import lookup_join, with_group_aggregates
 from epiledger.workspace import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_block: int = 500_000) -> DataFrame:
     """Map every `node` to the smallest node it is connected with, its `root`.
 
-    `links` has two columns of non-null nodes. Roots themselves get no row.
+    `links` has two columns of non-null nodes: numbers, texts or flat structs of them. Roots
+    themselves get no row. No task holds much more than `links_per_block` links at a time.
     """
-    first, second = links.columns
-    edges = materialize(
-        links.where(F.col(first) != F.col(second))
-        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour"))
-        .distinct()
-    )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.withColumnRenamed("neighbour", "root")
+    finished = []
+    while True:
+        edges = _contracted(links.toDF("node", "neighbour"), links_per_block)
+        junctions = materialize(_junctions(edges))
+        if junctions.isEmpty():
+            return reduce(DataFrame.union, finished, edges).toDF("node", "root")
+        marked = _marked_if_open(edges, junctions)
+        finished.append(marked.where(F.isnull("open")).select(edges.columns))
+        links = _small_star(materialize(_large_star(marked.where("open").select(edges.columns))))
+
+
+class Forest:
+    """Union-find over the numbers below `size`, for whole arrays of links at a time."""
+
+    def __init__(self, size: int):
+        self.roots = np.arange(size)
+
+    def apart(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Which of the pairs are not yet connected."""
+        return self.roots[one] != self.roots[other]
+
+    def link(self, one: np.ndarray, other: np.ndarray) -> None:
+        while (apart := self.apart(one, other)).any():
+            one, other = self.roots[one[apart]], self.roots[other[apart]]
+            np.minimum.at(self.roots, np.maximum(one, other), np.minimum(one, other))
+            while not np.array_equal(above := self.roots[self.roots], self.roots):
+                self.roots = above
+
+    def stars(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every number that is connected with a smaller one, and the smallest such."""
+        members = np.flatnonzero(self.roots != np.arange(len(self.roots)))
+        return members, self.roots[members]
+
+
+def _contracted(links: DataFrame, links_per_block: int) -> DataFrame:
+    """Links that connect the same nodes, each from a larger node to a smaller one."""
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block: list[pa.RecordBatch] = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= links_per_block:
+                yield _as_stars(block)
+                block = []
+        if block:
+            yield _as_stars(block)
+
+    links = materialize(links)
+    tasks = max(1, math.ceil(links.count() / links_per_block))
+    return materialize(links.coalesce(tasks).mapInArrow(contract, links.schema))
+
+
+def _as_stars(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in block])
+    fields = pa.table({"end": ends}).flatten()
+    order = pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names])
+    first = starts_group(fields.take(order))
+    ranks = np.empty(len(ends), np.int64)
+    ranks[order.to_numpy()] = np.cumsum(first) - 1
+    nodes = ends.take(order.filter(first))
+    forest = Forest(len(nodes))
+    forest.link(*ranks.reshape(2, -1))
+    return pa.record_batch([nodes.take(side) for side in forest.stars()], schema=block[0].schema)
+
+
+def _junctions(edges: DataFrame) -> DataFrame:
+    """Each `node` that points at a smaller one and has another link. Stars have none."""
+    ends = edges.select(F.posexplode(F.array("neighbour", "node")).alias("points", "node"))
+    degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("links"))
+    return degrees.where((F.col("points") == 1) & (F.col("links") > 1)).select("node")
+
+
+def _marked_if_open(edges: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Add `open`, true for links into a junction or into a node that a junction points at."""
+    from_junctions = lookup_join(edges, junctions, ["node"], "left_semi")
+    centres = from_junctions.select(F.explode(F.array("node", "neighbour")).alias("neighbour"))
+    marks = centres.distinct().withColumn("open", F.lit(True))
+    return lookup_join(edges, marks, ["neighbour"], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -52,10 +131,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
     return with_group_aggregates(edges, ["node"], "neighbour", smallest=(F.min, "neighbour"))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at a smaller one has no other link."""
-    ends = edges.select(F.posexplode(F.array("neighbour", "node")).alias("points", "end"))
-    degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("links"))
-    return degrees.where((F.col("points") == 1) & (F.col("links") > 1)).isEmpty()

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +34,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on the shared storage, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, which suits large or wide rows.
+
+    Later steps read only the columns they need and are planned by the table's true size. Nothing
+    reads the shuffle files behind the table again, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+    return spark.read.schema(rows.schema).parquet(folder)
