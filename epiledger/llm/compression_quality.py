@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from epiledger.llm.documents import whole_text
 from epiledger.llm.sampling import binary_labels, collect_texts, corpus_weights, sample_labelled
 
+# Losing a good document is taken to cost a little over twice as much as keeping a bad one.
+KEEP_FROM_SCORE = 0.3
+
 _LEVEL = 3
 # A long text would soon be its own best dictionary, so all of it is compressed in short frames.
 _FRAME_BYTES = 512
