@@ -1,18 +1,30 @@
 """Named queries that apply each text operator, with its standard arguments, to a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.llm import line_dedup, packing, simhash
-from epiledger.llm.compression_quality import fit_compression_classifier
-from epiledger.llm.documents import DOCUMENTS, LABELS, in_fold
+from epiledger.llm import decontamination, line_dedup, packing, simhash, warc
+from epiledger.llm.compression_quality import KEEP_FROM_SCORE, fit_compression_classifier
+from epiledger.llm.documents import BENCHMARK, DOCUMENTS, LABELS, PAGES, in_fold
+from epiledger.llm.expressions import total
+from epiledger.llm.language_id import fit_language_model
+from epiledger.llm.pseudonyms import pseudonymise
+from epiledger.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from epiledger.llm.suffix_dedup import remove_repeats
 from epiledger.llm.tokens import tokenizer_file
+from epiledger.workspace import new_folder
 
 VOCABULARY = "byte_bpe_50k.json"
-QUALITY_THRESHOLD = 0.3
 
-# The documents that no model learns from, so that it can be judged on them: (fold, of so many).
+# The documents that a model does not learn from, so that it can be judged on them: (fold, folds).
 QUALITY_HOLD_OUT = (0, 5)
+LANGUAGE_HOLD_OUT = (1, 3)
+
+PSEUDONYM_KEY_SETTING = "spark.epiledger.pseudonymSecret"
+# Anyone can undo pseudonyms made with this key. It serves for trials on data that is not real.
+TRIAL_KEY = "public trial key"
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +39,55 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.drop("ids"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items of which it holds 80% of the five-word shingles."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    leaks = decontamination.find_leaks(docs, BENCHMARK.read(spark, data_dir))
+    return decontamination.contamination_report(docs, leaks)
+
+
 def compression_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, by a classifier fitted outside the held-out fold."""
-    docs = DOCUMENTS.read(spark, data_dir)
-    scored = docs.select(
-        "doc_id",
-        in_fold(*QUALITY_HOLD_OUT).alias("held_out"),
-        fit_compression_classifier(docs, training_labels(spark, data_dir)).score().alias("score"),
+    docs, held_out = DOCUMENTS.read(spark, data_dir), in_fold(*QUALITY_HOLD_OUT)
+    classifier = fit_compression_classifier(docs, LABELS.read(spark, data_dir).where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), classifier.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM_SCORE).cast("int"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as seekable WARC files, and list what reading them back finds."""
+    written, seekable = new_folder(spark, "warc-written"), new_folder(spark, "warc-seekable")
+    warc.write_pages(PAGES.read(spark, data_dir), written, datetime.now(UTC))
+    accounts = warc.normalise_archives(spark, written, seekable)
+    if damaged := accounts.where(F.col("damage").isNotNull()).first():
+        raise OSError(f"{damaged.source}: {damaged.damage}")
+
+    is_revisit = F.col("record_type") == "revisit"
+    size = F.when(is_revisit, F.col("stated_bytes")).otherwise(F.length("payload"))
+    stated_digest = F.substring_index("stated_digest", ":", -1)
+    digest = F.when(is_revisit, stated_digest).otherwise(F.sha2("payload", 256))
+    return warc.read_records(warc.read_index(spark, seekable)).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
     )
-    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    labels = LABELS.read(spark, data_dir).where(~in_fold(*QUALITY_HOLD_OUT))
+    verdicts = apply_quality_rules(docs, fit_quality_rules(docs, labels))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal data replaced by linkable pseudonyms of the same format."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    return pseudonymise(DOCUMENTS.read(spark, data_dir), key)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +95,20 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(DOCUMENTS.read(spark, data_dir))
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels from which the quality models may learn."""
-    return LABELS.read(spark, data_dir).where(~in_fold(*QUALITY_HOLD_OUT))
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of the rest, when all repeats of 200 bytes go."""
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    return remove_repeats(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        total(lengths).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and family, by a model fitted outside the held-out fold."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), in_fold(*LANGUAGE_HOLD_OUT)
+    predicted = fit_language_model(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
