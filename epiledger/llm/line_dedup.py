@@ -116,6 +116,7 @@ def _segment_keys(edits: int) -> Column:
 
 
 def _near_links(lines: DataFrame, edits: int, block_rows: int) -> DataFrame:
+    """Each small result is stored, so that only one large shuffle is on disk at a time."""
     entries = lines.select("member", "length", F.posexplode("keys").alias("place", "key")).select(
         "member", "length", "key", (F.col("place") <= edits).alias("indexed")
     )
@@ -128,15 +129,17 @@ def _near_links(lines: DataFrame, edits: int, block_rows: int) -> DataFrame:
         )
         .where("has_candidates")
     )
-    memberships = (
-        with_tiles(entries, buckets)
+    memberships = store(
+        with_tiles(entries, store(buckets, "line-buckets"))
         .groupBy("member")
-        .agg(F.collect_list(F.struct("tile", "indexed")).alias("tiles"))
+        .agg(F.collect_list(F.struct("tile", "indexed")).alias("tiles")),
+        "line-tiles",
     )
     candidates = lines.join(memberships, "member").select(
         "member", "line", "length", F.inline("tiles")
     )
-    return link_within_tiles(candidates, partial(_connect, edits=edits), order_by=["length"])
+    links = link_within_tiles(candidates, partial(_connect, edits=edits), order_by=["length"])
+    return store(links, "line-links")
 
 
 def _connect(rows: pa.RecordBatch, edits: int) -> Forest:
