@@ -1,6 +1,7 @@
 """Questions about folders on any file system that Spark can reach: local, HDFS or object store."""
 
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,10 @@ class StoredPath:
     def __truediv__(self, name: str) -> "StoredPath":
         return StoredPath(self._spark, f"{self}/{name}")
 
+    def depth(self) -> int:
+        """The number of names in the path, after any host."""
+        return self._path.depth()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
@@ -63,3 +68,11 @@ class StoredPath:
 
     def _matches(self) -> list:
         return list(self._store.globStatus(self._path) or [])
+
+
+def count_in_sequence(is_there: Callable[[int], bool]) -> int:
+    """How many things numbered from 0 without gaps there are, by a few probes and no listing."""
+    bound = 1
+    while is_there(bound - 1):
+        bound *= 2
+    return bisect_left(range(bound - 1), True, lo=bound // 2, key=lambda n: not is_there(n))

@@ -1,10 +1,16 @@
 """Sums and rates with the null rules that all reports share."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLION = 1_000_000.0
 
+# The constants of formula 26.2.17 in Abramowitz and Stegun, for the normal distribution's tail.
+_TAIL_SCALE = 0.2316419
+_TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+
 
 def total(count: Column | str) -> Column:
     """A sum in which nulls add 0, so that a group without any value totals 0."""
@@ -36,3 +42,11 @@ def median_of(values: str) -> Column:
     ordered, count = F.sort_array(values), F.size(values)
     lower, upper = (F.get(ordered, F.shiftright(count - less, 1)) for less in (1, 0))
     return lower / 2 + upper / 2
+
+
+def normal_cdf(z: Column) -> Column:
+    """The standard normal distribution function, to within 1e-7."""
+    t = 1 / (1 + _TAIL_SCALE * F.abs(z))
+    series = sum(factor * t**power for power, factor in enumerate(_TAIL_COEFFICIENTS, 1))
+    tail = series * F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    return F.when(z < 0, tail).otherwise(1 - tail)

@@ -51,6 +51,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return parse_daily_lines(lines).where("is_data").drop("is_data")
 
 
+def is_sound() -> Column:
+    """Whether a fully parsed line has exactly four fields, all of them readable."""
+    typed = F.isnotnull("report_date") & F.isnotnull("new_cases") & F.isnotnull("new_deaths")
+    return typed & (F.col("field_count") == DAILY_FIELDS)
+
+
 def lines_dated_within(lines: DataFrame, dates: DateRange) -> DataFrame:
     """Keep the lines whose `report_date` lies in the range. The others are never split."""
     return dated_within(parse_daily_lines(lines, "report_date"), dates)
@@ -68,6 +74,12 @@ def rate_lines(lines: DataFrame) -> DataFrame:
     return parse_daily_lines(lines, "location", "new_cases", parse_count=parse_number)
 
 
+def lines_without_cases(lines: DataFrame) -> DataFrame:
+    """The lines, blank ones too, that hold neither the header's word nor a number of cases."""
+    parsed = rate_lines(without_lines_containing(lines, DAILY_HEADER))
+    return parsed.where(F.isnull("new_cases")).select(lines.columns)
+
+
 def without_lines_containing(lines: DataFrame, word: str) -> DataFrame:
     """Drop the lines that hold a word anywhere, with case: a test for headers before splitting."""
     return lines.where(~F.col("line_text").contains(word))

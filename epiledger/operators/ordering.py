@@ -82,11 +82,16 @@ def first_per_group(
 ) -> DataFrame:
     """Keep the first `count` rows of each group, numbered from 1 as `name`.
 
-    Spark applies such a limit, up to 1,000, in every task before the shuffle, so a huge group
-    reaches its final task as `count` rows per partition.
+    Spark applies a small limit in every task before the shuffle, so a huge group reaches its final
+    task as `count` rows per partition. Where it would not, the rows are numbered in slices.
+    Groups must not be null.
     """
-    number = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
-    return rows.withColumn(name, number).where(F.col(name) <= count)
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_order = Window.partitionBy(*group_by).orderBy(*order_by)
+        numbered = rows.withColumn(name, F.row_number().over(in_order))
+    else:
+        numbered = ordered_scan(rows, group_by, order_by, {name: F.lit(1)})
+    return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
 def _sliced(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

@@ -4,6 +4,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from epiledger.workspace import materialize
 
@@ -15,6 +24,8 @@ _DEFAULT_ROWS_PER_SALT = 1_000_000
 _SALT = "_salt"
 # Salts reach tasks by hash, so it takes several per task to even out their collisions.
 _SALTS_PER_TASK = 8
+_HASH_ENTRY_BYTES = 40
+_MOST_PUSHED_VALUES = 100
 
 
 def lookup_join(
@@ -25,12 +36,20 @@ def lookup_join(
     The lookup is measured first. A small one is broadcast and the rows are not shuffled at all.
     Against a large one, the rows of every frequent key are spread over many tasks.
     """
-    key = list(key)
-    lookup = materialize(lookup)
-    limit = _setting(rows, BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT)
-    if _size_in_bytes(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), key, how)
-    return _salted_join(rows, lookup, key, how)
+    return _measured_join(rows, materialize(lookup), list(key), how)
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match some row of `keys` in all its columns.
+
+    If the first column has few values they also reach the scan, which then skips most pages of
+    files that are sorted by it.
+    """
+    keys, leading = materialize(keys.distinct()), keys.columns[0]
+    values = [value for (value,) in keys.select(leading).take(_MOST_PUSHED_VALUES + 1)]
+    if len(values) <= _MOST_PUSHED_VALUES:
+        stored = stored.where(F.col(leading).isin(values))
+    return _measured_join(stored, keys, keys.columns, "left_semi").select(stored.columns)
 
 
 def with_group_aggregates(
@@ -63,6 +82,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _measured_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
+    limit = _setting(rows, BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT)
+    if _size_in_bytes(lookup) <= limit:
+        return rows.join(F.broadcast(lookup), key, how)
+    return _salted_join(rows, lookup, key, how)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
     """Give a frequent key several salts, its rows one of them each, and its lookup row all."""
     tasks = shuffle_partitions(rows)
@@ -93,8 +119,27 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """The rows' size as JSON text, which is close to their size in memory."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """About the memory that the rows take in a broadcast hash table."""
+    size = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(size + _HASH_ENTRY_BYTES)).first()[0] or 0
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """A word for the value's slot, and whatever does not fit there."""
+    match data_type:
+        case StringType() | BinaryType():
+            beyond = F.octet_length(value)
+        case StructType():
+            beyond = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        case ArrayType(elementType=NumericType()):
+            beyond = 8 * F.array_size(value)
+        case ArrayType(elementType=element):
+            beyond = F.aggregate(value, F.lit(0), lambda n, item: n + _value_bytes(item, element))
+        case MapType():
+            beyond = F.octet_length(F.to_json(value))
+        case _:
+            return F.lit(8)
+    return 8 + F.coalesce(beyond, F.lit(0))
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

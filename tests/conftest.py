@@ -8,12 +8,19 @@ from tests.awkward_tables import write_awkward_tables, write_table
 from tests.helpers import AS_IF_HUGE, settings
 
 
+def data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         "epiledger-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -30,17 +37,25 @@ def as_if_huge(spark):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Sample tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return data_folder("odd")
 
 
 @pytest.fixture(scope="session")

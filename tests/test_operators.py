@@ -54,6 +54,16 @@ def test_ranks_with_ties_across_slices(skewed, as_if_huge):
     )
 
 
+@pytest.mark.parametrize("count", [3, 1500])
+def test_first_rows_per_group_never_gather_a_group(spark, as_if_huge, count):
+    rows = spark.range(6000).withColumn("team", (F.col("id") % 6 == 0).cast("int"))
+    firsts = ordering.first_per_group(rows, ["team"], [F.desc("id")], count, "place")
+    place = F.row_number().over(Window.partitionBy("team").orderBy(F.desc("id")))
+    assert_same_rows(firsts, rows.withColumn("place", place).where(F.col("place") <= count))
+    plan = firsts._jdf.queryExecution().executedPlan().toString()
+    assert f"{count}, Partial" in plan if count <= 1000 else "row_number" not in plan
+
+
 def test_group_aggregates(skewed, as_if_huge):
     team = Window.partitionBy("team")
     assert_same_rows(
@@ -79,7 +89,8 @@ def test_identical_rows_of_one_key_are_spread_over_tasks(spark, as_if_huge, key)
     assert sum(task_sizes) == 32_000 and max(task_sizes) <= 16_000
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("links_per_block", [150, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, links_per_block):
     chance = np.random.default_rng(5)
     chain = chance.permutation(200).tolist()
     links = list(zip(chain, chain[1:]))
@@ -91,7 +102,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert_same_rows(connected_components(spark.createDataFrame(links, "a int, b int")), expected)
+    shuffled = spark.createDataFrame(chance.permutation(links).tolist(), "a int, b int")
+    assert_same_rows(connected_components(shuffled.repartition(8), links_per_block), expected)
 
 
 def test_resent_files_survive_colliding_hashes(spark, awkward_dir, monkeypatch):
