@@ -1,10 +1,13 @@
 """K-means whose centres are exactly the means of their members.
 
 MLlib's version makes a single start, which often ends in a poor optimum, and it can leave a cluster
-empty. Here many starts are tried on a sample of fixed size, and Lloyd's algorithm then runs over
-all points from the best of them, which usually takes few passes.
+empty. Here many starts share each pass over the points: all are seeded by k-means++ and take a few
+steps of Lloyd's algorithm, and the best goes on. Every step reads every point, and only centres
+reach the driver.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +17,17 @@ from epiledger.workspace import materialize
 # The clustering is settled once no more than this share of points is nearer to another centre.
 UNSETTLED_SHARE = 0.005
 
-_SAMPLE_SIZE = 2_000
-_STARTS = 24
-_STEPS_PER_START = 50
+_STARTS = 16
+_TRIAL_STEPS = 4
+_MOST_STEPS = 1_000
+
+
+class _Step(NamedTuple):
+    """One start after a pass: the means of its clusters that have members, and how it fared."""
+
+    means: np.ndarray
+    cost: float
+    moved_share: float
 
 
 def k_means(rows: DataFrame, point: str, clusters: int) -> DataFrame:
@@ -27,96 +38,99 @@ def k_means(rows: DataFrame, point: str, clusters: int) -> DataFrame:
     rows = materialize(rows)
     if rows.isEmpty():
         return rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    points, weights = _weighted_sample(rows, point)
-    centres = _best_start(points, weights, min(clusters, len(points)))
-
-    def nearest(centres: np.ndarray) -> Column:
-        distances = _distances(point, centres)
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-    # The assignment of which `centres` are the means, if there is one.
-    members = unassigned = F.lit(-1)
-    while True:
-        assignment = nearest(centres)
-        sizes, moved, means = _summarize(rows, point, assignment, members, points.shape[1])
-        if len(means) < len(centres):
-            members, centres = unassigned, _with_farthest(means, points, len(centres))
-        elif moved.sum() > UNSETTLED_SHARE * sizes.sum():
-            members, centres = assignment, means
+    points = materialize(rows.groupBy(F.col(point).alias("point")).count())
+    centres, previous = _best_start(points, clusters), None
+    for _ in range(_MOST_STEPS):
+        (step,) = _lloyd_step(points, [centres], previous)
+        if len(step.means) < len(centres):
+            (centres,), previous = _seeded(points, [step.means], len(centres)), None
+        elif step.moved_share > UNSETTLED_SHARE:
+            centres, previous = step.means, centres
         else:
-            distance = F.get(_distances(point, centres), "cluster_id")
-            return rows.withColumn("cluster_id", members).withColumn("distance", distance)
+            # The centres are the means of the members that the previous centres drew.
+            distance = F.sqrt(F.get(_squared_distances(point, _literal(centres)), "cluster_id"))
+            members = rows.withColumn("cluster_id", _nearest(point, previous))
+            return members.withColumn("distance", distance)
+    raise RuntimeError(f"the clusters did not settle in {_MOST_STEPS} passes")
+
+
+def _best_start(points: DataFrame, clusters: int) -> np.ndarray:
+    starts = _seeded(points, [np.zeros(0)] * _STARTS, clusters)
+    for _ in range(_TRIAL_STEPS):
+        steps = _lloyd_step(points, starts)
+        starts = [step.means for step in steps]
+    return _seeded(points, [min(steps, key=lambda step: step.cost).means], clusters)[0]
 
 
-def _weighted_sample(rows: DataFrame, point: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points and how many rows each stands for.
+def _seeded(points: DataFrame, starts: list[np.ndarray], clusters: int) -> list[np.ndarray]:
+    """Fill up equally many centres per start, each drawn by its squared distance from the others.
 
-    This is priority sampling (Duffield et al., 2007), which cannot miss a much repeated point.
+    The point that wins a race of exponential clocks, each at its own rate, is such a draw.
     """
-    lot = (F.pmod(F.xxhash64(point), 2**32) + 1) / 2**32
-    ranked = rows.groupBy(point).count().withColumn("priority", F.col("count") / lot)
-    sample = ranked.orderBy(F.desc("priority"), point).limit(_SAMPLE_SIZE).collect()
-    points, counts, priorities = map(np.array, zip(*sample, strict=True))
-    return points, np.maximum(counts, priorities[-1] if len(sample) == _SAMPLE_SIZE else 0)
-
-
-def _summarize(
-    rows: DataFrame, point: str, assignment: Column, previous: Column, axes: int
-) -> list[np.ndarray]:
-    """For the clusters that have members, in order: their sizes, newcomers and means."""
-    summary = (
-        rows.select(point, assignment.alias("cluster"), previous.alias("previous"))
-        .groupBy("cluster")
+    while len(starts[0]) < clusters:
+        lot = (F.pmod(F.xxhash64("point", "start", F.size("centres")), 2**32) + 1) / (2**32 + 1)
+        remoteness = F.coalesce(F.array_min(_squared_distances("point", "centres")), F.lit(1.0))
+        drawn = sorted(
+            _for_each_start(points, starts)
+            .withColumn("clock", F.try_divide(-F.log(lot), F.col("count") * remoteness))
+            .groupBy("start")
+            .agg(F.min_by("point", "clock").alias("point"))
+            .collect()
+        )
+        if any(row.point is None for row in drawn):
+            break
+        starts = [np.array([*centres, row.point]) for centres, row in zip(starts, drawn)]
+    return starts
+
+
+def _lloyd_step(
+    points: DataFrame, starts: list[np.ndarray], previous: np.ndarray | None = None
+) -> list[_Step]:
+    count, cluster = F.col("count"), F.col("cluster")
+    former = F.lit(-1) if previous is None else _nearest("point", previous)
+    sums = [F.sum(count * F.col("point")[axis]) for axis in range(starts[0].shape[1])]
+    summary = sorted(
+        _for_each_start(points, starts)
+        .withColumn("distances", _squared_distances("point", "centres"))
+        .withColumn("cluster", _place_of_least("distances"))
+        .groupBy("start", "cluster")
         .agg(
-            F.count("*"),
-            F.count_if(F.col("cluster") != F.col("previous")),
-            F.array(*(F.avg(F.col(point)[axis]) for axis in range(axes))),
+            F.sum(count).alias("size"),
+            F.sum(count * F.array_min("distances")).alias("cost"),
+            F.sum(F.when(cluster == former, 0).otherwise(count)).alias("moved"),
+            F.array(*sums).alias("sums"),
         )
+        .collect()
     )
-    return [np.array(column) for column in zip(*sorted(summary.collect()), strict=True)][1:]
 
+    def step(start: int) -> _Step:
+        _, _, sizes, costs, moved, sums = map(np.array, zip(*(r for r in summary if r[0] == start)))
+        return _Step(sums / sizes[:, None], costs.sum(), moved.sum() / sizes.sum())
 
-def _distances(point: str, centres: np.ndarray) -> Column:
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    return [step(start) for start in range(len(starts))]
 
-    return F.transform(F.lit(centres.tolist()), distance)
 
+def _for_each_start(points: DataFrame, starts: list[np.ndarray]) -> DataFrame:
+    every_start = F.posexplode(F.array(*map(_literal, starts))).alias("start", "centres")
+    return points.select("point", "count", every_start)
 
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best centres that k-means++ and Lloyd's algorithm find for distinct, weighted points."""
-    random = np.random.default_rng(0)
 
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return weights * _squared_distances(points, centres).min(axis=1)
+def _literal(centres: np.ndarray) -> Column:
+    """The centres as one constant; a literal per number would cost a call into the JVM each."""
+    return F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
 
-    def attempt() -> np.ndarray:
-        centres = random.choice(points, 1)
-        while len(centres) < clusters:
-            odds = costs(centres)
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        for _ in range(_STEPS_PER_START):
-            nearest = _squared_distances(points, centres).argmin(axis=1)
-            shares = np.eye(clusters)[nearest].T * weights
-            if not shares.any(axis=1).all():
-                break
-            previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
 
-    return min((attempt() for _ in range(_STARTS)), key=lambda centres: costs(centres).sum())
+def _nearest(point: str, centres: np.ndarray) -> Column:
+    return _place_of_least(_squared_distances(point, _literal(centres)))
 
 
-def _with_farthest(centres: np.ndarray, points: np.ndarray, clusters: int) -> np.ndarray:
-    """Replace the centres that lost all their members by the points farthest from any other."""
-    while len(centres) < clusters:
-        farthest = _squared_distances(points, centres).min(axis=1).argmax()
-        centres = np.vstack([centres, points[farthest]])
-    return centres
+def _place_of_least(distances: Column | str) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = points[:, None] - centres
-    return np.einsum("ijk,ijk->ij", offsets, offsets)
+def _squared_distances(point: str, centres: Column | str) -> Column:
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+    return F.transform(centres, distance)

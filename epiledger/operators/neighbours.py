@@ -32,7 +32,7 @@ def nearest_neighbours(points: DataFrame, count: int, block_size: int = BLOCK_SI
     size = max(points.count(), 1)
     blocks = math.ceil(size / block_size)
     # More blocks mean more borders between neighbours, which more orders make up for.
-    orders = 1 if blocks == 1 else 2 + math.ceil(math.log2(blocks))
+    orders = 2 + math.ceil(math.log2(blocks))
 
     z_value = F.arrow_udf(_z_values, "binary")
     keyed = points.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))

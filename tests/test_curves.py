@@ -77,6 +77,14 @@ def test_neighbours_over_many_blocks_when_a_third_of_the_points_coincide(spark,
     assert checked_recall(result, points) >= 0.95
 
 
+@pytest.mark.parametrize("size", [64, 65])
+def test_neighbours_on_both_sides_of_one_block(spark, size):
+    shapes = np.random.default_rng(3).dirichlet(np.ones(3), size)
+    points = {f"point {number}": shape for number, shape in enumerate(shapes)}
+    result = nearest_neighbours(points_frame(spark, points), 5, block_size=64)
+    assert checked_recall(result, points) >= 0.95
+
+
 def test_fewer_points_than_neighbours(spark):
     points = dict(zip("abc", np.eye(3)))
     assert checked_recall(nearest_neighbours(points_frame(spark, points), 5), points) == 1
@@ -100,8 +108,7 @@ def test_every_distinct_point_gets_a_cluster_however_rare(spark, distinct):
     assert checked_spread(result, points) == pytest.approx(0)
 
 
-def test_a_much_repeated_point_gets_a_centre_though_few_points_are_sampled(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_SAMPLE_SIZE", 30)
+def test_a_much_repeated_point_gets_a_centre(spark):
     corners = np.eye(4)
     shapes = corners[np.arange(600) % 3] + np.random.default_rng(8).normal(0, 0.01, (600, 4))
     points = {f"point {n}": shape for n, shape in enumerate([*shapes, *[corners[3]] * 300])}
@@ -115,3 +122,16 @@ def test_a_centre_that_loses_all_members_is_replaced(spark, monkeypatch):
     points = {f"point {n}": np.array([float(n)]) for n in (0, 1, 2, 10, 11, 20, 21)}
     result = clustering.k_means(points_frame(spark, points), "point", 4).drop("point")
     assert checked_spread(result, points) == pytest.approx(1.5)
+
+
+def test_one_outlier_among_many_distinct_points_gets_a_centre(spark):
+    shapes = np.random.default_rng(9).normal(np.eye(3)[np.arange(20_000) % 3], 1e-3)
+    points = {f"point {n}": shape for n, shape in enumerate([*shapes, np.full(3, 9.0)])}
+    result = clustering.k_means(points_frame(spark, points), "point", 4).drop("point")
+    assert checked_spread(result, points) < 1
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MOST_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clustering.k_means(points_frame(spark, dict(zip("abc", np.eye(3)))), "point", 2)
