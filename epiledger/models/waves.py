@@ -1,20 +1,23 @@
 """Splitting case series into waves.
 
-A series is smoothed by a centred weekly median, which removes backlog dumps and corrections, and
-then by a centred weekly mean. A wave begins at a low from which the smoothed level clearly rises,
-and a new one can begin only after the level has clearly fallen again.
+Each report is first spread over the calendar days that it covers, so that the result does not
+depend on how often a location reports. The days are smoothed by a centred weekly median, which
+removes backlog dumps and corrections, and then by a centred weekly mean. A wave begins at a low
+from which this level clearly rises, and a new one can begin only after it has clearly fallen again.
 """
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.functions.dates import delay_days
-from epiledger.functions.measures import median_of, non_negative
+from epiledger.functions.measures import median_of
+from epiledger.operators.filters import with_values
 from epiledger.operators.recursion import SeriesBatch, map_series
-from epiledger.operators.series import days_around
-from epiledger.operators.totals import daily_cases
+from epiledger.operators.series import by_date, days_around
 
 # A clear swing changes the level by this factor, and its square root by this step. The step is
 # over three standard deviations of counting noise, so a trickle of cases makes no waves.
@@ -22,32 +25,89 @@ SWING_FACTOR = 2.0
 SWING_STEP = 1.0
 # A wave lasts from the first to the last day on which the level is at least this share of its peak.
 EDGE_SHARE = 0.1
-# A date is taken for mistyped if it lies more than this many days after the report's arrival, or
-# from the location's nearest other report.
-STRAY_DAYS = 14
+# A location is silent once its next report is overdue by more than this many days.
+SILENCE_DAYS = 14
+
+_WAVES = (
+    "location string, wave int, onset_date date, peak_date date, end_date date, peak_level double, "
+    "cases bigint, has_fallen boolean, next_due date"
+)
 
 
-def epidemic_waves(reports: DataFrame) -> DataFrame:
-    """A row per location and `wave`, numbered from 1.
+def epidemic_waves(reports: DataFrame, as_of: date | None = None) -> DataFrame:
+    """A row per location and `wave`, numbered from 1, and a wave 0 for any cases outside them.
 
-    `peak_level` is the smoothed daily cases at `peak_date`, and `cases` sums the reports from
-    `onset_date` to `end_date`. A wave is `ongoing` until its level has fallen to half its peak.
+    `peak_level` is the smoothed cases per day at `peak_date`, and `cases` are those of the days
+    from `onset_date` to `end_date`. A location's rows add up to all its cases: wave 0 holds those
+    of quiet days, and those without a date or dated after their own arrival.
+
+    `status` is `ended` once the level has fallen to half its peak. Before that it is `ongoing`, or
+    `stopped_reporting` if the location was silent on `as_of`, by default the last day that anyone
+    reported on. Wave 0 is `outside_waves`.
     """
-    schema = (
-        "location string, wave int, onset_date date, peak_date date, end_date date, "
-        "peak_level double, cases bigint, ongoing boolean"
+    possible_date = F.when(delay_days() >= 0, F.col("report_date")).alias("report_date")
+    counted = with_values(reports, "location", "new_cases")
+    as_of = as_of or counted.agg(F.max(possible_date)).first()[0]
+    daily = counted.groupBy("location", possible_date).agg(F.sum("new_cases").alias("cases"))
+    status = (
+        F.when(F.col("wave") == 0, "outside_waves")
+        .when(F.col("has_fallen"), "ended")
+        .when(F.date_add("next_due", SILENCE_DAYS) < F.lit(as_of), "stopped_reporting")
+        .otherwise("ongoing")
     )
-    plausible = reports.where(delay_days() >= -STRAY_DAYS)
-    return map_series(_smoothed(daily_cases(plausible)), _waves, schema)
+    waves = map_series(_smoothed(_calendar_days(daily)), _waves, _WAVES)
+    return waves.withColumn("status", status).drop("has_fallen", "next_due")
+
 
+def _calendar_days(daily: DataFrame) -> DataFrame:
+    """The reported and the covered days, each with its share of whole `cases` and its `rate`.
+
+    A location's `habit` is the usual number of days between its reports of cases. A report covers
+    the days since the one before, but never two whole habits: a longer gap holds true zeros or
+    lost reports. The rate is null where nothing is known of it, which is for undated rows, for a
+    row with silence on both sides, and for last zeros that the next report may yet cover.
+    """
+    day, cases, habit, cover = (F.col(name) for name in ("report_date", "cases", "habit", "cover"))
+    whole = Window.partitionBy("location")
+    before = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    from_here = whole.orderBy(day.desc())
+
+    day_with_cases = F.when(cases > 0, day)
+    gap = F.datediff(day_with_cases, F.max(day_with_cases).over(before))
+    days = F.least(F.coalesce("gap", habit), 2 * habit - 1)
+    own = F.struct(F.date_sub(day, days - 1).alias("first"), days.alias("days"), cases)
+    to_nearest = F.least(
+        F.datediff(day, "previous_day"), F.datediff(F.lead(day).over(by_date()), day)
+    )
+    awaiting = F.datediff(F.max(day).over(whole), F.max(day_with_cases).over(whole)) < habit
+    rows = (
+        daily.withColumns({"gap": gap, "previous_day": F.lag(day).over(by_date())})
+        .withColumn("habit", F.coalesce(F.median("gap").over(whole).cast("int"), F.lit(1)))
+        .withColumns({"has_company": to_nearest <= habit + SILENCE_DAYS, "awaiting": awaiting})
+        .withColumn("cover", F.last(F.when(cases > 0, own), ignorenulls=True).over(from_here))
+        .withColumn("own_day", day)
+    )
 
-def _smoothed(daily: DataFrame) -> DataFrame:
+    first_day = F.greatest(F.least(cover["first"], day), F.date_add("previous_day", 1))
+    place = F.datediff(day, cover["first"])
+    share = F.when(place >= 0, F.call_function("div", cover["cases"] + place, cover["days"]))
+    rate = F.when(place >= 0, cover["cases"] / cover["days"]).otherwise(0.0)
+    not_spread = F.when(day.isNull() | ((cases < 0) & (day == F.col("own_day"))), cases)
+    known = F.col("has_company") & ~(cover.isNull() & F.col("awaiting"))
+    return rows.withColumn("report_date", F.explode_outer(F.sequence(first_day, day))).select(
+        "location",
+        "report_date",
+        "habit",
+        (share.otherwise(0) + not_spread.otherwise(0)).alias("cases"),
+        F.when(known, rate).alias("rate"),
+    )
+
+
+def _smoothed(days: DataFrame) -> DataFrame:
     week = days_around(-3, 3)
-    return (
-        daily.withColumn("nearby", F.count("*").over(days_around(-STRAY_DAYS, STRAY_DAYS)))
-        .withColumn("week", F.collect_list(non_negative("cases")).over(week))
-        .where(F.col("nearby") > 1)
-        .select(*daily.columns, F.avg(median_of("week")).over(week).alias("level"))
+    level = F.when(F.col("rate").isNotNull(), F.avg(median_of("week")).over(week))
+    return days.withColumn("week", F.collect_list("rate").over(week)).select(
+        "location", "report_date", "habit", "cases", level.alias("level")
     )
 
 
@@ -57,17 +117,18 @@ def _waves(batch: SeriesBatch) -> pa.Table:
     begins = _first_days_of_rises(batch)
     cuts = np.union1d(batch.starts, np.flatnonzero(begins))
     lengths, is_wave = np.diff(cuts, append=len(levels)), begins[cuts]
-    peaks = np.maximum.reduceat(levels, cuts).repeat(lengths)
+    peaks = np.fmax.reduceat(levels, cuts).repeat(lengths)
     first, last = cuts[is_wave], (cuts + lengths - 1)[is_wave]
 
     at_peak = np.flatnonzero(levels == peaks)
     inside = np.flatnonzero(levels >= EDGE_SHARE * peaks)
-    onset = inside[inside.searchsorted(first)]
-    peak = at_peak[at_peak.searchsorted(first)]
-    end = inside[inside.searchsorted(last, side="right") - 1]
-    series = batch.starts.searchsorted(first, side="right")
+    known = np.flatnonzero(~np.isnan(levels))
+    onset, peak = (some[some.searchsorted(first)] for some in (inside, at_peak))
+    end, last_known = (some[some.searchsorted(last, side="right") - 1] for some in (inside, known))
+    series = batch.starts.searchsorted(first, side="right") - 1
     cases_before = np.concatenate([[0], batch["cases"].cumsum()])
-    return pa.table(
+    cases = cases_before[end + 1] - cases_before[onset]
+    waves = pa.table(
         {
             "location": batch.rows["location"].take(first),
             "wave": (np.arange(len(first)) - series.searchsorted(series) + 1).astype(np.int32),
@@ -75,10 +136,22 @@ def _waves(batch: SeriesBatch) -> pa.Table:
             "peak_date": days[peak],
             "end_date": days[end],
             "peak_level": levels[peak],
-            "cases": cases_before[end + 1] - cases_before[onset],
-            "ongoing": levels[last] * SWING_FACTOR > levels[peak],
+            "cases": cases,
+            "has_fallen": levels[last_known] * SWING_FACTOR <= levels[peak],
+            "next_due": days[last_known] + batch["habit"][last_known],
+        }
+    )
+
+    left_over = np.add.reduceat(batch["cases"], batch.starts)
+    np.subtract.at(left_over, series, cases)
+    outside = pa.table(
+        {
+            "location": batch.rows["location"].take(batch.starts),
+            "wave": np.zeros(len(left_over), np.int32),
+            "cases": left_over,
         }
     )
+    return pa.concat_tables([waves, outside.filter(left_over != 0)], promote_options="default")
 
 
 def _first_days_of_rises(batch: SeriesBatch) -> np.ndarray:
