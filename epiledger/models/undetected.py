@@ -6,7 +6,6 @@ had time to end, so each counts only by the chance that its outcome is known (Ni
 2009; Russell et al., 2020).
 """
 
-import math
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -14,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.functions.dates import delay_days
-from epiledger.functions.measures import non_negative
-from epiledger.operators.filters import countries_only
+from epiledger.functions.measures import non_negative, normal_cdf
+from epiledger.operators.filters import countries_only, with_values
 from epiledger.operators.population import with_population
-from epiledger.operators.totals import daily_figures
+from epiledger.operators.totals import case_and_death_totals
 from epiledger.workspace import materialize
 
 
@@ -34,14 +33,10 @@ class Assumptions:
     # A location's fatality ratio is drawn towards that of all countries, as by this many deaths.
     prior_deaths: float = 2.0
 
-    def outcome_known(self, days: int) -> float:
+    def outcome_known(self, days: Column) -> Column:
         """The chance that a case's outcome is known at the end of so many days after its report."""
-        delay = NormalDist(math.log(self.median_days_to_death), self.days_to_death_spread)
-        return delay.cdf(math.log(days + 0.5))
-
-
-# After this many days, outcomes are as good as all known.
-_LONGEST_COURSE = 120
+        log_ratio = F.log((days + 0.5) / self.median_days_to_death)
+        return normal_cdf(log_ratio / self.days_to_death_spread)
 
 
 def estimate_undetected_cases(
@@ -84,19 +79,23 @@ def estimate_undetected_cases(
 def _outcomes(reports: DataFrame, assumptions: Assumptions) -> DataFrame:
     """Per location: cases, deaths, and the cases whose outcome was known on its last reported day.
 
-    Rows dated after their own arrival are ignored, as they would move that day.
+    Every row counts. Cases without a date, or dated after their own arrival, have no age and do
+    not move that day; they are taken to be as far resolved as the location's others.
     """
-    known_after = F.lit([assumptions.outcome_known(days) for days in range(_LONGEST_COURSE)])
-    age = F.datediff(F.max("report_date").over(Window.partitionBy("location")), "report_date")
-    resolved = F.col("cases") * F.coalesce(F.get(known_after, "age"), F.lit(1.0))
+    day, cases = F.col("day"), F.col("cases")
+    age = F.datediff(F.max(day).over(Window.partitionBy("location")), day)
+    dated = F.when(day.isNotNull(), non_negative(cases))
+    share = F.try_divide(F.sum(dated * assumptions.outcome_known(F.col("age"))), F.sum(dated))
     return (
-        daily_figures(reports.where(delay_days() >= 0))
+        with_values(reports, "location")
+        .groupBy("location", F.when(delay_days() >= 0, F.col("report_date")).alias("day"))
+        .agg(*case_and_death_totals())
         .withColumn("age", age)
         .groupBy("location")
         .agg(
-            F.sum("cases").alias("reported_cases"),
+            F.sum(cases).alias("reported_cases"),
             non_negative(F.sum("deaths")).alias("deaths"),
-            non_negative(F.sum(resolved)).alias("resolved_cases"),
+            (F.sum(cases) * F.coalesce(share, F.lit(1.0))).alias("resolved_cases"),
         )
         .where(F.col("reported_cases") > 0)
     )
