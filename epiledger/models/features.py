@@ -14,6 +14,17 @@ from epiledger.functions.measures import non_negative, total_where
 from epiledger.operators.series import weeks_before
 from epiledger.operators.totals import daily_cases
 
+SURGE_FEATURES = ("level", "low_level", "growth", "earlier_growth", "missing_days", "backlog")
+FORECAST_FEATURES = (
+    *SURGE_FEATURES,
+    "closing_pace",
+    "corrections",
+    "trusted_growth",
+    "trusted_earlier_growth",
+    "earlier_missing_days",
+    "earlier_backlog",
+)
+
 # Weekly counts under the first number are mostly noise; over the second, noise hardly matters.
 _FEW_CASES, _MANY_CASES = 10, 50
 _CLOSING_DAYS = 3

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.measures import non_negative
-from epiledger.models.features import weekly_features
+from epiledger.models.features import FORECAST_FEATURES, SURGE_FEATURES, weekly_features
 from epiledger.operators.filters import with_values
 from epiledger.operators.series import weeks_after
 from epiledger.study import STUDY_WINDOW
@@ -26,16 +26,6 @@ SURGE_TRAINING_END = date(2020, 4, 5)
 SURGE_MIN_CASES = 10
 SURGE_FACTOR = 1.5
 
-_SURGE_FEATURES = ("level", "low_level", "growth", "earlier_growth", "missing_days", "backlog")
-_FORECAST_FEATURES = (
-    *_SURGE_FEATURES,
-    "closing_pace",
-    "corrections",
-    "trusted_growth",
-    "trusted_earlier_growth",
-    "earlier_missing_days",
-    "earlier_backlog",
-)
 _RIDGE_PENALTY = 1e-3
 
 
@@ -63,7 +53,7 @@ def forecast_cases(
         change = _fitted_score(
             LinearRegression(solver="normal", regParam=_RIDGE_PENALTY),
             weeks.where(known).withColumn("label", F.log1p(actual) - F.col("level")),
-            _FORECAST_FEATURES,
+            FORECAST_FEATURES,
         )
         return F.struct(
             F.lit(weeks_ahead).alias("weeks_ahead"),
@@ -86,14 +76,14 @@ def surge_probabilities(reports: DataFrame, training_end: date = SURGE_TRAINING_
     surged = (following >= SURGE_MIN_CASES) & (following >= SURGE_FACTOR * F.col("cases"))
     next_cases = weeks_after("cases").alias("next_cases")
     weeks = weekly_features(reports, training_end).select(
-        "location", "week_start", "cases", next_cases, *_SURGE_FEATURES
+        "location", "week_start", "cases", next_cases, *SURGE_FEATURES
     )
     examples = materialize(with_values(weeks, "next_cases").withColumn("surged", surged))
     outcome_known = F.date_add("week_start", 13) <= training_end
     log_odds = _fitted_score(
         LogisticRegression(family="binomial", regParam=_RIDGE_PENALTY),
         examples.where(outcome_known).withColumn("label", F.col("surged").cast("double")),
-        _SURGE_FEATURES,
+        SURGE_FEATURES,
     )
     probability = (1 / (1 + F.exp(-log_odds))).alias("surge_probability")
     return examples.where(F.col("week_start") > training_end).select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.models import (
     back_projection,
+    backtest,
     curves,
     forecasting,
     logistic,
@@ -14,6 +15,7 @@ from epiledger.models import (
     waves,
 )
 from epiledger.sources.tables import DAILY_REPORTS, POPULATIONS
+from epiledger.workspace import new_folder
 
 
 def smoothed_case_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,12 @@ def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_cases(DAILY_REPORTS.read(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly forecast and its range at every past cut-off, beside what followed."""
+    reports = DAILY_REPORTS.read(spark, data_dir)
+    return backtest.backtest_forecast(reports, new_folder(spark, "backtest-scores"))
+
+
 def surge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability, week by week, that a location's cases rise by half in the next week."""
     return forecasting.surge_probabilities(DAILY_REPORTS.read(spark, data_dir))

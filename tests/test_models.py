@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from datetime import date
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from epiledger.models import forecasting, queries
+from epiledger.models.backtest import backtest_forecast
 from epiledger.models.logistic import fit_logistic_curves
 from epiledger.models.regression import deaths_from_cases
 from epiledger.models.undetected import Assumptions, estimate_undetected_cases
@@ -46,6 +48,11 @@ def cases_by_day(data_dir: str, first: int, last: int) -> dict[str, dict[int, in
     return cases
 
 
+def all_cases(data_dir: str) -> list[tuple]:
+    totals = "SELECT location, sum(new_cases) AS cases FROM daily_reports GROUP BY location"
+    return run_sql(data_dir, f"{totals} HAVING location NOTNULL AND cases NOTNULL").fetchall()
+
+
 def scrambled_after(reports, last_day: date):
     later = F.col("report_date") > last_day
     scrambled = F.when(later, F.col("new_cases") * 3 + 11).otherwise(F.col("new_cases"))
@@ -173,11 +180,59 @@ class TestForecast:
             *(forecasting.forecast_cases(rows).drop("actual_cases") for rows in (reports, changed))
         )
 
+    @pytest.mark.parametrize("as_of", [date(2020, 2, 26), date(2020, 3, 18)])
+    def test_also_beats_it_at_earlier_cut_offs(self, spark, large_dir, as_of):
+        result = forecasting.forecast_cases(DAILY_REPORTS.read(spark, large_dir), as_of)
+        last, actual, forecast = np.log1p([row[2:] for row in result.collect()]).T
+        assert np.abs(forecast - actual).mean() <= 0.95 * np.abs(last - actual).mean()
+
     def test_repeats_the_last_week_without_any_history(self, spark):
         result = forecasting.forecast_cases(reports_frame(spark, [report(98, "a", 12)]))
         assert_same_rows(result, [("a", 1, 12, 0, 12.0), ("a", 2, 12, 0, 12.0)])
 
 
+class TestBacktest:
+    def test_reports_known_and_actual_weeks(self, spark, data_dir):
+        expected = run_sql(
+            data_dir,
+            """WITH rows AS (
+                SELECT *, date_trunc('week', report_date)::DATE AS week FROM daily_reports
+                WHERE location IS NOT NULL AND new_cases IS NOT NULL
+            ), known AS (
+                SELECT week + 7 AS cutoff, location, sum(new_cases) AS known FROM rows
+                WHERE received_at < week + 7 GROUP BY ALL
+            ), actual AS (
+                SELECT week AS cutoff, location, sum(new_cases) AS actual FROM rows GROUP BY ALL
+            )
+            SELECT cutoff, location, greatest(known, 0), greatest(actual, 0)
+            FROM known LEFT JOIN actual USING (cutoff, location)
+            WHERE cutoff BETWEEN '2020-02-03' AND '2020-05-25'""",
+        )
+        rows = queries.forecast_backtest(spark, data_dir).collect()
+        assert_same_rows([row[:4] for row in rows], expected.fetchall())
+        assert all(0 <= r.low_cases <= r.forecast_cases <= r.high_cases < np.inf for r in rows)
+
+    @pytest.mark.parametrize("folder", ["medium_dir", "large_dir", "odd_dir"])
+    def test_beats_the_known_week_and_its_range_holds(self, spark, request, tmp_path, folder):
+        reports = DAILY_REPORTS.read(spark, request.getfixturevalue(folder))
+        rows = backtest_forecast(reports, str(tmp_path)).collect()
+        known, actual, forecast, low, high = np.log1p([row[2:] for row in rows]).T
+        errors = np.abs(forecast - actual).mean(), np.abs(known - actual).mean()
+        inside = np.mean((low <= actual) & (actual <= high))
+        assert errors[0] <= 0.92 * errors[1] and 0.73 <= inside <= 0.87
+        scores = np.array([row[1:] for row in spark.read.parquet(str(tmp_path)).collect()])
+        assert np.average(scores[:, 1:], 0, scores[:, 0]) == pytest.approx([*errors, inside])
+
+    def test_does_not_see_what_arrives_later(self, spark, small_dir, tmp_path):
+        def forecasts(reports):
+            result = backtest_forecast(reports, str(tmp_path))
+            return result.where("cutoff_date <= '2020-03-30'").drop("actual_cases").collect()
+
+        reports = DAILY_REPORTS.read(spark, small_dir)
+        known = reports.where("report_date < '2020-03-30' and received_at < '2020-03-30'")
+        assert_same_rows(forecasts(known), forecasts(reports))
+
+
 class TestSurges:
     def test_labels_every_week_that_has_a_next(self, spark, data_dir):
         expected = run_sql(
@@ -212,6 +267,13 @@ class TestSurges:
         changed = scrambled_after(reports, date(2020, 4, 12))
         assert first_week(changed) == pytest.approx(first_week(reports), abs=1e-9)
 
+    def test_also_ranks_them_after_an_earlier_cut_off(self, spark, large_dir):
+        reports = DAILY_REPORTS.read(spark, large_dir)
+        result = forecasting.surge_probabilities(reports, training_end=date(2020, 3, 1))
+        weeks = result.where("week_start < '2020-04-06'").select("surged", "surge_probability")
+        surged, chance = np.array(weeks.collect()).T
+        assert np.mean(chance[surged == 1, None] > chance[surged == 0]) >= 0.7
+
     @pytest.mark.parametrize("first_day", [60, 96])
     def test_copes_without_any_surge_to_learn_from(self, spark, first_day):
         reports = reports_frame(spark, series("a", [5] * 60, first_day))
@@ -236,19 +298,54 @@ class TestWaves:
         backlog, correction, mistyped_year = (125, "one", 900), (58, "one", -700), (360, "two", 80)
         rows += [report(*oddity) for oddity in (backlog, correction, mistyped_year)]
 
-        waves = {row[:2]: row for row in epidemic_waves(reports_frame(spark, rows)).collect()}
+        found = epidemic_waves(reports_frame(spark, rows), as_of=day(149)).where("wave > 0")
+        waves = {row[:2]: row for row in found.collect()}
         peaks = {("one", 1): 60, ("two", 1): 35, ("two", 2): 110, ("shoulder", 1): 51}
         peaks |= {("rising", 1): 149, ("falling", 1): 0}
         assert waves.keys() == peaks.keys()
         for key, peak_day in peaks.items():
             assert day(peak_day - 5) <= waves[key].peak_date <= day(peak_day + 5)
-            assert waves[key].ongoing == (key == ("rising", 1))
+            assert waves[key].status == ("ongoing" if key == ("rising", 1) else "ended")
         assert waves["two", 1].cases == pytest.approx(counts["two"][:70].sum(), rel=0.06)
 
     def test_reports_dated_a_year_ahead_do_not_end_a_wave(self, spark):
         strays = [report(number, "a", 0, delay=-366) for number in (362, 364)]
         reports = reports_frame(spark, series("a", bell(170, 900, 20)) + strays)
-        assert [wave.ongoing for wave in epidemic_waves(reports).collect()] == [True]
+        assert [row.status for row in epidemic_waves(reports).collect() if row.wave] == ["ongoing"]
+
+    def test_the_habit_of_reporting_does_not_change_a_wave(self, spark):
+        counts, rows = np.rint(bell(73, 1000, 15, days=147)).astype(int), []
+        habits = [(1, True), (3, True), (7, True), (7, False), (21, True), (21, False)]
+        for days, with_zeros in habits:
+            batched = np.zeros_like(counts)
+            batched[days - 1 :: days] = counts.reshape(-1, days).sum(axis=1)
+            sent = series(f"{days} {with_zeros}", batched)
+            rows += sent if with_zeros else sent[days - 1 :: days]
+
+        waves = epidemic_waves(reports_frame(spark, rows)).where("wave > 0").collect()
+        assert [(wave.wave, wave.status) for wave in waves] == [(1, "ended")] * len(habits)
+        for wave in waves:
+            assert wave.peak_level == pytest.approx(1000, rel=0.1)
+            assert wave.cases == pytest.approx(counts.sum(), rel=0.06)
+
+    def test_missing_weeks_do_not_split_a_wave(self, spark):
+        rows = series("a", bell(70, 900, 25))
+        waves = epidemic_waves(reports_frame(spark, rows[:60] + rows[85:])).where("wave > 0")
+        assert [wave.status for wave in waves.collect()] == ["ended"]
+
+    def test_a_silent_location_is_told_from_one_that_goes_on(self, spark):
+        weekly = np.where(np.arange(150) % 7 == 4, 7 * bell(170, 900, 20), 0)
+        rows = series("weekly", weekly) + series("silent", bell(120, 900, 20, days=100))
+        waves = epidemic_waves(reports_frame(spark, rows)).where("wave > 0")
+        assert_same_rows(
+            waves.select("location", "status"),
+            [("weekly", "ongoing"), ("silent", "stopped_reporting")],
+        )
+
+    def test_every_case_is_accounted_for(self, spark, data_dir):
+        totals = queries.epidemic_waves(spark, data_dir).groupBy("location").sum("cases")
+        expected = [row for row in all_cases(data_dir) if row[1]]
+        assert_same_rows([row for row in totals.collect() if row[1]], expected)
 
     def test_a_location_without_cases_has_no_wave(self, spark):
         assert epidemic_waves(reports_frame(spark, series("a", [0] * 30))).collect() == []
@@ -260,14 +357,14 @@ class TestWaves:
 
     def test_waves_follow_one_another(self, spark, data_dir):
         waves = defaultdict(list)
-        for row in sorted(queries.epidemic_waves(spark, data_dir).collect()):
+        for row in sorted(queries.epidemic_waves(spark, data_dir).where("wave > 0").collect()):
             assert row.onset_date <= row.peak_date <= row.end_date
             waves[row.location].append(row)
         assert any(len(own) > 1 for own in waves.values())
         for own in waves.values():
             assert [row.wave for row in own] == list(range(1, len(own) + 1))
             for earlier, later in zip(own, own[1:]):
-                assert earlier.end_date < later.onset_date and not earlier.ongoing
+                assert earlier.end_date < later.onset_date and earlier.status == "ended"
 
 
 class TestUndetectedCases:
@@ -292,6 +389,26 @@ class TestUndetectedCases:
             assert row.undetected_share == pytest.approx(missed, abs=0.03)
             assert row.undetected_share_low <= missed <= row.undetected_share_high
 
+    def test_reported_cases_are_all_of_a_locations_cases(self, spark, data_dir):
+        estimates = queries.undetected_case_estimate(spark, data_dir)
+        expected = [row for row in all_cases(data_dir) if row[1] > 0]
+        assert_same_rows(estimates.select("location", "reported_cases"), expected)
+
+    def test_undated_and_future_rows_count_but_do_not_age_the_others(self, spark):
+        undated, future = (None, *report(5, "a", 20, 2)[1:]), report(400, "a", 40, 4, delay=-395)
+        rows = [report(5, "a", 10, 1), undated, future, report(5, "b", 70, 7)]
+        result = estimate_undetected_cases(reports_frame(spark, rows), register_frame(spark, []))
+        a, b = sorted(result.collect())
+        assert (a.reported_cases, a.deaths) == (70, 7)
+        assert a.infections == pytest.approx(b.infections)
+
+    def test_a_long_course_is_followed_to_its_end(self, spark):
+        slow, ages = Assumptions(median_days_to_death=150.0), range(0, 3000, 37)
+        known = spark.range(0, 3000, 37).select(slow.outcome_known(F.col("id"))).collect()
+        delay = NormalDist(np.log(150), slow.days_to_death_spread)
+        expected = [delay.cdf(np.log(age + 0.5)) for age in ages]
+        assert [chance for (chance,) in known] == pytest.approx(expected, abs=1e-7)
+
     def test_estimates_lie_between_cases_and_population(self, spark, data_dir):
         rows = queries.undetected_case_estimate(spark, data_dir).collect()
         assert rows
