@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiledger.filesystem import StoredPath
 from epiledger.functions.measures import total
 from epiledger.operators.filters import dated_within, with_values
 from epiledger.operators.ordering import ordered_scan
@@ -30,23 +31,45 @@ class RevisedFigures:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, self._SCHEMA, DAY_KEY)
+        self._stamps = StoredPath(spark, folder) / "_bases"
 
     def store_base(self, reports: DataFrame) -> None:
-        """Fill the table with the reported figures, unless an earlier run has done so."""
-        if self._table.next_version() == 0:
-            unrevised = {
-                "reported": F.lit(True),
-                "withdrawn": F.lit(False),
-                "revision": F.lit(None).cast(self._REVISION),
-            }
-            self._table.commit(0, daily_figures(reports).withColumns(unrevised))
+        """Make the table's reported figures those of `reports`; revised days stay as revised.
+
+        A stored base is stamped with a checksum of its reports, so unchanged ones cost one scan.
+        """
+        row_hash = F.xxhash64(*DAY_KEY, F.zeroifnull("new_cases"), F.zeroifnull("new_deaths"))
+        (checksum,) = reports.agg(F.sum(row_hash.cast("decimal(20, 0)"))).first()
+        if any(stamp.endswith(f"={checksum}") for stamp in self._stamps.names()[-1:]):
+            return
+        version = self._table.next_version()
+        # Should the run stop, no stamp may vouch for the table.
+        (self._stamps / f"{version:010d}").touch()
+        reported = daily_figures(reports).select(*DAY_KEY, F.struct("cases", "deaths").alias("now"))
+        now, stored, revised = F.col("now"), F.struct("cases", "deaths"), F.isnotnull("revision")
+        flag_differs = F.col("reported") != now.isNotNull()
+        changes = (
+            reported.join(self._table.read(), DAY_KEY, "full")
+            .where(F.when(revised, flag_differs).otherwise(~now.eqNullSafe(stored)))
+            .withColumn("figures", F.when(revised, stored).otherwise(now))
+            .select(
+                *DAY_KEY,
+                "figures.*",
+                now.isNotNull().alias("reported"),
+                F.coalesce("withdrawn", F.lit(False)).alias("withdrawn"),
+                "revision",
+            )
+        )
+        self._table.commit(version, changes, delete_if=~F.col("reported") & ~revised)
+        (self._stamps / f"{version:010d}={checksum}").touch()
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply each day's latest revision if it is newer than the stored one, all or nothing."""
         version = self._table.next_version()
         if version == 0:
             raise ValueError("store the base before merging revisions")
-        stored = self._table.read().select(*DAY_KEY, "reported", "revision")
+        days = with_values(revisions, *DAY_KEY).select(DAY_KEY)
+        stored = self._table.rows_for(days).select(*DAY_KEY, "reported", "revision")
         revision = F.struct(*REVISION_ORDER)
         changes = (
             latest_revisions(revisions)

@@ -1,6 +1,5 @@
 """A Parquet table that takes updates, inserts and deletions by key."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -9,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epiledger.filesystem import StoredPath
+from epiledger.filesystem import StoredPath, count_in_sequence
+from epiledger.operators.skew import rows_with_keys
 from epiledger.sinks.folders import write_table
 from epiledger.sources.tables import read_subfolders
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_COMMIT_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})")
 _DELETED = "_deleted"
 
 
@@ -32,9 +31,10 @@ class KeyedTable:
     """The current row per key, stored as a snapshot folder and the folders of changes after it.
 
     A commit writes only its changed rows, to a folder of its own, and counts once that write has
-    finished. So a stop never damages what is stored, and its cost follows the changes rather than
-    the table. Every `snapshot_every` commits the table is written out whole, which bounds the
-    work of a read; the folders before that are history. Keys must not be null.
+    finished. A finished folder is never written again, so a stop never damages what is stored.
+    Every `snapshot_every` commits the table is written out whole, which bounds the folders that a
+    read touches; those before are history, and may be emptied but for their `_SUCCESS` markers.
+    Keys must not be null.
     """
 
     def __init__(
@@ -48,70 +48,87 @@ class KeyedTable:
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
         self._snapshot_every = snapshot_every
 
     def next_version(self) -> int:
         """The version after the last finished commit; 0 for a new table."""
-        commits = self._live_commits()
-        return commits[-1].version + 1 if commits else 0
+        return count_in_sequence(lambda version: self._is_finished(_first_write(version)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given version."""
-        return self._merged(self._live_commits(before))
+        commits = self._live_commits(before)
+        snapshot = self._scan(commits[:1]).select(self._columns)
+        if len(commits) <= 1:
+            return snapshot
+        changes = self._scan(commits[1:])
+        untouched = snapshot.join(changes, self._key, "left_anti").select(self._columns)
+        return untouched.union(self._newest(changes))
+
+    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The part of `read` that matches `keys`, which has some of the key's columns.
+
+        Other rows are dropped as they are read, so a few keys cost no shuffle of the table.
+        """
+        commits = self._live_commits(before)
+        if not commits:
+            return self.read(before)
+        wanted = rows_with_keys(self._scan(commits), keys)
+        return self._newest(wanted) if commits[1:] else wanted.select(self._columns)
 
     def commit(self, version: int, changes: DataFrame, delete_if: Column | None = None) -> None:
         """Apply changes, at most one per key, as `version`; those meeting `delete_if` delete.
 
-        The last version may be committed again with the same changes, as when a stream repeats a
-        batch after a stop.
+        Versions count up from 0. The last may be committed again, as when a stream repeats a batch
+        after a stop, and then stays as it is.
         """
-        if version < self.next_version() - 1:
+        expected = self.next_version()
+        if version < expected - 1:
             raise ValueError(f"{self._folder} is already past version {version}")
-        earlier = self._live_commits(before=version)
+        if version > expected:
+            raise ValueError(f"{self._folder} lacks version {expected}")
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        changes = changes.select(*StructType.fromDDL(self._schema).names, deleted.alias(_DELETED))
-        as_changes, as_snapshot = _Commit(version, _CHANGES), _Commit(version, _SNAPSHOT)
-        if not earlier:
-            self._write(_kept(changes), as_snapshot)
-            return
-        self._write(changes, as_changes)
-        if len(earlier) >= self._snapshot_every:
-            self._write(self._merged([*earlier, as_changes]), as_snapshot)
-
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The last finished snapshot and the finished changes after it, in order."""
-        folder, live = StoredPath(self._spark, self._folder), []
-        # By name, a version's snapshot follows the changes that it includes.
-        for match in filter(None, map(_COMMIT_NAME.fullmatch, reversed(folder.names()))):
-            commit = _Commit(int(match[1]), match[2])
-            if (before is None or commit.version < before) and (folder / commit.name).is_finished():
-                live.insert(0, commit)
-                if commit.kind == _SNAPSHOT:
-                    break
+        if version < expected:
+            # A stateful stream stores its own state only as its batch is read.
+            changes.write.format("noop").mode("append").save()
+        elif version == 0:
+            self._write(changes.where(~deleted).select(self._columns), _first_write(version))
+        else:
+            marked = changes.select(*self._columns, deleted.alias(_DELETED))
+            self._write(marked, _first_write(version))
+        if len(self._live_commits(version + 1)) > self._snapshot_every:
+            self._write(self.read(), _Commit(version, _SNAPSHOT))
+
+    def _live_commits(self, before: int | None) -> list[_Commit]:
+        """The last finished snapshot and the changes after it, in order."""
+        end = self.next_version()
+        live = []
+        for version in reversed(range(end if before is None else min(before, end))):
+            if self._is_finished(snapshot := _Commit(version, _SNAPSHOT)):
+                return [snapshot, *live]
+            live.insert(0, _Commit(version, _CHANGES))
         return live
 
-    def _merged(self, commits: list[_Commit]) -> DataFrame:
-        snapshot = self._scan(self._schema, *commits[:1])
-        if len(commits) <= 1:
-            return snapshot
-        schema = f"{self._schema}, {_DELETED} boolean"
-        changes = reduce(
-            DataFrame.union,
-            (self._scan(schema, c).withColumn("_version", F.lit(c.version)) for c in commits[1:]),
-        )
+    def _is_finished(self, commit: _Commit) -> bool:
+        return StoredPath(self._spark, f"{self._folder}/{commit.name}").is_finished()
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(self._key).orderBy(F.desc("_version"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = snapshot.join(changes, self._key, "left_anti").select(snapshot.columns)
-        return untouched.union(_kept(latest).select(snapshot.columns))
+        latest = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return latest.where(~F.col(_DELETED).eqNullSafe(True)).select(self._columns)
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        def scan(*names: str) -> DataFrame:
+            schema = f"{self._schema}, {_DELETED} boolean"
+            return read_subfolders(self._spark, self._folder, names, schema)
 
-    def _scan(self, schema: str, *commits: _Commit) -> DataFrame:
-        names = [commit.name for commit in commits]
-        return read_subfolders(self._spark, self._folder, names, schema)
+        parts = [scan(each.name).withColumn("_version", F.lit(each.version)) for each in commits]
+        return reduce(DataFrame.union, parts) if parts else scan()
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        write_table(rows, f"{self._folder}/{commit.name}")
+        write_table(rows.sortWithinPartitions(self._key), f"{self._folder}/{commit.name}")
 
 
-def _kept(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(_DELETED)).drop(_DELETED)
+def _first_write(version: int) -> _Commit:
+    return _Commit(version, _CHANGES if version else _SNAPSHOT)

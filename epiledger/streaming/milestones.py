@@ -9,6 +9,7 @@ from epiledger.operators.series import with_running_cases
 from epiledger.operators.totals import DAY_KEY, daily_cases
 from epiledger.sinks.keyed_table import KeyedTable
 from epiledger.streaming.job import StreamJob
+from epiledger.workspace import materialize
 
 MILESTONES = (100, 1_000, 10_000, 100_000)
 
@@ -34,10 +35,15 @@ class CaseMilestones(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        known = self.days.read(before=batch).withColumnRenamed("cases", "known")
-        days = daily_cases(rows).join(known, DAY_KEY, "left")
-        self.days.commit(batch, days.withColumn("cases", F.col("cases") + F.zeroifnull("known")))
-        touched = self.days.read().join(rows.select("location").distinct(), "location", "left_semi")
+        added = materialize(daily_cases(rows))
+        known = self.days.rows_for(added.select("location"), before=batch)
+        touched = materialize(
+            added.withColumn("changed", F.lit(True))
+            .unionByName(known, allowMissingColumns=True)
+            .groupBy(DAY_KEY)
+            .agg(F.sum("cases").alias("cases"), F.bool_or("changed").alias("changed"))
+        )
+        self.days.commit(batch, touched.where("changed"))
         self.table.commit(batch, milestone_days(touched), delete_if=F.col("reached_on").isNull())
 
     def read(self) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.filesystem import StoredPath
+from epiledger.filesystem import StoredPath, count_in_sequence
 from epiledger.functions.dates import arrival_day, week_start
 from epiledger.ingest.revisions import latest_revisions
+from epiledger.operators.skew import lookup_join
 from epiledger.operators.totals import DAY_KEY
 from epiledger.sinks.folders import write_table
 from epiledger.sources.tables import DAILY_REPORTS, read_subfolders
@@ -19,26 +20,50 @@ class DistinctReports(StreamJob):
 
     The table itself is the memory of what has been seen: stream state would have to hold every
     report for ever. A repeat has the arrival stamp of its first copy, so a batch is checked only
-    against the partitions of the arrival weeks that occur in it.
+    against the stored rows within its range of stamps, and only those with one of its hashes are
+    shuffled.
+
+    Each batch gets a folder, which is never written again. Every `fan_in` folders of like span
+    are merged into the last of them, like the digits of a counter. So a read touches under
+    `fan_in` folders per digit of the number of batches, and a row is rewritten once per digit.
     """
 
+    fan_in = 8
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = rows.withColumn("arrival_week", week_start(arrival_day()))
-        new = arrived.distinct()
-        earlier = [number for number in self._finished_batches() if number < batch]
+        if self._is_stored(batch):
+            return
+        earlier = self._live_batches(batch)
+        new = rows.distinct()
         if earlier:
-            weeks = [week for (week,) in arrived.select("arrival_week").distinct().collect()]
-            seen = self._scan(earlier).where(F.col("arrival_week").isin(weeks))
+            seen = _possible_copies(self._scan(earlier), rows)
             same_report = [new[name].eqNullSafe(seen[name]) for name in new.columns]
             new = new.join(seen, same_report, "left_anti")
-        write_table(new, f"{self.folder}/table/{_BATCH}{batch}", partition_by=["arrival_week"])
+        absorbed = self._scan(sorted(set(earlier) - set(self._live_batches(batch + 1))))
+        by_week = (
+            new.union(absorbed.select(new.columns))
+            .withColumn("arrival_week", week_start(arrival_day()))
+            .hint("rebalance", "arrival_week")
+            .sortWithinPartitions("arrival_week", "received_at")
+        )
+        write_table(by_week, f"{self.folder}/table/{_BATCH}{batch}", partition_by=["arrival_week"])
 
     def read(self) -> DataFrame:
-        return self._scan(self._finished_batches()).drop("batch", "arrival_week")
-
-    def _finished_batches(self) -> list[int]:
-        names = StoredPath(self.spark, f"{self.folder}/table").finished_subfolders()
-        return [int(name.removeprefix(_BATCH)) for name in names]
+        live = self._live_batches(count_in_sequence(self._is_stored))
+        return self._scan(live).drop("batch", "arrival_week")
+
+    def _is_stored(self, batch: int) -> bool:
+        return StoredPath(self.spark, f"{self.folder}/table/{_BATCH}{batch}").is_finished()
+
+    def _live_batches(self, count: int) -> list[int]:
+        """The folders that together hold the first `count` batches."""
+        live, span = [], 1
+        while count:
+            while count % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            live.append(count - 1)
+            count -= span
+        return live
 
     def _scan(self, batches: list[int]) -> DataFrame:
         return read_subfolders(
@@ -66,3 +91,14 @@ class LatestRevisions(AggregateJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.commit(batch, rows, delete_if=F.col("withdrawn"))
+
+
+def _possible_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    # As text, the bounds pass through no time zone.
+    bounds = arrived.agg(*(edge("received_at").cast("string") for edge in (F.min, F.max))).first()
+    first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+    weeks = (week_start(bound.cast("date")) for bound in (first, last))
+    in_range = F.col("arrival_week").between(*weeks) & F.col("received_at").between(first, last)
+    row_hash = F.xxhash64(*arrived.columns).alias("hash")
+    nearby = stored.where(in_range).select(*arrived.columns, row_hash)
+    return lookup_join(nearby, arrived.select(row_hash).distinct(), ["hash"], "left_semi")

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from epiledger import workspace
 from epiledger.functions.dates import arrival_day, week_start
 from epiledger.functions.measures import per_million, total_where
 from epiledger.operators.filters import with_values
 from epiledger.operators.lines import case_lines
-from epiledger.operators.population import with_population
+from epiledger.operators.population import latest_populations
+from epiledger.operators.skew import rows_with_keys
 from epiledger.operators.totals import sum_by_location
 from epiledger.sources.tables import DAILY_REPORTS
 from epiledger.streaming.job import AggregateJob
@@ -32,20 +34,26 @@ class TotalCases(AggregateJob):
 
 
 class CasesPerMillion(AggregateJob):
-    """Cases per million from a feed of typed reports; only changed totals meet the register."""
+    """Cases per million from a feed of typed reports.
+
+    The register is reduced once, and each batch fetches the populations of its own locations.
+    """
 
     schema = "location string, total_cases bigint, cases_per_million double"
     key = ("location",)
 
     def __init__(self, spark: SparkSession, folder: str, register: DataFrame):
         super().__init__(spark, folder)
-        self.register = register
+        in_order = latest_populations(register).sortWithinPartitions("location")
+        self.populations = workspace.store(in_order, "populations")
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
         return sum_by_location(feed, "new_cases", "total_cases")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        rates = with_population(rows, self.register, "left").withColumn(
+        changed = workspace.materialize(rows)
+        populations = rows_with_keys(self.populations, changed.select("location"))
+        rates = changed.join(populations, "location", "left").withColumn(
             "cases_per_million", per_million("total_cases")
         )
         self.table.commit(batch, rates, delete_if=F.col("population").isNull())
