@@ -1,30 +1,35 @@
 """The study window's totals per location, brought up to date one month of arrivals at a time."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.filesystem import StoredPath
 from epiledger.functions.dates import arrival_day, month_start, received_before
-from epiledger.operators.filters import dated_within
-from epiledger.operators.totals import figures_per
-from epiledger.sinks.folders import replace_table, write_table
+from epiledger.operators.filters import dated_within, with_values
+from epiledger.operators.totals import case_and_death_totals
+from epiledger.sinks.folders import UnsafeOutput, replace_table, write_table
 from epiledger.sources.tables import read_subfolders
 from epiledger.study import STUDY_WINDOW, DateRange
 from epiledger.workspace import new_folder
 
 _PARTITION = "batch_month="
+_TOTALS = ("total_cases", "total_deaths")
 
 
 class MonthlyTotals:
     """A table with one partition per batch: every location's totals as known after that batch.
 
-    A batch is the rows received in one calendar month. It is done once its partition is written
-    and is never touched again, so offer a month only when it is over.
+    A batch is the rows received in one calendar month. The last stored month is provisional, as
+    more may arrive in it. A month is closed by the first row of a later one, and is then never
+    read or touched again.
     """
 
-    _SCHEMA = "location string, total_cases bigint, total_deaths bigint, batch_month date"
+    _SCHEMA = (
+        "location string, total_cases bigint, total_deaths bigint, batch_rows bigint, "
+        "first_arrival timestamp_ntz, batch_month date"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, window: DateRange = STUDY_WINDOW):
         self._spark = spark
@@ -32,20 +37,30 @@ class MonthlyTotals:
         self._window = window
 
     def catch_up(self, reports: DataFrame) -> None:
-        """Add, in order, the batches after the last finished one; earlier rows are not read."""
-        finished = self.finished_months()
-        if finished:
-            reports = reports.where(~received_before(_next_month(finished[-1])))
-        batch_month = month_start(arrival_day()).alias("batch_month")
+        """Count the provisional month anew if it has grown, and add the later months in order.
+
+        `reports` must hold all of the provisional month or none of it. A part is refused.
+        """
+        stored = self.finished_months()
+        if stored:
+            reports = reports.where(~received_before(stored[-1]))
         batches = replace_table(
-            figures_per(dated_within(reports, self._window), batch_month),
+            with_values(dated_within(reports, self._window), "location")
+            .groupBy("location", month_start(arrival_day()).alias("batch_month"))
+            .agg(
+                *case_and_death_totals("total_"),
+                F.count("*").alias("batch_rows"),
+                F.min("received_at").alias("first_arrival"),
+            ),
             new_folder(self._spark, "batches"),
             partition_by=["batch_month"],
         )
         for (month,) in sorted(batches.select("batch_month").distinct().collect()):
-            batch = batches.where(F.col("batch_month") == month).drop("batch_month")
-            self._add(month, batch, previous=self._scan(finished[-1:]).drop("batch_month"))
-            finished.append(month)
+            previous = self._scan([earlier for earlier in stored if earlier < month][-1:])
+            totals = _added(previous, batches.where(F.col("batch_month") == month))
+            if month not in stored or self._has_grown(month, totals):
+                write_table(totals, f"{self._folder}/{_PARTITION}{month}")
+            stored.append(month)
 
     def finished_months(self) -> list[date]:
         """The batches whose totals are stored, in order."""
@@ -53,17 +68,26 @@ class MonthlyTotals:
         return [date.fromisoformat(name.removeprefix(_PARTITION)) for name in names]
 
     def read(self) -> DataFrame:
-        """The totals after each finished batch."""
-        stored = self._scan(self.finished_months())
-        return stored.select("batch_month", "location", "total_cases", "total_deaths")
-
-    def _add(self, month: date, batch: DataFrame, previous: DataFrame) -> None:
-        totals = (
-            previous.union(batch)
-            .groupBy("location")
-            .agg(*(F.sum(name).alias(name) for name in ("total_cases", "total_deaths")))
+        """The totals after each stored batch."""
+        return self._scan(self.finished_months()).select("batch_month", "location", *_TOTALS)
+
+    def _has_grown(self, month: date, totals: DataFrame) -> bool:
+        state = F.struct(*_TOTALS, "batch_rows", "first_arrival")
+        old, new = F.col("old"), F.col("new")
+        extends = old["batch_rows"].isNull() & new.isNotNull() | (
+            (new["batch_rows"] > old["batch_rows"]) & (new["first_arrival"] <= old["first_arrival"])
+        )
+        changed, extended = (
+            self._scan([month])
+            .select("location", state.alias("old"))
+            .join(totals.select("location", state.alias("new")), "location", "full")
+            .where(~old.eqNullSafe(new))
+            .agg(F.count("*"), F.count_if(extends))
+            .first()
         )
-        write_table(totals, f"{self._folder}/{_PARTITION}{month}")
+        if extended < changed:
+            raise UnsafeOutput(f"the reports lack rows of {month:%Y-%m} that are already counted")
+        return changed > 0
 
     def _scan(self, months: list[date]) -> DataFrame:
         names = [f"{_PARTITION}{month}" for month in months]
@@ -77,5 +101,12 @@ def update_monthly_totals(reports: DataFrame, folder: str) -> DataFrame:
     return totals.read()
 
 
-def _next_month(month: date) -> date:
-    return (month + timedelta(days=31)).replace(day=1)
+def _added(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    return (
+        batch.unionByName(previous.select("location", *_TOTALS), allowMissingColumns=True)
+        .groupBy("location")
+        .agg(
+            *(F.sum(name).alias(name) for name in (*_TOTALS, "batch_rows")),
+            F.min("first_arrival").alias("first_arrival"),
+        )
+    )

@@ -11,9 +11,10 @@ from epiledger.ingest import daily_files, population_file, queries
 from epiledger.ingest.monthly_totals import update_monthly_totals
 from epiledger.ingest.revisions import merge_revisions
 from epiledger.plans import combined_run
+from epiledger.sinks.folders import UnsafeOutput
 from epiledger.sources import tables
 from tests.awkward_tables import write_table
-from tests.helpers import assert_same_rows, report, written_lines
+from tests.helpers import assert_same_rows, day, report, reports_frame, written_lines
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -135,3 +136,31 @@ def test_monthly_totals_continue_with_the_first_unfinished_batch(spark, awkward_
     everything = data_files(tmp_path)
     assert_same_rows(update_monthly_totals(reports, str(tmp_path)), expected)
     assert data_files(tmp_path) == everything
+
+
+def test_a_run_in_mid_month_loses_nothing(spark, tmp_path):
+    def totals(*rows) -> list[tuple]:
+        return update_monthly_totals(reports_frame(spark, list(rows)), str(tmp_path)).collect()
+
+    early, late, april = report(65, "a", 10), report(80, "a", 5), report(93, "a", 1)
+    totals(early)
+    with pytest.raises(UnsafeOutput, match="lack rows of 2020-03"):
+        totals(late, april)
+    assert_same_rows(
+        totals(early, late, april), [(date(2020, 3, 1), "a", 15, 0), (date(2020, 4, 1), "a", 16, 0)]
+    )
+
+
+def test_changed_reports_reach_the_revised_figures(spark, tmp_path):
+    issued = report(9, "a", 0)[-1]
+    restated = [(1, day(1), "a", 7, 0, False, issued), (2, day(2), "a", 8, 0, False, issued)]
+    revisions = spark.createDataFrame(restated, tables.REPORT_REVISIONS.schema)
+
+    def merged(cases: dict[int, int]) -> list[tuple]:
+        reports = reports_frame(spark, [report(number, "a", n) for number, n in cases.items()])
+        rows = merge_revisions(reports, revisions, str(tmp_path)).orderBy("report_date")
+        return [(row.cases, row.origin) for row in rows.collect()]
+
+    merged({1: 1, 3: 3, 4: 4})
+    expected = [(7, "inserted"), (8, "updated"), (30, "reported"), (5, "reported")]
+    assert merged({2: 2, 3: 30, 5: 5}) == expected
