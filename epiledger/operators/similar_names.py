@@ -29,8 +29,7 @@ def nearest_names(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """
     entries = listed.groupBy("text").agg(F.min("name").alias("name"))
     texts = entries.unionByName(wanted.select("text").distinct(), allowMissingColumns=True)
-    # Every text grows into many rows, so the texts' own size is no guide to the number of tasks.
-    texts = materialize(texts).repartition(shuffle_partitions(texts), "text")
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
     variants = _variants(materialize(_with_forks(texts)))
     asked = variants.where(_is_wanted())
     # Most listed variants are not asked for; their hashes tell so before any text is shuffled.
@@ -63,7 +62,9 @@ def _with_forks(texts: DataFrame) -> DataFrame:
     """Add the places at which a text parts from others, read `forwards` and `backwards`."""
     is_forwards, shared, length = F.col("is_forwards"), F.col("shared"), F.length("text")
     beginnings = (
-        texts.withColumn("is_forwards", F.explode(F.lit([True, False])))
+        # Every text grows into many rows, so their own size is no guide to the number of tasks.
+        texts.repartition(shuffle_partitions(texts), "id")
+        .withColumn("is_forwards", F.explode(F.lit([True, False])))
         .withColumn("read", F.when(is_forwards, F.col("text")).otherwise(F.reverse("text")))
         .withColumn("shared", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("beginning", F.xxhash64(is_forwards, F.left("read", shared)))
@@ -73,13 +74,22 @@ def _with_forks(texts: DataFrame) -> DataFrame:
     # The empty beginning always counts, so that no text is left without a row.
     is_fork = (on_both_sides & (F.min(following) < F.max(following))) | (F.min(shared) == 0)
     forks = beginnings.groupBy("beginning").agg(is_fork.alias("is_fork")).where("is_fork")
+    # Only one of a text's many rows carries the text, in case they have to be shuffled.
+    places = beginnings.select(
+        "id",
+        "beginning",
+        F.when(is_forwards & (shared == 0), F.struct("text", "name")).alias("entry"),
+        F.when(is_forwards, shared + 1).alias("forwards"),
+        F.when(~is_forwards, length - shared).alias("backwards"),
+    )
     return (
-        lookup_join(beginnings, forks.select("beginning"), ["beginning"], "left_semi")
-        .groupBy("text", "name")
+        lookup_join(places, forks.select("beginning"), ["beginning"], "left_semi")
+        .groupBy("id")
         .agg(
-            F.collect_list(F.when(is_forwards, shared + 1)).alias("forwards"),
-            F.collect_list(F.when(~is_forwards, length - shared)).alias("backwards"),
+            F.first("entry", ignorenulls=True).alias("entry"),
+            *(F.collect_list(side).alias(side) for side in ("forwards", "backwards")),
         )
+        .select("entry.*", "forwards", "backwards")
     )
 
 

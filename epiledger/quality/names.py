@@ -14,6 +14,11 @@ from epiledger.operators.skew import lookup_join, with_group_aggregates
 from epiledger.operators.totals import sum_by_location
 from epiledger.workspace import materialize
 
+# A misspelling is an occasional slip. A name is a series of its own if it reports on this many days
+# and sends at least this share of the rows that the name it resembles sends.
+OWN_SERIES_DAYS = 21
+OWN_SERIES_SHARE = 0.15
+
 
 def suggest_register_names(reports: DataFrame, register: DataFrame) -> DataFrame:
     """For each reported name that the register lacks, its nearest name within two edits, if any.
@@ -36,19 +41,42 @@ def suggest_register_names(reports: DataFrame, register: DataFrame) -> DataFrame
 def recovered_cases_per_million(reports: DataFrame, register: DataFrame) -> DataFrame:
     """Cases per million once the cases of misspelt names are credited to the suggested ones.
 
-    `recovered_cases` is the part of `total_cases` that the plain per-million report loses.
+    `recovered_cases` is the part of `total_cases` that the plain per-million report loses. A near
+    name that keeps up a series of its own is more likely another place. Its cases stay unresolved:
+    it keeps its own row, without a rate, and `resembles` names the suggestion.
     """
-    totals = materialize(sum_by_location(reports, "new_cases", "cases"))
+    totals = materialize(
+        with_values(reports, "location", "new_cases")
+        .groupBy("location")
+        .agg(
+            F.sum("new_cases").alias("cases"),
+            F.count("*").alias("rows"),
+            F.count_distinct("report_date").alias("days"),
+        )
+    )
+    targets = totals.select(F.col("location").alias("suggestion"), F.col("rows").alias("its_rows"))
+    suggested = with_values(suggest_register_names(totals, register), "suggestion")
+    suggested = lookup_join(suggested, targets, ["suggestion"], "left")
+    own_series = (
+        (F.col("edit_distance") > 0)
+        & (F.col("days") >= OWN_SERIES_DAYS)
+        & (F.col("rows") >= OWN_SERIES_SHARE * F.zeroifnull("its_rows"))
+    )
     credited = (
-        totals.join(suggest_register_names(totals, register), "location", "left")
-        .groupBy(F.coalesce("suggestion", "location").alias("location"))
+        totals.join(suggested, "location", "left")
+        .withColumn("meant", F.when(~own_series, F.col("suggestion")))
+        .groupBy(F.coalesce("meant", "location").alias("location"))
         .agg(
             F.sum("cases").alias("total_cases"),
-            total_where(F.col("suggestion").isNotNull(), "cases").alias("recovered_cases"),
+            total_where(F.col("meant").isNotNull(), "cases").alias("recovered_cases"),
+            F.min(F.when(own_series, F.col("suggestion"))).alias("resembles"),
         )
     )
-    return with_population(credited, register).select(
-        *credited.columns, per_million("total_cases").alias("cases_per_million")
+    return (
+        with_population(credited, register, "left")
+        .where(F.isnotnull("population") | F.isnotnull("resembles"))
+        .withColumn("cases_per_million", per_million("total_cases"))
+        .select("location", "total_cases", "recovered_cases", "cases_per_million", "resembles")
     )
 
 

@@ -10,7 +10,7 @@ from epiledger.operators.similar_names import nearest_names
 from epiledger.quality import queries
 from epiledger.quality.names import recovered_cases_per_million
 from epiledger.study import NON_COUNTRIES
-from tests.helpers import assert_same_rows, register_frame, report, reports_frame, run_sql
+from tests.helpers import assert_same_rows, register_frame, report, reports_frame, run_sql, series
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -99,5 +99,20 @@ def test_cases_under_misspelt_names_are_recovered(spark):
     )
     assert_same_rows(
         recovered_cases_per_million(reports, register),
-        [("Ilmavesh", 12, 2, 6.0), ("North Tharn", 4, 4, 2.0)],
+        [("Ilmavesh", 12, 2, 6.0, None), ("North Tharn", 4, 4, 2.0, None)],
+    )
+
+
+def test_a_near_name_with_a_series_of_its_own_is_not_merged(spark):
+    small, other_place = series("Felmora", [1] * 90), series("Zelzora", [30] * 60)
+    large, its_slips = series("Ostmark", [2] * 90) * 25, series("Ostmrak", [2] * 90)
+    rows = small + other_place + series("Felmroa", [1] * 5) + large + its_slips
+    register = register_frame(spark, [("Felmora", "North", 1e6), ("Ostmark", "North", 1e6)])
+    assert_same_rows(
+        recovered_cases_per_million(reports_frame(spark, rows), register),
+        [
+            ("Felmora", 95, 5, 95.0, None),
+            ("Zelzora", 1800, 0, None, "Felmora"),
+            ("Ostmark", 4680, 180, 4680.0, None),
+        ],
     )
