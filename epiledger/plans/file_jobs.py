@@ -7,14 +7,20 @@ the report as read back from what it wrote.
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiledger.ingest.population_file import population_entries
-from epiledger.operators.lines import plain_population_entries
+from epiledger.operators.lines import (
+    DAILY_HEADER,
+    lines_without_cases,
+    plain_population_entries,
+    without_lines_containing,
+)
 from epiledger.operators.population import latest_populations
 from epiledger.plans import line_reports
 from epiledger.sinks.folders import ensure_apart
-from epiledger.sinks.text import write_tab_report, write_tuple_report
-from epiledger.sources.lines import read_lines, read_ordered_lines
+from epiledger.sinks.text import escape, unescape, write_tab_report, write_tuple_report
+from epiledger.sources.lines import read_lines, read_numbered_lines, read_ordered_lines
 from epiledger.sources.results import read_tab_report, read_tuple_report
 from epiledger.study import STUDY_WINDOW, DateRange, checked_range
 
@@ -27,6 +33,16 @@ class Layout(StrEnum):
     TUPLES = "tuples"
 
 
+class UnreadableLines(ValueError):
+    """A strict report met lines that it cannot read. `lines` has the place and text of them all."""
+
+    def __init__(self, lines: DataFrame):
+        first = lines.orderBy("file_id", "line_no").take(5)
+        places = "; ".join(f"{line.file_id}, line {line.line_no}" for line in first)
+        super().__init__(f"unreadable cases, first in {places}")
+        self.lines = lines
+
+
 def publish_total_cases(
     spark: SparkSession,
     input_path: str,
@@ -73,16 +89,23 @@ def publish_cases_per_million(
     layout: Layout = Layout.SORTED_FILE,
     rowwise: bool = False,
     quoted: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish each location's cases per million inhabitants.
 
     `rowwise` scales each line before summing. `quoted` reads the population file as quoted CSV,
-    which also gives a rate to the places whose entry holds a quoted comma.
+    which also gives a rate to the places whose entry holds a quoted comma. `strict` skips the
+    lines that hold `date`, and raises `UnreadableLines` if any other has no number of cases.
     """
     ensure_apart(spark, output, input_path, population_path)
+    lines = read_lines(spark, input_path)
+    if strict:
+        if not lines_without_cases(lines).isEmpty():
+            raise UnreadableLines(lines_without_cases(read_numbered_lines(spark, input_path)))
+        lines = without_lines_containing(lines, DAILY_HEADER)
     compute = line_reports.summed_line_rates if rowwise else line_reports.cases_per_million
     populations = read_populations(spark, population_path, quoted)
-    return publish(compute(read_lines(spark, input_path), populations), output, layout)
+    return publish(compute(lines, populations), output, layout)
 
 
 def read_populations(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
@@ -101,3 +124,10 @@ def publish(report: DataFrame, output: str, layout: Layout) -> DataFrame:
         read_back = read_tab_report
     ((measure, data_type),) = report.drop("location").dtypes
     return read_back(report.sparkSession, output, measure, data_type)
+
+
+def publish_escaped(report: DataFrame, output: str, layout: Layout) -> DataFrame:
+    """Like `publish`, with names escaped so that even those with line breaks come back exactly."""
+    name = F.col("location")
+    published = publish(report.withColumn("location", escape(name)), output, layout)
+    return published.withColumn("location", unescape(name))

@@ -1,11 +1,16 @@
 """The published reports, run over a data folder. Each writes to a new working folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epiledger.operators.lines import plain_population_entries
+from epiledger.operators.lines import lines_without_cases, plain_population_entries
 from epiledger.operators.population import latest_populations
+from epiledger.operators.skew import lookup_join
 from epiledger.plans import audit, combined_run, comparison, export, file_jobs, requests
 from epiledger.plans.file_jobs import Layout
+from epiledger.sinks.text import write_lines
 from epiledger.sources.archive import restore_daily_files, restore_population_file
 from epiledger.sources.tables import (
     DAILY_LINES,
@@ -15,7 +20,7 @@ from epiledger.sources.tables import (
     RANGE_REQUESTS,
 )
 from epiledger.study import STUDY_WINDOW, checked_range
-from epiledger.workspace import new_folder
+from epiledger.workspace import materialize, new_folder
 
 # The days of the standard death report.
 DEATH_REPORT_RANGE = ("2020-03-29", "2020-03-30")
@@ -95,6 +100,30 @@ def cases_per_million_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def strict_cases_per_million(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that stop a strict per-million report, and that report from the other files."""
+    publish = partial(
+        file_jobs.publish_cases_per_million,
+        spark,
+        population_path=restore_population_file(spark, data_dir),
+        output=new_folder(spark, "cases-per-million"),
+        layout=Layout.TUPLES,
+        strict=True,
+    )
+    # The archive knows each line's original place, which the restored files do not.
+    archive = DAILY_LINES.read(spark, data_dir)
+    bad_lines = materialize(lines_without_cases(archive).drop("line_text"))
+    try:
+        rates = publish(restore_daily_files(spark, data_dir))
+    except file_jobs.UnreadableLines:
+        files, spoilt = (lines.select("file_id").distinct() for lines in (archive, bad_lines))
+        clean = files.join(spoilt, "file_id", "left_anti")
+        folder = new_folder(spark, "clean-files")
+        write_lines(lookup_join(archive, clean, ["file_id"]), F.col("line_text"), folder)
+        rates = publish(folder)
+    return bad_lines.unionByName(rates, allowMissingColumns=True)
+
+
 def report_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each report counts, and how many it drops for which reason."""
     entries = plain_population_entries(POPULATION_LINES.read(spark, data_dir))

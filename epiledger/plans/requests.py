@@ -41,7 +41,7 @@ def answer_requests(
     asked = lookup_join(valid, totals, ["location"], "left")
 
     def up_to(day: Column, field: str) -> Column:
-        return F.zeroifnull(F.get("totals", F.datediff(day, "first_day"))[field])
+        return F.zeroifnull(F.get(field, F.datediff(day, "first_day")))
 
     def within_range(field: str) -> Column:
         return up_to(F.col("end_date"), field) - up_to(F.date_sub("start_date", 1), field)
@@ -70,4 +70,5 @@ def _running_totals(reports: DataFrame, locations: DataFrame, window: DateRange)
             F.min("report_date").alias("first_day"),
             F.flatten(series_of("report_date", "stretch")["stretch"]).alias("totals"),
         )
+        .select("location", "first_day", "totals.rows", "totals.deaths")
     )

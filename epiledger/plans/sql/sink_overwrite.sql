@@ -1,3 +1 @@
-SELECT replace(replace(location, chr(10), '\n'), chr(13), '\r') AS location, total_cases
-FROM location_cases
-WHERE location NOT IN ('World', 'International')
+SELECT location, total_cases FROM location_cases WHERE location NOT IN ('World', 'International')

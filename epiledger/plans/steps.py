@@ -14,7 +14,7 @@ from epiledger.operators import filters, lines, population
 from epiledger.operators.lines import TYPED_COLUMNS
 from epiledger.operators.skew import lookup_join
 from epiledger.operators.totals import sum_by_location
-from epiledger.plans.file_jobs import Layout, publish
+from epiledger.plans.file_jobs import Layout, publish_escaped
 from epiledger.plans.queries import DEATH_REPORT_RANGE
 from epiledger.sources.archive import restore_daily_files, restore_population_file
 from epiledger.sources.lines import read_lines
@@ -184,17 +184,18 @@ def sort_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case totals after a trip through sorted tab-separated text."""
-    return publish(agg_sum_long(spark, data_dir), new_folder(spark, "tabs"), Layout.SORTED_PARTS)
+    totals = agg_sum_long(spark, data_dir)
+    return publish_escaped(totals, new_folder(spark, "tabs"), Layout.SORTED_PARTS)
 
 
 def sink_tuple_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates per million after a trip through tuple text."""
     rates = scale_per_million(spark, data_dir).select("location", "cases_per_million")
-    return publish(rates, new_folder(spark, "tuples"), Layout.TUPLES)
+    return publish_escaped(rates, new_folder(spark, "tuples"), Layout.TUPLES)
 
 
 def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a folder holds after the totals of all locations are replaced by those of countries."""
     folder, totals = new_folder(spark, "republished"), agg_sum_long(spark, data_dir)
-    publish(totals, folder, Layout.TUPLES)
-    return publish(filters.countries_only(totals), folder, Layout.TUPLES)
+    publish_escaped(totals, folder, Layout.TUPLES)
+    return publish_escaped(filters.countries_only(totals), folder, Layout.TUPLES)

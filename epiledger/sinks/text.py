@@ -1,12 +1,13 @@
 """Text forms of results. A report is a DataFrame of two columns: `location` and one value.
 
 Names are written as they are, except that a line break is spelt `\\n` or `\\r`, so that a row
-always stays one line. A null value is written as empty text.
+always stays one line. Names that must come back exactly go through `escape` first, and `unescape`
+after reading. A null value is written as empty text.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.sinks.folders import replacing_writer
@@ -15,6 +16,7 @@ _LINE_ESCAPES = {"\n": r"\n", "\r": r"\r"}
 _FIELD_ESCAPES = {"\\": r"\\", "\t": r"\t", **_LINE_ESCAPES}
 _MARK = "\ufeff"
 _ROW_IDS_PER_PARTITION = 2**33
+_LINES_PER_PART = 4_000_000
 
 
 def write_tab_report(report: DataFrame, folder: str, single_file: bool = True) -> None:
@@ -42,7 +44,7 @@ def write_tab_rows(rows: DataFrame, folder: str) -> None:
     Tabs and backslashes in a field are escaped too, so that a line splits at every tab.
     """
     fields = [
-        _escaped(_as_text(name), _FIELD_ESCAPES) if data_type == "string" else _as_text(name)
+        escape(_as_text(name)) if data_type == "string" else _as_text(name)
         for name, data_type in rows.dtypes
     ]
     write_lines(rows, F.concat_ws("\t", *fields), folder)
@@ -54,11 +56,36 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
     Readers take a file's leading U+FEFF for a byte-order mark and drop it. So a file whose first
     line begins with that character gets a real mark before it.
     """
-    text = F.col("line")
-    opens_file = F.col("row_id") % _ROW_IDS_PER_PARTITION == 0
-    marked = F.when(opens_file & text.startswith(_MARK), F.concat(F.lit(_MARK), text))
-    lines = rows.select(line.alias("line"), F.monotonically_increasing_id().alias("row_id"))
-    replacing_writer(lines.select(marked.otherwise(text)), folder).text(folder)
+    opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
+    lines = rows.select(line.alias("line_text"), opens_file.alias("opens_file"))
+    replacing_writer(lines.select(_marked_line()), folder).text(folder)
+
+
+def write_deliveries(numbered_lines: DataFrame, folder: str) -> None:
+    """Write each file's lines in order into a subfolder of its own, a huge file in parts."""
+    part = ["file_id", "part"]
+    lines = numbered_lines.withColumn("part", F.floor(F.col("line_no") / _LINES_PER_PART))
+    number = F.row_number().over(Window.partitionBy(part).orderBy("line_no"))
+    marked = lines.withColumn("opens_file", number == 1).select(*part, _marked_line())
+    replacing_writer(marked, folder).partitionBy(part).text(folder)
+
+
+def escape(text: Column) -> Column:
+    """Spell backslashes, tabs and line breaks with a backslash, which `unescape` undoes."""
+    return _escaped(text, _FIELD_ESCAPES)
+
+
+def unescape(text: Column) -> Column:
+    """The opposite of `escape`."""
+    spelt = {spelling: character for character, spelling in _FIELD_ESCAPES.items()}
+    between_backslashes = F.split(text, r"\\\\")
+    return F.array_join(F.transform(between_backslashes, lambda part: _escaped(part, spelt)), "\\")
+
+
+def _marked_line() -> Column:
+    text = F.col("line_text")
+    needs_mark = F.col("opens_file") & text.startswith(_MARK)
+    return F.when(needs_mark, F.concat(F.lit(_MARK), text)).otherwise(text).alias("line_text")
 
 
 def _location_and_value(report: DataFrame) -> tuple[Column, Column]:

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.sinks.text import write_lines
+from epiledger.sinks.text import write_deliveries, write_lines
 from epiledger.sources.tables import DAILY_LINES, POPULATION_LINES
 from epiledger.workspace import new_folder
 
@@ -18,6 +18,13 @@ def restore_daily_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def restore_deliveries(spark: SparkSession, data_dir: str) -> str:
+    """Write each archived report file on its own into a new folder and return its path."""
+    folder = new_folder(spark, "deliveries")
+    write_deliveries(DAILY_LINES.read(spark, data_dir), folder)
+    return folder
+
+
 def restore_population_file(spark: SparkSession, data_dir: str) -> str:
     """Write the archived population lines, in their order, to a new folder and return its path."""
     folder = new_folder(spark, "population-file")

@@ -8,6 +8,7 @@ that a query happens to select.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epiledger.filesystem import StoredPath
 from epiledger.operators.skew import lookup_join
 from epiledger.workspace import materialize
 
@@ -17,6 +18,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line_text")
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with the `file_id` of its delivery: a file in the folder, or a whole subfolder."""
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    steps = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
+    delivery = F.coalesce(F.get(steps, StoredPath(spark, folder).depth()), F.lit(""))
+    return lines.select(delivery.alias("file_id"), F.col("value").alias("line_text"))
+
+
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line with a `place` that sorts by file name and then by position in the file.
 

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from epiledger import cli
 from epiledger.plans.file_jobs import (
     Layout,
+    UnreadableLines,
     publish_cases_per_million,
     publish_deaths_in_range,
     publish_total_cases,
@@ -144,6 +145,17 @@ def test_strict_jobs_fail_only_on_bad_counts_that_they_would_read(spark, files,
     assert written_lines(output) == ["Alpha\t2"]
 
 
+def test_a_strict_rate_report_names_bad_lines_and_keeps_the_output(
+    spark, files, populations, output
+):
+    options = {"layout": Layout.TUPLES, "strict": True}
+    publish_cases_per_million(spark, f"{files}/second.csv", populations, str(output), **options)
+    with pytest.raises(UnreadableLines, match="first.csv, line 9") as refusal:
+        publish_cases_per_million(spark, files, populations, str(output), **options)
+    assert [line.line_text for line in refusal.value.lines.collect()] == ["2020-03-06,Alpha,x,y"]
+    assert sorted(written_lines(output)) == ["(Beta,12.0)", "(Gamma,)"]
+
+
 def test_output_may_not_overlap_the_input(spark, files, tmp_path):
     for input_path, target in [
         (files, files),

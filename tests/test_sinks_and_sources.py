@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epiledger.plans.comparison import compare_folders
 from epiledger.plans.export import export_sorted_series
-from epiledger.plans.file_jobs import Layout, publish
+from epiledger.plans.file_jobs import Layout, publish, publish_escaped
 from epiledger.sinks.folders import UnsafeOutput, replace_table, write_table
 from epiledger.sinks.keyed_table import KeyedTable
 from epiledger.sources.lines import read_numbered_lines
@@ -38,6 +38,14 @@ def test_a_line_break_in_a_name_does_not_break_the_line(spark, tmp_path):
     assert written_lines(tmp_path) == ["a\\r\\nb\t1"]
 
 
+@pytest.mark.parametrize("layout", Layout)
+def test_escaped_names_come_back_apart(spark, tmp_path, layout):
+    names = ["a\nb", r"a\nb", "a\\\nb", r"a\\nb", "a\r\tb", "\\", "\\\\"]
+    rows = [(name, number) for number, name in enumerate(names)]
+    report = spark.createDataFrame(rows, "location string, cases bigint")
+    assert_same_rows(publish_escaped(report, str(tmp_path), layout), rows)
+
+
 def test_export_files_hold_the_rows_in_position_order(spark, awkward_dir, as_if_huge, tmp_path):
     rows = export_sorted_series(DAILY_REPORTS.read(spark, awkward_dir), str(tmp_path)).count()
     fields = [line.split("\t") for line in written_lines(tmp_path)]
