@@ -69,6 +69,11 @@ def rolling_weekly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekday_adjusted_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases with each location's weekly reporting rhythm taken out."""
+    return trends.weekday_adjusted_cases(DAILY_REPORTS.read(spark, data_dir))
+
+
 def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cases and deaths, and their growth over the week before."""
     return trends.weekly_growth(DAILY_REPORTS.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """Each location's course over time: running totals, averages, growth and peaks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.functions.measures import per_million, ratio_to_positive
@@ -8,6 +8,7 @@ from epiledger.operators.filters import with_values
 from epiledger.operators.population import with_population
 from epiledger.operators.series import (
     by_date,
+    days_around,
     so_far,
     trailing_week,
     weeks_before,
@@ -59,6 +60,26 @@ def rolling_weekly_average(reports: DataFrame, register: DataFrame) -> DataFrame
     )
 
 
+def weekday_adjusted_cases(reports: DataFrame, min_weeks: int = 4) -> DataFrame:
+    """Each reported day's cases, divided by how its weekday compares with the location's others.
+
+    The `weekday_factor` rests on the days whose whole surrounding week is reported: their cases
+    over a seventh of those weeks'. It is 1 with under `min_weeks` of them, or without any cases.
+    """
+    week, weekday = days_around(-3, 3), Window.partitionBy("location", F.weekday("report_date"))
+    whole_week = F.when(F.count("*").over(week) == 7, F.sum("cases").over(week))
+    own = F.sum(F.when(F.isnotnull("week_total"), F.col("cases"))).over(weekday)
+    around = F.sum("week_total").over(weekday)
+    measurable = (F.count("week_total").over(weekday) >= min_weeks) & (own > 0) & (around > 0)
+    return (
+        daily_cases(reports)
+        .withColumn("week_total", whole_week)
+        .withColumn("weekday_factor", F.when(measurable, 7.0 * own / around).otherwise(1.0))
+        .withColumn("adjusted_cases", F.col("cases") / F.col("weekday_factor"))
+        .drop("week_total")
+    )
+
+
 def weekly_growth(reports: DataFrame) -> DataFrame:
     """Weekly cases and deaths, and their ratio to the week before if that week's were positive."""
 

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +34,7 @@ def stating_sql(query: Query) -> str | None:
     The SQL lies in `sql/` beside the query. It is written to be plainly right rather than fast,
     and may use the common tables of `operators/sql/common_tables.sql`.
     """
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
     common = resources.files("epiledger.operators") / "sql" / "common_tables.sql"

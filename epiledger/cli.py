@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 from epiledger.catalog import named_queries
 from epiledger.ingest import daily_files, monthly_totals, population_file, resends, revisions
+from epiledger.ingest.consolidation import consolidate_files
+from epiledger.ingest.overlaps import find_covered_files
 from epiledger.plans import combined_run, comparison, export, file_jobs
-from epiledger.plans.file_jobs import Layout
+from epiledger.plans.file_jobs import Layout, UnreadableLines
 from epiledger.session import build_session
 from epiledger.sinks.folders import UnsafeOutput, ensure_apart, write_table
 from epiledger.sources.feeds import stream_lines, stream_table
@@ -42,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         job(build_session(f"epiledger {command}"), **arguments)
-    except (RangeRefused, UnsafeOutput) as refusal:
+    except (RangeRefused, UnreadableLines, UnsafeOutput) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return REFUSED
     return 0
@@ -55,12 +57,13 @@ def load_files(spark: SparkSession, input_path: str, output: str) -> None:
 
 
 def vet_files(spark: SparkSession, input_path: str, output: str) -> None:
-    """Load only the sound report files, and list each file's state, faulty lines and copies."""
+    """Load only the sound report files, and list faulty lines, copies and overlaps."""
     ensure_apart(spark, output, input_path)
     lines = read_numbered_lines(spark, input_path)
     write_table(daily_files.load_sound_files(lines, f"{output}/table"), f"{output}/accounts")
     daily_files.quarantine_lines(lines, f"{output}/quarantine")
     write_table(resends.find_resent_files(lines), f"{output}/copies")
+    write_table(find_covered_files(lines), f"{output}/overlaps")
 
 
 def load_populations(spark: SparkSession, input_path: str, output: str) -> None:
@@ -86,7 +89,7 @@ def catch_up(spark: SparkSession, feed_job: str, data_dir: str, output: str) ->
 
 
 def merge_revisions(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Merge the revisions into the stored daily figures, which the first run stores."""
+    """Bring the stored daily figures up to date with the reports, and merge the revisions."""
     ensure_apart(spark, output, data_dir)
     revisions.merge_revisions(
         DAILY_REPORTS.read(spark, data_dir), REPORT_REVISIONS.read(spark, data_dir), output
@@ -94,7 +97,7 @@ def merge_revisions(spark: SparkSession, data_dir: str, output: str) -> None:
 
 
 def add_months(spark: SparkSession, reports_path: str, output: str) -> None:
-    """Add the months of arrivals that the stored totals lack. Run it when a month is over."""
+    """Add the arrivals that the stored totals lack, without recounting closed months."""
     ensure_apart(spark, output, reports_path)
     monthly_totals.update_monthly_totals(DAILY_REPORTS.read_path(spark, reports_path), output)
 
@@ -166,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     add(
         "cases-per-million",
         file_jobs.publish_cases_per_million,
-        "input_path population_path output --layout --rowwise --quoted",
+        "input_path population_path output --layout --rowwise --quoted --strict",
     )
     add(
         "all-reports",
@@ -178,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compare", compare, "earlier later output")
     add("load-files", load_files, "input_path output")
     add("vet-files", vet_files, "input_path output")
+    add("consolidate", consolidate_files, "input_path output")
     add("load-populations", load_populations, "input_path output")
     add("merge-revisions", merge_revisions, "data_dir output")
     add("monthly-totals", add_months, "reports_path output")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.ingest import daily_files, monthly_totals, population_file, resends, revisions
-from epiledger.sources.archive import restore_daily_files
+from epiledger.ingest.consolidation import consolidate_files
+from epiledger.ingest.overlaps import find_covered_files
+from epiledger.sources.archive import restore_daily_files, restore_deliveries
 from epiledger.sources.lines import read_lines
 from epiledger.sources.tables import DAILY_LINES, DAILY_REPORTS, POPULATION_LINES, REPORT_REVISIONS
 from epiledger.workspace import new_folder
@@ -32,6 +34,17 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return resends.find_resent_files(DAILY_LINES.read(spark, data_dir))
 
 
+def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report file, and the other file that holds nearly all its lines, if there is one."""
+    return find_covered_files(DAILY_LINES.read(spark, data_dir))
+
+
+def consolidate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean line per location and day, with resends counted once and World recomputed."""
+    deliveries = restore_deliveries(spark, data_dir)
+    return consolidate_files(spark, deliveries, new_folder(spark, "consolidated"))
+
+
 def total_cases_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cases per location with resent files left out, and what those files would add."""
     return resends.total_cases_without_resends(DAILY_LINES.read(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.quality import anomalies, names, reconciliation, register, sampling, timeliness
-from epiledger.sources.tables import DAILY_REPORTS, POPULATIONS
+from epiledger.sources.tables import DAILY_LINES, DAILY_REPORTS, POPULATIONS
 
 
 def population_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,13 @@ def world_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.world_reconciliation(DAILY_REPORTS.read(spark, data_dir))
 
 
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report files against the typed feed, per location and day."""
+    return reconciliation.feed_reconciliation(
+        DAILY_LINES.read(spark, data_dir), DAILY_REPORTS.read(spark, data_dir)
+    )
+
+
 def cases_outside_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's cases before, within and after the study window, and undated."""
     return reconciliation.cases_outside_window(DAILY_REPORTS.read(spark, data_dir))

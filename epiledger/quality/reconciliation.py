@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.measures import total, total_where
 from epiledger.operators.filters import with_values
+from epiledger.operators.lines import is_sound, parse_daily_lines
+from epiledger.operators.totals import DAY_KEY, case_and_death_totals
 from epiledger.study import STUDY_WINDOW, WORLD, DateRange
 
 
@@ -31,6 +33,27 @@ def world_reconciliation(reports: DataFrame) -> DataFrame:
     return days.withColumn("status", status)
 
 
+def feed_reconciliation(lines: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per location and day, the sums of the sound report lines against those of the typed feed.
+
+    A feed's sums are null where it lacks the day. Repeats, resends and corrections all add.
+    """
+    files = parse_daily_lines(lines).where(is_sound()).groupBy(DAY_KEY)
+    typed = with_values(reports, *DAY_KEY).groupBy(DAY_KEY)
+    days = files.agg(*case_and_death_totals("file_")).join(
+        typed.agg(*case_and_death_totals("typed_")), DAY_KEY, "full"
+    )
+    cases_agree = F.col("file_cases") == F.col("typed_cases")
+    deaths_agree = F.col("file_deaths") == F.col("typed_deaths")
+    status = (
+        F.when(F.isnull("typed_cases"), "files_only")
+        .when(F.isnull("file_cases"), "typed_only")
+        .when(cases_agree & deaths_agree, "equal")
+        .otherwise("different")
+    )
+    return days.withColumn("status", status)
+
+
 def cases_outside_window(reports: DataFrame, window: DateRange = STUDY_WINDOW) -> DataFrame:
     """Each location's cases by where their date falls.
 

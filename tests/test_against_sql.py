@@ -22,8 +22,9 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, medium_dir, name):
-    check(spark, name, medium_dir)
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_on_sample_data(spark, request, folder, name):
+    check(spark, name, request.getfixturevalue(folder))
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -12,5 +12,6 @@ def test_the_list_of_queries_is_up_to_date():
 
 
 def test_no_sql_file_has_lost_its_query():
-    files = {path.stem for path in ROOT.glob("epiledger/*/sql/*.sql")} - {"common_tables"}
+    packages = {query.__module__.split(".")[1] for query in named_queries().values()}
+    files = {path.stem for name in packages for path in ROOT.glob(f"epiledger/{name}/sql/*.sql")}
     assert files == {name for name, query in named_queries().items() if stating_sql(query)}

@@ -18,6 +18,7 @@ WITH_KERNELS = {
     "approx_similar_curves",
     "epidemic_waves",
     "infection_back_projection",
+    "location_alias_groups",
     "logistic_curve_fit",
     "smoothed_case_trend",
 }
@@ -30,12 +31,19 @@ WITH_BOUNDED_BROADCASTS = {
     "sorted_series_export",
     "weekly_location_ranks",
     # The most frequent keys of a salted join.
+    "consolidate_report_files",
     "deaths_for_requests",
     "join_daily_population",
+    "merge_revisions",
+    "overlapping_files",
     "recovered_cases_per_million",
+    "stream_cases_per_million",
+    "strict_cases_per_million",
     "strict_file_load",
     "total_cases_without_resends",
     "unmatched_name_suggestions",
+    # A model per cut-off.
+    "forecast_backtest",
     # The sampled names.
     "spot_check_sample",
 }
