@@ -1,11 +1,12 @@
 """Near-duplicate documents by SimHash fingerprints and bit-sliced Hamming comparison.
 
 Equal fingerprints are merged first, so a group of copies is one row from then on. Two fingerprints
-within the radius agree on all but `radius` of any blocks into which their bits are cut, so they
-meet under some choice of the other blocks (Manku et al., "Detecting Near-Duplicates for Web
+within the radius agree on all but `radius` of any parts into which their bits are cut, so they
+meet under some choice of the other parts (Manku et al., "Detecting Near-Duplicates for Web
 Crawling", 2007). No link is lost at any size.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epiledger.llm.arrays import bounded_pairs
 from epiledger.llm.documents import id_and_text, one_row_per_id
-from epiledger.llm.tiles import link_within_tiles, with_tiles
+from epiledger.llm.tiles import link_within_tiles, shared_keys, with_tiles
 from epiledger.operators.components import Forest, connected_components
 from epiledger.operators.skew import lookup_join
 from epiledger.workspace import store
@@ -53,7 +54,8 @@ def simhash_groups(
         ),
         "distinct-fingerprints",
     )
-    roots = connected_components(_near_links(distinct.drop("copies"), radius, block_rows))
+    parts = parts_for(distinct.count(), radius, block_rows)
+    roots = connected_components(_near_links(distinct.drop("copies"), parts, radius, block_rows))
     groups = (
         distinct.join(roots.withColumnRenamed("node", "member"), "member", "left")
         .where(F.col("root").isNotNull() | (F.col("copies") > 1))
@@ -88,17 +90,21 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
 
 
-def table_masks(count: int, radius: int, block_rows: int) -> list[int]:
-    """Bit masks such that fingerprints within the radius are equal under at least one.
+def parts_for(count: int, radius: int, block_rows: int) -> int:
+    """Into how many parts to cut `count` random fingerprints for buckets of under half a block.
 
-    More fingerprints get more and wider masks, so that `count` random ones fill under half a
-    block per masked value. At radius 4 there are 5 masks up to 2 million, 35 at 50 billion.
+    At radius 4 that is 5 parts up to 2 million fingerprints, and 7 at 50 billion.
     """
     parts = radius + 1
     while parts < BITS and count >> (BITS * (parts - radius) // parts) > block_rows // 2:
         parts += 1
-    blocks = [sum(1 << bit for bit in range(part, BITS, parts)) for part in range(parts)]
-    masks = [sum(chosen) for chosen in combinations(blocks, parts - radius)]
+    return parts
+
+
+def table_masks(parts: int, radius: int) -> list[int]:
+    """Bit masks such that fingerprints within the radius are equal under at least one."""
+    bits = [sum(1 << bit for bit in range(part, BITS, parts)) for part in range(parts)]
+    masks = [sum(chosen) for chosen in combinations(bits, parts - radius)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
@@ -113,13 +119,27 @@ def _fingerprint(text: bytes, shingle_words: int) -> np.int64:
     return np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0]
 
 
-def _near_links(distinct: DataFrame, radius: int, block_rows: int) -> DataFrame:
-    masks = table_masks(distinct.count(), radius, block_rows)
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = distinct.withColumn("key", F.explode(F.array(*keys)))
-    shared = entries.groupBy("key").count().where(F.col("count") > 1)
-    buckets = shared.withColumn("blocks", F.ceil(F.col("count") / block_rows))
-    return link_within_tiles(with_tiles(entries, buckets), partial(_connect, radius=radius))
+def _near_links(distinct: DataFrame, parts: int, radius: int, block_rows: int) -> DataFrame:
+    """Links that connect all members whose fingerprints are within the radius.
+
+    A huge family of near copies crowds its buckets. Where tiles would repeat its members more
+    often than a finer cut has masks, they are matched among themselves under those wider masks.
+    """
+    entries = distinct.withColumn("mask", F.explode(F.lit(table_masks(parts, radius)))).select(
+        *distinct.columns,
+        F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"),
+        F.lit(True).alias("indexed"),
+    )
+    buckets = store(shared_keys(entries, F.lit(1 / block_rows)), "fingerprint-buckets")
+    finer = parts + 2
+    is_crowded = F.col("blocks") > math.comb(finer, radius)
+    tiled = with_tiles(entries, buckets.where(~is_crowded))
+    links = link_within_tiles(tiled, partial(_connect, radius=radius))
+    crowded = buckets.where(is_crowded).select("key")
+    if crowded.isEmpty():
+        return links
+    crowd = lookup_join(entries, crowded, ["key"], "left_semi").select(distinct.columns).distinct()
+    return links.union(_near_links(store(crowd, "crowd"), finer, radius, block_rows))
 
 
 def _connect(rows: pa.RecordBatch, radius: int) -> Forest:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,23 +12,45 @@ from epiledger.operators.components import Forest
 from epiledger.operators.skew import lookup_join
 
 
+def shared_keys(entries: DataFrame, share_of_block: Column) -> DataFrame:
+    """Each `key` under which an `indexed` entry meets another entry, and the blocks that they fill.
+
+    Indexed entries fill the first `indexed_blocks` of all `blocks`; the others only probe.
+    """
+    indexed, probing = F.col("indexed"), F.col("probing")
+    blocks = F.when(indexed + probing > 1, F.ceil(indexed) + F.ceil(probing)).otherwise(1)
+    return (
+        entries.groupBy("key")
+        .agg(
+            F.count("*").alias("entries"),
+            F.sum(F.when(indexed, share_of_block).otherwise(0)).alias("indexed"),
+            F.sum(F.when(~indexed, share_of_block).otherwise(0)).alias("probing"),
+        )
+        .where((F.col("entries") > 1) & (indexed > 0))
+        .select("key", F.ceil(indexed).alias("indexed_blocks"), blocks.alias("blocks"))
+    )
+
+
 def with_tiles(entries: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Replace `key` by `tile`, so that any two entries with the same key share a tile.
+    """Replace `key` by `tile`, so that an indexed entry shares a tile with each other of its key.
 
-    `buckets` lists each wanted `key` with its number of `blocks`. A key's entries are dealt into
-    that many blocks by their `member`, and each pair of blocks is a tile. So an entry is repeated
-    once per block, and no tile holds more than two blocks. Tiles are named by a hash; should two
-    collide, they only cost needless comparisons.
+    `buckets` are some of the `shared_keys`. A key's entries are dealt into its blocks by their
+    `member`, and each pair of blocks of which one is indexed is a tile. So no tile holds more than
+    two blocks. Tiles are named by a hash; should two collide, they only cost needless comparisons.
     """
-    own = F.pmod(F.xxhash64("key", "member"), "blocks")
-    tile = F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other"))
+    indexed, blocks, indexed_blocks = map(F.col, ("indexed", "blocks", "indexed_blocks"))
+    lot = F.xxhash64("key", "member")
+    own = F.when(indexed | (blocks == 1), F.pmod(lot, indexed_blocks)).otherwise(
+        indexed_blocks + F.pmod(lot, blocks - indexed_blocks)
+    )
+    partners = F.when(indexed, blocks).otherwise(indexed_blocks)
     return (
-        lookup_join(entries, buckets.select("key", "blocks"), ["key"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lookup_join(entries, buckets, ["key"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         # A block meets itself in every tile that it shares with another.
-        .where((F.col("other") != own) | (F.col("blocks") == 1))
-        .withColumn("tile", tile)
-        .drop("key", "blocks", "other")
+        .where((F.col("other") != own) | (blocks == 1))
+        .withColumn("tile", F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")))
+        .drop(*buckets.columns, "other")
     )
 
 
