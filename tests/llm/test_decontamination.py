@@ -45,7 +45,8 @@ def test_items_of_all_sizes_whole_cut_scattered_and_restyled(spark, shard_bytes)
         texts[doc_id] = " ".join([prose(doc_id, chance.choice([0, 7, 900])), *planted])
     expected = plain_leaks(texts, items)
     assert 250 < len(expected) < 320
-    leaks = find_leaks(frame(spark, texts), benchmark(spark, items.items()), shard_bytes=shard_bytes)
+    docs = frame(spark, texts)
+    leaks = find_leaks(docs, benchmark(spark, items.items()), shard_bytes=shard_bytes)
     assert_same_rows(leaks, expected)
     assert "Exchange" not in physical_plan(leaks)
 
