@@ -3,7 +3,7 @@
 MLlib's version makes a single start, which often ends in a poor optimum, and it can leave a cluster
 empty. Here many starts share each pass over the points: all are seeded by k-means++ and take a few
 steps of Lloyd's algorithm, and the best goes on. Every step reads every point, and only centres
-reach the driver.
+are collected.
 """
 
 from typing import NamedTuple
