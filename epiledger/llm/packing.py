@@ -34,7 +34,7 @@ def token_pieces(
 
     Only a longer document is cut, and only its first piece may be short. Returns `doc_id`, `piece`
     (from 0), `start` (the document's ids before it), `length`, `ids_crc32` (of the ids as
-    little-endian 32-bit numbers) and `ids`. Only the driver needs the tokenizer's file.
+    little-endian 32-bit numbers) and `ids`. Executors do not need the tokenizer's file.
 
     A null or empty text is the one id `end_id`. Null and repeated ids are settled by
     `one_row_per_id`, other columns are ignored, and an empty table gives no rows.
