@@ -1,12 +1,15 @@
 """A quality score from compression: text shrinks most under a dictionary built from its like.
 
 One Zstandard dictionary is built from good texts and one from bad. The bytes that the good one
-saves over the bad one, per byte of text, are turned into a probability by Platt scaling on labelled
-texts that neither dictionary has seen. Scoring is one pass without a shuffle.
+saves over the bad one, per byte of text, are turned into a probability by a logistic curve. That is
+fitted on labelled texts, each measured with dictionaries that have not seen it. Scoring is one pass
+without a shuffle.
 """
 
+import random
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +26,42 @@ KEEP_FROM_SCORE = 0.3
 _LEVEL = 3
 # A long text would soon be its own best dictionary, so all of it is compressed in short frames.
 _FRAME_BYTES = 512
-_CALIBRATE_ON_EVERY = 3
-_RIDGE = 1e-3
+# A few bytes show little, so every text is judged as if it began with so many of usual good text.
+_BENEFIT_OF_DOUBT_BYTES = 32
+_FOLDS = 4
+_RIDGE = 0.01
 _NEWTON_STEPS = 50
 
 
+class Dictionaries(NamedTuple):
+    """A Zstandard dictionary of bad text and one of good text."""
+
+    bad: bytes
+    good: bytes
+
+    def measure(self, texts: Iterable[bytes]) -> np.ndarray:
+        """Two rows: the texts' sizes, and how much smaller the good dictionary makes them."""
+        bad, good = (
+            zstandard.ZstdCompressor(
+                _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
+            ).compress
+            for dictionary in self
+        )
+        measured = [
+            (len(text), sum(len(bad(frame)) - len(good(frame)) for frame in _frames(text)))
+            for text in texts
+        ]
+        return np.array(measured, float).reshape(-1, 2).T
+
+
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, the calibration, and the share of good texts among those labelled."""
+    """The dictionaries and their calibration. `prior` is the share of good among labelled texts."""
 
-    bad_dictionary: bytes
-    good_dictionary: bytes
-    coefficients: tuple[float, ...]
+    dictionaries: Dictionaries
+    usual_saving: float
+    intercept: float
+    slope: float
     prior: float
 
     def score(self) -> Column:
@@ -47,9 +74,10 @@ class CompressionClassifier:
         @F.arrow_udf("double")
         def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                whole = (text.as_py() for text in texts)
-                sizes, terms = _evidence(whole, self.bad_dictionary, self.good_dictionary)
-                yield pa.array(np.where(sizes, _logistic(terms @ self.coefficients), self.prior))
+                sizes, savings = self.dictionaries.measure(text.as_py() for text in texts)
+                per_byte = _saving_per_byte(sizes, savings, self.usual_saving)
+                chances = _logistic(self.intercept + self.slope * per_byte)
+                yield pa.array(np.where(sizes, chances, self.prior))
 
         return quality_score(whole_text().cast("binary"))
 
@@ -63,28 +91,32 @@ def fit_compression_classifier(
 ) -> CompressionClassifier:
     """Fit on at most `max_rows` labelled documents with at most `max_bytes` of text in all.
 
-    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad; other values are ignored. Every
-    third text of a label is kept out of its dictionary for calibration. Unless each label has two
-    texts that are not empty, every score is the prior, which is one half without any labels.
+    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad; other values are ignored. Unless
+    each label has two texts that are not empty, every score is the prior, which is one half
+    without any labels or documents.
     """
     sample = sample_labelled(docs, binary_labels(labels, "quality"), max_rows)
     rows = [row for row in collect_texts(sample, max_bytes) if row.text]
-    bad, good = ([row for row in rows if row.label == label] for label in (0, 1))
-    all_bad, all_good = (some[0].label_rows if some else 0 for some in (bad, good))
-    prior = (all_good + 1) / (all_good + all_bad + 2)
-    if min(len(bad), len(good)) < 2:
-        return CompressionClassifier(b"", b"", (np.log(prior / (1 - prior)), 0.0, 0.0), prior)
-
-    unseen = bad[::_CALIBRATE_ON_EVERY] + good[::_CALIBRATE_ON_EVERY]
-    del bad[::_CALIBRATE_ON_EVERY], good[::_CALIBRATE_ON_EVERY]
-    dictionaries = [
-        _build_dictionary([row.text.encode() for row in some], dictionary_bytes)
-        for some in (bad, good)
-    ]
-    _, terms = _evidence((row.text.encode() for row in unseen), *dictionaries)
-    is_good = np.array([row.label == 1 for row in unseen])
-    coefficients = _platt_scaling(terms, is_good, corpus_weights(unseen))
-    return CompressionClassifier(*dictionaries, tuple(coefficients), prior)
+    rows.sort(key=lambda row: row.label)
+    labelled = {0: 0, 1: 0} | {row.label: row.label_rows for row in rows}
+    prior = (labelled[1] + 1) / (labelled[0] + labelled[1] + 2)
+    texts = np.array([row.text.encode() for row in rows], object)
+    is_good = np.array([row.label == 1 for row in rows], bool)
+    if min(is_good.sum(), (~is_good).sum()) < 2:
+        log_odds = np.log(prior / (1 - prior))
+        return CompressionClassifier(Dictionaries(b"", b""), 0.0, log_odds, 0.0, prior)
+
+    def built_from(chosen: np.ndarray) -> Dictionaries:
+        sides = texts[chosen & ~is_good], texts[chosen & is_good]
+        return Dictionaries(*(_build_dictionary(side, dictionary_bytes) for side in sides))
+
+    folds, measured = np.arange(len(rows)) % _FOLDS, np.zeros((2, len(rows)))
+    for fold in range(_FOLDS):
+        measured[:, folds == fold] = built_from(folds != fold).measure(texts[folds == fold])
+    sizes, savings = measured
+    usual = float(np.median((savings / sizes)[is_good]))
+    curve = _fit_logistic(_saving_per_byte(sizes, savings, usual), is_good, corpus_weights(rows))
+    return CompressionClassifier(built_from(np.ones(len(rows), bool)), usual, *curve, prior)
 
 
 def _frames(text: bytes) -> Iterator[bytes]:
@@ -92,52 +124,38 @@ def _frames(text: bytes) -> Iterator[bytes]:
 
 
 def _build_dictionary(texts: Sequence[bytes], size: int) -> bytes:
-    frames = [frame for text in dict.fromkeys(texts) for frame in _frames(text)]
+    frames = list(dict.fromkeys(frame for text in texts for frame in _frames(text)))
+    # The trainer stops at a stretch that offers nothing new, as one repetitive text would be.
+    random.Random(0).shuffle(frames)
+    size = min(size, sum(map(len, frames)))
     try:
-        return zstandard.train_dictionary(size, frames, k=200, d=8, level=_LEVEL).as_bytes()
+        options = {"k": 200, "d": 8, "split_point": 1.0, "level": _LEVEL}
+        return zstandard.train_dictionary(size, frames, **options).as_bytes()
     except zstandard.ZstdError:
-        # The trainer refuses very little text, which can serve as a dictionary just as it is.
+        # It also refuses very little text, which can serve as a dictionary just as it is.
         return b"".join(frames)[:size]
 
 
-def _evidence(texts: Iterable[bytes], *dictionaries: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' sizes, and the terms of their log-odds.
+def _saving_per_byte(sizes: np.ndarray, savings: np.ndarray, usual: float) -> np.ndarray:
+    return (savings + usual * _BENEFIT_OF_DOUBT_BYTES) / (sizes + _BENEFIT_OF_DOUBT_BYTES)
 
-    These are a constant, the saving per byte, and one over the size. The last lets calibration
-    add a fixed number of bytes to the saving, since neither dictionary helps a very short text.
-    """
-    bad, good = (
-        zstandard.ZstdCompressor(
-            _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
-        ).compress
-        for dictionary in dictionaries
-    )
-    measured = [
-        (len(text), sum(len(bad(frame)) - len(good(frame)) for frame in _frames(text)))
-        for text in texts
-    ]
-    sizes, savings = np.array(measured, float).reshape(-1, 2).T
-    per_byte = 1 / np.maximum(sizes, 1)
-    return sizes, np.column_stack([np.ones(len(sizes)), savings * per_byte, per_byte])
-
-
-def _platt_scaling(terms: np.ndarray, is_good: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Logistic regression on targets drawn in from 0 and 1, so that few labels claim little."""
-    targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
-    scales = np.maximum(np.median(np.abs(terms), axis=0), 1e-3)
-    scaled = terms / scales
+
+def _fit_logistic(values: np.ndarray, is_good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Intercept and slope by damped Newton steps; a slight ridge keeps them finite."""
+    scales = np.array([1, max(np.median(np.abs(values)), 1e-3)])
+    terms = np.column_stack([np.ones(len(values)), values]) / scales
 
     def loss(coefficients: np.ndarray) -> float:
-        log_odds = scaled @ coefficients
-        misfit = weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
+        log_odds = terms @ coefficients
+        misfit = weights @ (np.logaddexp(0, log_odds) - is_good * log_odds)
         return misfit + _RIDGE / 2 * coefficients @ coefficients
 
-    fitted = np.zeros(len(scales))
+    fitted = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
-        chance = _logistic(scaled @ fitted)
-        slope = scaled.T @ (weights * (chance - targets)) + _RIDGE * fitted
-        curvature = (scaled.T * (weights * chance * (1 - chance))) @ scaled
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(scales)), slope)
+        chance = _logistic(terms @ fitted)
+        gradient = terms.T @ (weights * (chance - is_good)) + _RIDGE * fitted
+        curvature = (terms.T * (weights * chance * (1 - chance))) @ terms + _RIDGE * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
         fitted = min((fitted - step / 4**shrink for shrink in range(6)), key=loss)
     return fitted / scales
 

@@ -14,6 +14,7 @@ from epiledger.llm.__main__ import NAMED_QUERIES, main
 from epiledger.llm.documents import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows
+from tests.llm.test_pseudonyms import passes_luhn
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_suffix_dedup import plain_removal
 
@@ -86,7 +87,8 @@ def test_no_personal_value_survives_and_other_documents_stay(spark, medium_dir):
     personal = r"\S+@\S+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|[0-9a-fA-F]{40}"
     before, replaced = texts_of(spark, medium_dir), 0
     for row in queries.pseudonymised_documents(spark, medium_dir).collect():
-        values = re.findall(personal, before[row.doc_id])
+        found = re.findall(personal, before[row.doc_id])
+        values = [value for value in found if not value.isdigit() or passes_luhn(value)]
         assert row.n_replaced == len(values) and not any(value in row.text for value in values)
         assert values or row.text == before[row.doc_id]
         replaced += len(values)
