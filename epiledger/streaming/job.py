@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from epiledger.sinks.keyed_table import KeyedTable
 
@@ -29,27 +29,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming writes, by the name of their checkpoint."""
-        return {"table": feed.writeStream.outputMode("update").foreachBatch(self.store)}
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        """The stream whose new and changed rows are stored; by default the feed itself."""
+        return feed
 
-    def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+    def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow the feed without pause, or by a trigger such as `processingTime="1 minute"`."""
-        trigger = trigger or {"processingTime": "0 seconds"}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers(feed).items()
-        ]
+        writer = self.aggregate(feed).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = writer.trigger(**trigger or {"processingTime": "0 seconds"})
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoints/table")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off what has arrived since the last run, stop, and return the stored result."""
-        queries = self.start(feed, availableNow=True)
+        query = self.start(feed, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
 
@@ -72,6 +68,3 @@ class AggregateJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return super().writers(self.aggregate(feed))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from epiledger import workspace
+from epiledger.filesystem import StoredPath
 from epiledger.functions.dates import arrival_day, week_start
 from epiledger.functions.measures import per_million, total_where
 from epiledger.operators.filters import with_values
@@ -12,8 +12,10 @@ from epiledger.operators.lines import case_lines
 from epiledger.operators.population import latest_populations
 from epiledger.operators.skew import rows_with_keys
 from epiledger.operators.totals import sum_by_location
+from epiledger.sinks.folders import write_table
+from epiledger.sinks.keyed_table import KeyedTable
 from epiledger.sources.tables import DAILY_REPORTS
-from epiledger.streaming.job import AggregateJob
+from epiledger.streaming.job import AggregateJob, StreamJob
 
 # A report is late from this many days after its week's Monday: a week after the week closes.
 DEADLINE_DAYS = 14
@@ -59,33 +61,52 @@ class CasesPerMillion(AggregateJob):
         self.table.commit(batch, rates, delete_if=F.col("population").isNull())
 
 
-class WeeklyDeaths(AggregateJob):
+class WeeklyDeaths(StreamJob):
     """Deaths per location and week, on time and late, with the late reports in their own folder.
 
     Lateness follows from a report's own arrival stamp, so it does not depend on when the job runs.
+    One pass over a batch serves both results: it sums the timely reports and keeps the late apart.
     """
 
-    schema = (
-        "location string, week_start date, on_time_deaths bigint, late_deaths bigint, "
-        "late_rows bigint"
-    )
-    key = ("location", "week_start")
+    _KEY = ("location", "week_start")
+    _COUNTS = ("on_time_deaths", "late_deaths", "late_rows")
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        return feed.groupBy("location", week_start().alias("week_start")).agg(
-            total_where(~_is_late(), "new_deaths").alias("on_time_deaths"),
-            total_where(_is_late(), "new_deaths").alias("late_deaths"),
-            F.count_if(_is_late()).alias("late_rows"),
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        schema = f"location string, week_start date, {counts}"
+        self.table = KeyedTable(spark, f"{folder}/table", schema, self._KEY)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        late_report = F.when(_is_late(), F.struct("*")).alias("late")
+        grouped = workspace.materialize(
+            with_values(rows, "location", "report_date", "new_deaths")
+            .select("location", week_start().alias("week_start"), late_report, "new_deaths")
+            .groupBy(*self._KEY, "late")
+            .agg(F.sum("new_deaths").alias("deaths"), F.count("*").alias("copies"))
+        )
+        is_late, late_folder = F.isnotnull("late"), f"{self.folder}/late/batch={batch}"
+        if not StoredPath(self.spark, late_folder).is_finished():
+            copies = F.explode(F.sequence(F.lit(1), "copies"))
+            write_table(grouped.where(is_late).select("late", copies).select("late.*"), late_folder)
+
+        added = grouped.groupBy(*self._KEY).agg(
+            total_where(~is_late, "deaths"),
+            total_where(is_late, "deaths"),
+            total_where(is_late, "copies"),
         )
+        weeks = self.table.rows_for(grouped.select(*self._KEY), before=batch).union(added)
+        sums = (F.sum(name).alias(name) for name in self._COUNTS)
+        self.table.commit(batch, weeks.groupBy(*self._KEY).agg(*sums))
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        counted = with_values(feed, "location", "report_date", "new_deaths")
-        late = counted.where(_is_late()).writeStream.format("parquet")
-        return super().writers(counted) | {"late": late.option("path", f"{self.folder}/late")}
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     def late_reports(self) -> DataFrame:
-        """The reports that missed their week's deadline."""
-        return DAILY_REPORTS.read_path(self.spark, f"{self.folder}/late")
+        """The reports that missed their week's deadline, as far as the totals count them."""
+        schema = f"{DAILY_REPORTS.schema}, batch bigint"
+        late = self.spark.read.schema(schema).parquet(f"{self.folder}/late")
+        return late.where(F.col("batch") < self.table.next_version()).drop("batch")
 
 
 def _is_late() -> Column:

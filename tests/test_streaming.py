@@ -117,7 +117,7 @@ def test_a_file_with_an_old_time_stamp_still_counts(spark, tmp_path):
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     landing = Landing(spark, tmp_path, DAILY_REPORTS)
     job = DistinctReports(spark, f"{tmp_path}/job")
-    (query,) = job.start(landing.feed(), processingTime="0 seconds")
+    query = job.start(landing.feed(), processingTime="0 seconds")
     try:
         for number, delivery in enumerate([[report(1, "a", 1)], [report(1, "a", 1)]]):
             write_parquet(tmp_path / "arriving", DAILY_REPORTS, delivery)
