@@ -22,7 +22,8 @@ def consolidate_files(spark: SparkSession, input_path: str, output: str) -> Data
 
     The lines go to `output/edition`. The table `output/account` says how many input lines were
     used, resent, unsound or stored World lines, which adds up to all of them. Both replace what
-    an earlier run left. Returns the edition's rows, each with its number of `source_lines`.
+    an earlier run left. Returns the edition's rows, each with its number of `source_lines`. A sum
+    beyond 64 bits is left empty, so that one absurd line spoils only its own day.
     """
     ensure_apart(spark, output, input_path)
     lines = read_deliveries(spark, input_path)
@@ -34,7 +35,7 @@ def consolidate_files(spark: SparkSession, input_path: str, output: str) -> Data
         .otherwise("used")
     )
     used = F.col("outcome") == "used"
-    sums = [F.sum(name).alias(name) for name in _FIGURES]
+    sums = [F.sum(F.col(name).cast("decimal(38, 0)")).alias(name) for name in _FIGURES]
     figures = materialize(
         parse_daily_lines(lookup_join(lines, copies, ["file_id"], "left"))
         .withColumns({"outcome": outcome, "source_lines": F.lit(1)})
@@ -45,7 +46,11 @@ def consolidate_files(spark: SparkSession, input_path: str, output: str) -> Data
 
     days = figures.where(used).drop("outcome")
     edition = days.union(days.groupBy("report_date", F.lit(WORLD)).agg(*sums))
-    write_lines(edition, F.concat_ws(",", *TYPED_COLUMNS), f"{output}/edition")
+    edition = edition.withColumns({name: F.col(name).try_cast("bigint") for name in _FIGURES})
+    fields = F.array(*(F.col(name).cast("string") for name in TYPED_COLUMNS))
+    write_lines(edition, F.array_join(fields, ",", null_replacement=""), f"{output}/edition")
+
     counts = (total_where(F.col("outcome") == name, "source_lines") for name in OUTCOMES)
-    write_table(figures.agg(*counts).toDF(*OUTCOMES), f"{output}/account")
+    account = figures.agg(*(count.cast("bigint") for count in counts)).toDF(*OUTCOMES)
+    write_table(account, f"{output}/account")
     return edition

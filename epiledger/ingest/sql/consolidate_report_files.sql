@@ -3,8 +3,9 @@ WITH files AS (
     FROM daily_lines
     GROUP BY file_id
 )
-SELECT report_date, coalesce(location, 'World') AS location, sum(new_cases)::BIGINT AS new_cases,
-    sum(new_deaths)::BIGINT AS new_deaths, count(*) AS source_lines
+SELECT report_date, coalesce(location, 'World') AS location,
+    try_cast(sum(new_cases) AS BIGINT) AS new_cases,
+    try_cast(sum(new_deaths) AS BIGINT) AS new_deaths, count(*) AS source_lines
 FROM parsed_lines
 WHERE file_id IN (SELECT min(file_id) FROM files GROUP BY text)
     AND field_count = 4 AND location <> 'World'
