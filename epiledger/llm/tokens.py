@@ -1,10 +1,12 @@
 """Token ids of whole texts under a byte-level BPE vocabulary."""
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -12,6 +14,7 @@ from epiledger.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges
 
 _WORDS_PER_RUN = 200
 _RUNS_PER_CALL = 100
+_REMEMBERED_BYTES = 16 * 1024**2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -25,9 +28,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class BatchEncoder:
     """Gives the ids that the tokenizer gives, but has it encode each distinct word only once.
 
-    A byte-level pre-tokenizer never joins a space to a character before it that is not white
-    space. Texts can therefore be cut at such places, and their words encoded in any order.
-    Other kinds of tokenizer get the texts whole.
+    A byte-level pre-tokenizer never joins a space to a visible character before it, nor
+    punctuation to a letter before it. Texts can therefore be cut at such places, and their words
+    encoded in any order and remembered. Other kinds of tokenizer get the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -37,6 +40,7 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(self._tokenizer)
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, without added special tokens, and the offsets between the texts' ids."""
@@ -50,10 +54,28 @@ class BatchEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, id_offsets = self._encode_words(words.dictionary)
-        word = words.indices.to_numpy()
-        sizes = np.diff(id_offsets)[word]
-        return ids[ranges(id_offsets[word], sizes)], offsets_of(sizes)[cuts.searchsorted(offsets)]
+        word = self._remembered(words.dictionary)[words.indices.to_numpy()]
+        sizes = self._sizes[word]
+        ids = self._ids[ranges(offsets_of(self._sizes)[word], sizes)]
+        return ids, offsets_of(sizes)[cuts.searchsorted(offsets)]
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def _remembered(self, distinct: pa.Array) -> np.ndarray:
+        """The words' places in the memory, to which the new ones are added."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget_words()
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            ids, offsets = self._encode_words(new)
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = np.append(self._ids, ids)
+            self._sizes = np.append(self._sizes, np.diff(offsets))
+        return places
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of words, which saves calls, and part the ids by the bytes they stand for."""
@@ -79,7 +101,7 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
     splitter = tokenizer.pre_tokenizer
     by_word = isinstance(splitter, ByteLevel) and splitter.use_regex
     plain_additions = all(
-        token.content.isascii() and " " not in token.content and not (token.lstrip or token.rstrip)
+        re.fullmatch("[<-~]+", token.content) and not (token.lstrip or token.rstrip)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     if not by_word or splitter.add_prefix_space or tokenizer.normalizer or not plain_additions:
@@ -92,8 +114,15 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
-    """For every position and the end: is there a space after U+0021-007F or U+00C0-07FF?"""
-    boundary = np.zeros(len(data) + 1, bool)
-    boundary[1:] = (data > 0x20) & (data < 0x80)
-    boundary[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return boundary & np.append(data == 0x20, False)
+    """For every position and the end, whether no token can span it.
+
+    That is so at a space after U+0021-007F or U+00C0-07FF, and at any ASCII character below `<`,
+    such as a digit, comma or line feed, after an ASCII letter.
+    """
+    after_visible, after_letter = np.zeros((2, len(data)), bool)
+    before = data[:-1]
+    after_visible[1:] = (before > 0x20) & (before < 0x80)
+    after_visible[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    lowered = before | 0x20
+    after_letter[1:] = (lowered >= ord("a")) & (lowered <= ord("z"))
+    return np.append(after_visible & (data == 0x20) | after_letter & (data < ord("<")), False)
