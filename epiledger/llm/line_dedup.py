@@ -1,32 +1,19 @@
 """Removing lines that repeat across a corpus, exactly or within a few edits.
 
-Equal lines are merged first. The distinct ones are joined by segment partitioning, after Li et al.,
-"Pass-Join: A Partition-based Method for Similarity Joins" (2011): of `edits + 1` segments of a
-line, that many edits leave one whole, and close to its place. Only hashes of segments are
-shuffled for all lines; a text follows only where its line has a candidate.
+Equal lines are merged first, within each task and then across them, so a line that fills a third of
+the corpus is one row from then on. The distinct ones are linked by `edit_join`.
 """
 
-import json
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.arrays import bounded_pairs
 from epiledger.llm.documents import WORD, id_and_text, one_row_per_id, whole_text
-from epiledger.llm.edit_distance import MOST_EDITS, EditComparer
+from epiledger.llm.edit_distance import MOST_EDITS
+from epiledger.llm.edit_join import EditJoin, segment_keys
 from epiledger.llm.expressions import let
-from epiledger.llm.tiles import link_within_tiles, shared_keys, with_tiles
-from epiledger.operators.components import Forest, connected_components
-from epiledger.operators.skew import lookup_join, shuffle_partitions
+from epiledger.operators.components import connected_components
 from epiledger.workspace import store
 
-_BLOCK_CHARS = 2_000_000
-_FINEST_CUT = 16
-_PAIRS_AT_ONCE = 16_384
-
 
 def dedup_lines(docs: DataFrame, edits: int = 3, min_chars: int = 32) -> DataFrame:
     """Per document: `doc_id`, `text` without its repeated lines, `n_lines` and `n_removed`.
@@ -72,129 +59,15 @@ def line_classes(
         .groupBy("line")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("member"))
         .withColumn("length", F.length("line"))
-        .withColumn("keys", F.when(F.col("length") >= min_chars, _segment_keys(edits + 1, edits))),
+        .withColumn("keys", F.when(F.col("length") >= min_chars, segment_keys(edits))),
         "lines",
     )
-    roots = connected_components(_near_links(lines, edits, block_rows))
+    roots = connected_components(EditJoin(lines, edits, block_rows).links())
     return lines.join(roots.withColumnRenamed("node", "member"), "member", "left").select(
         "line", F.col("member").alias("first"), F.coalesce("root", "member").alias("root")
     )
 
 
-def _segment_keys(segments: int, edits: int) -> Column:
-    """The keys under which a line is indexed, one per segment, and then those that it probes.
-
-    Lengths are rounded down to their three leading bits. Each such class has an index of its own
-    and one segment width, so that a line need not probe every nearby length; it probes the class
-    below only if a partner could lie there. Segments are placed from the nearer end of the line.
-    Of exactly `edits + 1` segments, some whole one has no more edits on either side than it has
-    segments there, which limits how far it can have moved.
-    """
-    line, length = F.col("line"), F.col("length")
-    places = [(segment, 0) for segment in range(segments)]
-    for segment in range(segments):
-        reach = min(segment, edits - segment) if segments == edits + 1 else edits
-        places += [(segment, shift) for shift in range(-reach, reach + 1) if shift]
-
-    def length_class(chars: Column) -> Column:
-        low_bits = F.length(F.bin(chars)) - 3
-        return chars - chars % F.call_function("shiftleft", F.lit(1), low_bits)
-
-    def keys(rounded: Column) -> Column:
-        def key(place: Column) -> Column:
-            segment, shift, width = place[0], place[1], (rounded / segments).cast("int")
-            spare = F.when(2 * segment < segments, 0).otherwise(length - segments * width)
-            text = line.substr(segment * width + spare + shift + 1, width)
-            return F.xxhash64(rounded, F.lit(segments), segment, text)
-
-        return F.transform(F.from_json(F.lit(json.dumps(places)), "array<array<int>>"), key)
-
-    classes = F.array(*(length_class(length - shorter) for shorter in range(edits + 1)))
-    return F.array_distinct(F.flatten(F.transform(F.array_distinct(classes), keys)))
-
-
-def _entries(lines: DataFrame, keys: Column | str, segments: int) -> DataFrame:
-    numbered = lines.select("member", "length", F.posexplode(keys).alias("place", "key"))
-    return numbered.select("member", "length", "key", (F.col("place") < segments).alias("indexed"))
-
-
-def _near_links(lines: DataFrame, edits: int, block_rows: int) -> DataFrame:
-    """Each small result is stored, so that only one large shuffle is on disk at a time."""
-    tiled = with_tiles(*_segment_index(lines, edits, block_rows))
-    memberships = tiled.groupBy("member").agg(F.collect_list(F.struct("tile", "indexed")))
-    candidates = lines.join(store(memberships.toDF("member", "tiles"), "line-tiles"), "member")
-    entries = candidates.select("member", "line", "length", F.inline("tiles"))
-    links = link_within_tiles(entries, partial(_connect, edits=edits), order_by=["length"])
-    return store(links, "line-links")
-
-
-def _segment_index(lines: DataFrame, edits: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The lines' entries, and their `shared_keys`.
-
-    Lines made from one template crowd the keys of its fixed part. While their tiles would cost
-    more than finer segments do, they are cut twice as fine to be indexed by the part that varies.
-    """
-    by_size = F.least(F.col("length") / _BLOCK_CHARS, F.lit(0.5))
-    share_of_block = F.greatest(F.lit(1 / block_rows), by_size)
-    segments = edits + 1
-    entries = _entries(lines, "keys", segments)
-    while True:
-        buckets = store(shared_keys(entries, share_of_block), "line-buckets")
-        segments *= 2
-        crowded = buckets.where(F.col("indexed_blocks") > segments).select("key")
-        if segments > _FINEST_CUT * (edits + 1) or crowded.isEmpty():
-            return entries, buckets
-        entries = _relieved(entries, crowded, lines, segments, edits, segments * block_rows)
-
-
-def _relieved(
-    entries: DataFrame, crowded: DataFrame, lines: DataFrame, segments: int, edits: int, rare: int
-) -> DataFrame:
-    """Index the lines under crowded keys by their rarest finer segments instead, where they can be.
-
-    Any `edits + 1` segments will do, if no more than `rare` lines have each. A line that has so
-    many goes on only probing its crowded keys, for the sake of the lines that have not.
-    """
-    marked = lookup_join(entries, crowded.withColumn("crowded", F.lit(True)), ["key"], "left")
-    crowd = store(marked.where("crowded").select(entries.columns), "crowded-keys")
-    involved = lines.join(crowd.select("member"), "member", "left_semi")
-    spread = involved.repartition(shuffle_partitions(lines), "member")
-    finer = store(_entries(spread, _segment_keys(segments, edits), segments), "finer-keys")
-
-    holders = finer.groupBy("key").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "key")))["key"]
-    choices = (
-        lookup_join(finer.where("indexed"), holders, ["key"], "left")
-        .where(F.zeroifnull("holders") <= rare)
-        .groupBy("member")
-        .agg(F.slice(rarest_first, 1, edits + 1).alias("chosen"))
-        .where(F.size("chosen") > edits)
-    )
-    changed = (
-        crowd.union(finer.withColumn("indexed", F.lit(False)))
-        .join(choices, "member", "left")
-        .withColumn("indexed", F.coalesce(F.array_contains("chosen", F.col("key")), "indexed"))
-        .select(entries.columns)
-    )
-    untouched = marked.where(F.isnull("crowded")).select(entries.columns)
-    return untouched.union(store(changed, "relieved-keys"))
-
-
-def _connect(rows: pa.RecordBatch, edits: int) -> Forest:
-    """Verify each indexed line against the later ones of its tile, up to `edits` longer."""
-    tiles, indexed = rows["tile"].to_numpy(), rows["indexed"].to_numpy(zero_copy_only=False)
-    tile_and_length = (np.searchsorted(tiles, tiles) << 32) + rows["length"].to_numpy()
-    following = np.arange(1, len(rows) + 1)
-    partners = np.searchsorted(tile_and_length, tile_and_length + edits, "right") - following
-    comparer, forest = EditComparer(rows["line"]), Forest(len(rows))
-    for shorter, longer in bounded_pairs(following, partners * indexed, _PAIRS_AT_ONCE):
-        wanted = forest.apart(shorter, longer)
-        shorter, longer = shorter[wanted], longer[wanted]
-        near = comparer.within(shorter, longer, edits)
-        forest.link(shorter[near], longer[near])
-    return forest
-
-
 def _with_cleaned_text(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Each document as the struct `row`, beside its new `text`, `n_lines` and `n_removed`."""
     docs = one_row_per_id(docs)

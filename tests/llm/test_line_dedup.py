@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epiledger.llm import line_dedup
+from epiledger.llm import edit_join
 from epiledger.llm.edit_distance import EditComparer
 from epiledger.llm.line_dedup import dedup_lines, drop_repeated_lines, line_classes
 from epiledger.llm.tiles import with_tiles
@@ -69,8 +69,31 @@ def test_classes_lose_no_link(spark, as_if_huge, edits, families, block_rows):
     )
 
 
-def test_lines_of_one_template_are_indexed_by_what_varies(spark, monkeypatch):
-    chance, tiled = random.Random(8), []
+@pytest.fixture
+def tiled(monkeypatch) -> list:
+    """Records the entries that the join deals into tiles."""
+    dealt = []
+    monkeypatch.setattr(
+        edit_join, "with_tiles", lambda *index: dealt.append(with_tiles(*index)) or dealt[0]
+    )
+    return dealt
+
+
+def test_a_numbered_series_is_linked_without_comparing_all_its_pairs(spark, tiled):
+    page = "You are reading page {} of the complete archive of notices".format
+    series = [page(number) for number in range(3000)]
+    # The first sorts far from the series but is near it; the others are near only each other.
+    others = [f"!{page(7)}!", *(f"Then {letter * 5}{page('')[10:]}" for letter in ascii_letters)]
+    texts = [*series, *others, f"{others[1]}!"]
+    classes = line_classes(frame(spark, enumerate(texts)), block_rows=16).collect()
+    expected = [0] * 3001 + list(range(3001, 3053)) + [3001]
+    assert [row.root.doc_id for row in sorted(classes, key=lambda row: row.first)] == expected
+    tiles_of_one_full_key = len(texts) ** 2 / 16
+    assert tiled[0].count() < tiles_of_one_full_key / 10
+
+
+def test_lines_of_one_template_are_indexed_by_what_varies(spark, tiled):
+    chance = random.Random(8)
     template = "This page was made for a visitor and filed under the key "
     keys = ["".join(chance.choices(ascii_letters, k=26)) for _ in range(400)] + ["-" * 26]
     originals = [template + key for key in keys]
@@ -78,9 +101,6 @@ def test_lines_of_one_template_are_indexed_by_what_varies(spark, monkeypatch):
     far = [f"{template}!{key[1:8]}!{key[9:16]}!{key[17:-1]}!" for key in keys[:100]]
     # These have no rare segment at any cut.
     blanks = [f"{template}{'-' * n}{letter}{'-' * (25 - n)}" for n in range(26) for letter in "xyz"]
-    monkeypatch.setattr(
-        line_dedup, "with_tiles", lambda *index: tiled.append(with_tiles(*index)) or tiled[0]
-    )
     texts = originals + near + far + blanks
     classes = line_classes(frame(spark, enumerate(texts)), block_rows=4)
     expected = dict(zip(near, originals)) | dict.fromkeys(blanks, originals[-1])
@@ -89,7 +109,8 @@ def test_lines_of_one_template_are_indexed_by_what_varies(spark, monkeypatch):
         if levenshtein(line, neighbour) <= 3:
             expected[line] = original
     assert {row.line: texts[row.root.doc_id] for row in classes.collect()} == expected
-    assert tiled[0].count() < len(texts) ** 2 / 4 / 3
+    tiles_of_one_full_key = len(texts) ** 2 / 4
+    assert tiled[0].count() < tiles_of_one_full_key / 3
 
 
 def test_the_first_of_each_class_stays_and_so_do_blank_lines(spark):
