@@ -13,7 +13,7 @@ The documents are never shuffled. The items come to them in shards of bounded si
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -119,20 +119,26 @@ class _ItemIndex:
             words = arrays.plain_words(batch["text"])
             hashed = _shingle_hashes(words, self._shingle_words)
             candidates = sorted(pair for part in self._partitions for pair in part.probe(*hashed))
-            leaks = []
-            for doc, pairs in groupby(candidates, key=lambda pair: pair[0]):
-                present = self._shingles(words[doc])
-                for _, item in pairs:
-                    wanted = self._shingles(self._words[item])
-                    containment = len(wanted & present) / len(wanted)
-                    if containment >= self._threshold:
-                        leaks.append((batch["doc_id"][doc].as_py(), self._ids[item], containment))
+            leaks = [
+                (batch["doc_id"][doc].as_py(), *leak)
+                for doc, pairs in groupby(candidates, key=lambda pair: pair[0])
+                for leak in self._verified(words[doc], [item for _, item in pairs])
+            ]
             if leaks:
                 yield pa.record_batch(list(map(list, zip(*leaks))), schema=_LEAKS)
 
-    def _shingles(self, text: pa.Scalar) -> set[tuple[bytes, ...]]:
+    def _verified(self, text: pa.Scalar, items: list[int]) -> Iterator[tuple[int, float]]:
+        """The id and exact containment of those items that reach the threshold in a text."""
+        wanted = [set(self._shingles(self._words[item])) for item in items]
+        present = set().union(*wanted).intersection(self._shingles(text))
+        for item, shingles in zip(items, wanted):
+            containment = len(shingles & present) / len(shingles)
+            if containment >= self._threshold:
+                yield self._ids[item], containment
+
+    def _shingles(self, text: pa.Scalar) -> Iterator[tuple[bytes, ...]]:
         words = text.as_py().split()
-        return set(zip(*(words[skip:] for skip in range(self._shingle_words))))
+        return zip(*(islice(words, skip, None) for skip in range(self._shingle_words)))
 
 
 class _Partition:

@@ -45,7 +45,7 @@ _LONGEST_GRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MISFIT_COST = 10.0
 _EPOCHS = 8
-_TEXT_BYTES_AT_ONCE = 4 * 1024**2
+_TEXT_BYTES_AT_ONCE = 1024**2
 
 
 class _Features(NamedTuple):
@@ -157,13 +157,16 @@ def _features(texts: pa.Array) -> Iterator[_Features]:
 
 def _gram_counts(text: bytes) -> np.ndarray:
     words = text.translate(None, b"0123456789").split()
-    if not words:
-        return np.zeros(0)
-    symbols = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.uint32)
-    grams = [symbols]
-    for length in range(1, _LONGEST_GRAM):
-        grams.append(grams[-1][:-1] << 8 | symbols[length:])
-    return np.bincount(np.concatenate(grams) * _MULTIPLIER >> (32 - _FEATURE_BITS))
+    spaced = np.frombuffer(b" %b " % b" ".join(words) if words else b"", np.uint8)
+    counts = np.zeros(2**_FEATURE_BITS, np.int64)
+    for start in range(0, len(spaced), _TEXT_BYTES_AT_ONCE):
+        symbols = spaced[start : start + _TEXT_BYTES_AT_ONCE + _LONGEST_GRAM].astype(np.uint32)
+        grams = [symbols]
+        for length in range(1, _LONGEST_GRAM):
+            grams.append(grams[-1][:-1] << 8 | symbols[length:])
+        hashes = np.concatenate([some[:_TEXT_BYTES_AT_ONCE] for some in grams]) * _MULTIPLIER
+        counts += np.bincount(hashes >> (32 - _FEATURE_BITS), minlength=len(counts))
+    return counts
 
 
 def _fit_machines(examples: Sequence[_Features], sides: Sequence[np.ndarray]) -> np.ndarray:
