@@ -1,9 +1,7 @@
 """Small corpora for the text operators. All text here is made up for the tests."""
 
 import random
-import re
-from collections.abc import Callable, Hashable, Iterable, Sequence
-from itertools import combinations
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,19 +72,5 @@ AWKWARD_TEXTS = {
 }
 
 
-def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
-def smallest_linked(nodes: Iterable[Hashable], linked: Callable[..., bool]) -> dict:
-    """Each node's smallest connected node, by trying every pair."""
-    groups = {node: {node} for node in nodes}
-    for one, other in combinations(list(groups), 2):
-        if groups[one] is not groups[other] and linked(one, other):
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

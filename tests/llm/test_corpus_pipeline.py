@@ -6,8 +6,8 @@ import corpus_pipeline
 from epiledger.llm.documents import BENCHMARK, DOCUMENTS, LABELS
 from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows
+from tests.llm.brute_force import plain_pieces, sequences_of
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, junk, prose, with_clashing_columns
-from tests.llm.test_packing import plain_pieces, sequences_of
 
 ITEM, FOOTER = prose(500, 20), prose(501, 12)
 CLEAN = {n: prose(n, 150) for n in range(90) if n % 3} | {100: f"{prose(100, 150)}\n{FOOTER}"}

@@ -12,7 +12,8 @@ from epiledger.llm.edit_distance import EditComparer
 from epiledger.llm.line_dedup import dedup_lines, drop_repeated_lines, line_classes
 from epiledger.llm.tiles import with_tiles
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import AWKWARD_TEXTS, frame, prose, smallest_linked
+from tests.llm.brute_force import smallest_linked
+from tests.llm.corpus import AWKWARD_TEXTS, frame, prose
 
 
 def levenshtein(one: str, other: str) -> int:

@@ -2,9 +2,7 @@
 
 import math
 import random
-import struct
-import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -17,6 +15,7 @@ from epiledger.llm import packing
 from epiledger.llm.queries import VOCABULARY
 from epiledger.llm.tokens import BatchEncoder, tokenizer_file
 from tests.helpers import assert_same_rows
+from tests.llm.brute_force import plain_pieces, sequences_of
 from tests.llm.corpus import AWKWARD_TEXTS, frame, prose
 
 FRAGMENTS = [*" \n\t\x1c\x85  　aé日😀1!,\x00", "  ", " ", "'s", "the", "<|endoftext|>"]
@@ -37,28 +36,6 @@ def test_encoding_by_distinct_words_gives_the_tokenizers_ids(encoders, texts):
     assert [ids[low:high].tolist() for low, high in pairwise(offsets)] == expected
 
 
-def plain_pieces(texts: dict, capacity: int) -> list[tuple]:
-    tokenizer, pieces = Tokenizer.from_file(str(tokenizer_file(VOCABULARY))), []
-    for doc_id, text in texts.items():
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-        cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-        for number, (start, end) in enumerate(pairwise(cuts)):
-            crc = zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end]))
-            pieces.append((doc_id, number, start, end - start, crc, ids[start:end]))
-    return pieces
-
-
-def sequences_of(rows, capacity: int) -> dict:
-    """The pieces of each sequence in order, checked to be gapless and to fit."""
-    sequences = defaultdict(list)
-    for row in sorted(rows, key=lambda row: row.offset):
-        assert row.offset == sum(earlier.length for earlier in sequences[row.sequence_id])
-        assert row.offset + row.length <= capacity
-        sequences[row.sequence_id].append(row)
-    assert sorted(sequences) == list(range(len(sequences)))
-    return sequences
-
-
 def test_awkward_rows_survive_the_round_trip(awkward_docs):
     packed = packing.pack_pieces(packing.token_pieces(awkward_docs, tokenizer_file(VOCABULARY)))
     rows = packed.collect()

@@ -13,13 +13,14 @@ from epiledger.llm.decision_list import Condition, Rule, first_rule_that_holds,
 from epiledger.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from tests.helpers import assert_same_rows
 from tests.llm import corpus
+from tests.llm.brute_force import words_of
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
 def plain_base(text: str | None) -> tuple:
-    words = corpus.words_of(text)
-    lines = [line for line in (text or "").split("\n") if corpus.words_of(line)]
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
     counts = Counter(windows)
     repeated = {n + step for n, some in enumerate(windows) if counts[some] > 1 for step in range(3)}

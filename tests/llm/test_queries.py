@@ -14,9 +14,7 @@ from epiledger.llm.__main__ import NAMED_QUERIES, main
 from epiledger.llm.documents import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows
-from tests.llm.test_pseudonyms import passes_luhn
-from tests.llm.test_simhash import plain_groups
-from tests.llm.test_suffix_dedup import plain_removal
+from tests.llm.brute_force import passes_luhn, plain_groups, plain_removal
 
 TABLES = (DOCUMENTS, LABELS, BENCHMARK, PAGES)
 

@@ -5,24 +5,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 
 from epiledger.llm import simhash
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import AWKWARD_TEXTS, frame, prose, smallest_linked, words_of
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = ["".join(c.lower() if "A" <= c <= "Z" else c for c in word) for word in words_of(text)]
-    shingles = [words[i : i + 4] for i in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
-def plain_groups(texts: dict) -> list[tuple]:
-    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
-    roots = smallest_linked(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
-    return [(n, value - (value >> 63 << 64), roots[n]) for n, value in prints.items()]
+from tests.llm.brute_force import plain_groups, smallest_linked
+from tests.llm.corpus import AWKWARD_TEXTS, frame, prose
 
 
 def test_near_copies_in_tiles_far_smaller_than_their_group(spark, as_if_huge):

@@ -1,8 +1,6 @@
 """The sparse suffix array against counting every window of every text."""
 
 import random
-import re
-from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -12,25 +10,10 @@ from hypothesis import strategies as st
 from epiledger.llm.suffix_dedup import remove_repeats
 from epiledger.llm.suffix_sort import ByteStrings
 from tests.helpers import assert_same_rows
+from tests.llm.brute_force import plain_removal
 from tests.llm.corpus import AWKWARD_TEXTS, frame, prose
 
 
-def plain_removal(texts: dict, window: int) -> list[tuple]:
-    def windows(data: bytes) -> list[bytes]:
-        return [data[start : start + window] for start in range(len(data) - window + 1)]
-
-    encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    counts, rows = Counter(some for data in encoded.values() for some in windows(data)), []
-    for doc_id, data in encoded.items():
-        gone = bytearray(len(data))
-        for start, some in enumerate(windows(data)):
-            if counts[some] > 1:
-                gone[start : start + window] = b"x" * window
-        kept = bytes(byte for byte, mark in zip(data, gone) if not mark)
-        rows.append((doc_id, len(data), [run.span() for run in re.finditer(b"x+", gone)], kept))
-    return rows
-
-
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"seven b"])).map(b"".join)))
 def test_multikey_quicksort_sorts(strings):
