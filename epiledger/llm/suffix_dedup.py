@@ -10,12 +10,13 @@ the bytes of the windows that chose it. Equal windows then meet as suffixes, so
 3. Each bucket is sorted by multikey quicksort, and matched.
 4. Suffixes that could match across a boundary are cut to what they share with it, and equal ones
    merged. They go through steps 2 and 3 again facing the other way, which spreads those of a
-   frequent passage by what precedes it. The few that are still open then meet by anchor.
+   frequent passage by what precedes it. That is repeated until they fit one bucket; should they
+   stop shrinking before, they meet by anchor, which leaves no boundary either.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -70,30 +71,28 @@ def remove_repeats(
 def _repeats(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated bytes."""
     schema = from_arrow_schema(_FINDINGS)
-
-    def by_range(suffixes: DataFrame, size: int | None) -> DataFrame:
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        buckets = max(cores, math.ceil((size or 0) / bucket_bytes))
-        return suffixes.repartitionByRange(buckets, "ahead", "behind", "doc_id", "position")
-
-    def matched(buckets: DataFrame, mirrored: bool) -> DataFrame:
-        kernel = partial(_match_bucket, window=window, mirrored=mirrored)
-        return store(buckets.mapInArrow(kernel, schema), "suffix-matches")
-
     regions = _regions_with_shared_anchors(texts, window)
     suffixes = texts.join(_per_document(regions), "doc_id").mapInArrow(
         partial(_suffixes, window=window), schema
     )
-    size = regions.agg(F.sum(F.col("end") - F.col("start"))).first()[0]
-    forwards = matched(by_range(suffixes, size), mirrored=False)
-
-    suffixes = _turned_round(forwards, window)
-    size = suffixes.agg(F.sum(F.length("ahead") + F.length("behind"))).first()[0]
-    backwards = matched(by_range(suffixes, size), mirrored=True)
-
-    anchor = F.substring("ahead", 1, anchor_length(window))
-    remaining = matched(_turned_round(backwards, window).repartition(anchor), mirrored=False)
-    return forwards.union(backwards).union(remaining).where(F.col("start").isNotNull())
+    sizes = [regions.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0]
+    rounds = []
+    while True:
+        fewest = 1 if rounds else texts.sparkSession.sparkContext.defaultParallelism
+        buckets = max(fewest, math.ceil(sizes[-1] / bucket_bytes))
+        stalled = len(sizes) > 2 and 2 * sizes[-1] > sizes[-3]
+        if buckets == 1:
+            dealt = suffixes.coalesce(1)
+        elif stalled:
+            dealt = suffixes.repartition(buckets, F.substring("ahead", 1, anchor_length(window)))
+        else:
+            dealt = suffixes.repartitionByRange(buckets, "ahead", "behind", "doc_id", "position")
+        kernel = partial(_match_bucket, window=window, mirrored=len(rounds) % 2 == 1)
+        rounds.append(store(dealt.mapInArrow(kernel, schema), "suffix-matches"))
+        if buckets == 1 or stalled:
+            return reduce(DataFrame.union, rounds).where(F.col("start").isNotNull())
+        suffixes = _turned_round(rounds[-1], window)
+        sizes.append(suffixes.agg(F.sum(F.length("ahead") + F.length("behind"))).first()[0] or 0)
 
 
 def _regions_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:

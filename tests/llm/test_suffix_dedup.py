@@ -50,6 +50,11 @@ def test_frequent_passages_that_straddle_many_buckets(spark, as_if_huge, window)
     assert_same_rows(rows, plain_removal(texts, window))
 
 
+def test_buckets_so_small_that_every_suffix_stays_on_a_boundary(spark):
+    texts = {n: f"{prose(n, 6)} {prose(99, 50)} {prose(n + 50, 6)}" for n in range(6)}
+    assert_same_rows(remove_repeats(frame(spark, texts), 200, 300), plain_removal(texts, 200))
+
+
 def test_awkward_rows(awkward_docs):
     assert_same_rows(remove_repeats(awkward_docs), plain_removal(AWKWARD_TEXTS, 200))
 
