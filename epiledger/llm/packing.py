@@ -67,16 +67,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     counts = dict(pieces.groupBy("length").count().collect())
     slots = pieces.sparkSession.createDataFrame(_slots(plan_bins(counts, capacity)))
 
-    packed = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    ranked = ordered_scan(packed, ["length"], ["doc_id", "piece"], {"rank": F.lit(1)})
+    key = ["doc_id", "piece"]
+    ranked = ordered_scan(pieces.select("length", *key), ["length"], key, {"rank": F.lit(1)})
     place = F.col("rank") - F.col("first_rank")
     sequence = F.col("first_sequence") + F.call_function("div", place, F.col("per_bin"))
     offset = F.col("first_offset") + place % F.col("per_bin") * F.col("length")
-    return (
+    layout = (
         ranked.join(F.broadcast(slots), "length")
         .where((place >= 0) & (place < F.col("pieces")))
-        .select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))
+        .select(*key, sequence.alias("sequence_id"), offset.alias("offset"))
     )
+    return pieces.join(layout, key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
