@@ -22,7 +22,7 @@ from epiledger.llm.tokens import BatchEncoder
 from epiledger.operators.ordering import ordered_scan
 from epiledger.workspace import store
 
-_TEXT_BYTES_AT_ONCE = 8 * 1024**2
+_TEXT_BYTES_AT_ONCE = 2 * 1024**2
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 _SLOT_FIELDS = ("length", "first_rank", "pieces", "per_bin", "first_sequence", "first_offset")
 
