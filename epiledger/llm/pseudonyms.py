@@ -5,6 +5,7 @@ a secret key. So equal values get equal pseudonyms in all documents and runs, di
 never share one, and no table of values is kept or shuffled. The key undoes it.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -19,17 +20,46 @@ from epiledger.llm.feistel import Feistel
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 
+# A date is read in the first layout that fits, so a day comes before a slash only from the 13th.
+_DAY_BEFORE_SLASH = "dd/MM/yyyy"
+DATE_LAYOUTS = (
+    "yyyy-MM-dd",
+    "yyyy/MM/dd",
+    "dd.MM.yyyy",
+    "MM/dd/yyyy",
+    _DAY_BEFORE_SLASH,
+    "d MMMM yyyy",
+    "MMMM d, yyyy",
+)
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+_DATE_FIELDS = {
+    "yyyy": r"(?:19|20)\d\d",
+    "MMMM": _MONTHS,
+    "MM": "0[1-9]|1[0-2]",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+}
+# Three in five steps end a walk to a day after the 12th; all of these fail once in 10^25 times.
+_LONGEST_WALK = 64
+
+# Scripts without case, such as Chinese, put no space around a value, so they do not count here.
+_WORD_CHARACTER = r"[\p{LC}\p{N}]"
 _LETTERS_AND_DIGITS = (
     digits,
     ascii_lowercase,
     ascii_uppercase,
     "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
     "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+    "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
 )
 _KEEPING_HEX = (digits, "abcdef", "ABCDEF", ascii_lowercase[6:], ascii_uppercase[6:])
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _SPACED_ACCOUNT = r" [0-9A-Z]{4}(?: \d{4}){1,6}(?: \d{1,3})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
 
 
 @dataclass(frozen=True)
@@ -44,10 +74,12 @@ class Format:
 def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
     """Per row: `doc_id`, `text` with its personal data replaced, `n_replaced`, and their `kinds`.
 
-    See `FORMATS` for what is replaced. All else stays, numbers that fail validation too, and so
-    does the text's length. Values link however they are spelt: a card with or without spaces, a
-    date in any of its layouts. With `restore`, pseudonyms are turned back into their values.
-    Subkeys appear in the query plan, so guard plans and event logs as you guard the key.
+    See `FORMATS` for what is replaced. All else stays, numbers that fail validation too. Only a
+    date that names its month can change in length; its day is written without a leading zero.
+    Values link however they are spelt: a card with or without spaces, a date in any of the
+    `DATE_LAYOUTS` but day/month/year, which links within itself. With `restore`, pseudonyms are
+    turned back into their values. Subkeys appear in the query plan, so guard plans and event logs
+    as you guard the key.
 
     Every row is treated alone and in full, so null or repeated ids and other columns do not
     matter. A null or empty text stays so, with nothing replaced. An empty table gives no rows.
@@ -56,7 +88,8 @@ def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
         raise ValueError("the key must not be empty")
     text = F.col("text")
     anything = "|".join(f"(?:{format_.pattern})" for format_ in FORMATS)
-    standing_alone = rf"(?<![\p{{L}}\p{{N}}])(?:{anything})(?![\p{{L}}\p{{N}}])"
+    ending = rf"(?!{_WORD_CHARACTER})|(?=T\d\d:)"
+    standing_alone = f"(?<!{_WORD_CHARACTER})(?:{anything})(?:{ending})"
 
     def replacement(value: Column) -> Column:
         def attempt(format_: Format) -> Column:
@@ -138,27 +171,56 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
     return F.array_join(new.cast("array<string>"), ".")
 
 
+def _ipv6_address(value: Column, permute: Feistel) -> Column:
+    return _permute_characters(value, _KEEPING_HEX, permute)
+
+
 def _date(value: Column, permute: Feistel) -> Column:
-    """A real day becomes another, written in the same layout."""
-    iso = F.regexp_replace(value, r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1")
-    iso = F.regexp_replace(iso, r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2")
-    first_day, span = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
-    number = F.datediff(iso.try_cast("date"), first_day)
+    """A real day becomes another, written in the same layout.
 
-    def spelt(new: Column) -> Column:
-        day = F.date_add(first_day, new[0] * span + new[1])
-        return (
-            F.when(value.contains("."), F.date_format(day, "dd.MM.yyyy"))
-            .when(value.contains("/"), F.date_format(day, "MM/dd/yyyy"))
-            .otherwise(F.date_format(day, "yyyy-MM-dd"))
-        )
+    A day before a slash is permuted again and again until it cannot be taken for a month. Such
+    cycle walking permutes just those days (Black and Rogaway, "Ciphers with Arbitrary Finite
+    Domains", 2002).
+    """
+
+    def respelt(read: Column) -> Column:
+        def walked(day: Column, step: Column) -> Column:
+            ambiguous = (read["layout"] == _DAY_BEFORE_SLASH) & (F.day(day) <= 12)
+            return F.when((step == 1) | ambiguous, _permuted_day(day, permute)).otherwise(day)
+
+        day = F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), read["day"], walked)
+        return F.when(read["day"].isNotNull(), F.call_function("date_format", day, read["layout"]))
 
-    symbols = F.array(F.floor(number / span), number % span)
-    return F.when(number.isNotNull(), let(permute(symbols, F.lit(list(_DAY_RADICES))), spelt))
+    return let(F.coalesce(*(_read_date(value, layout) for layout in DATE_LAYOUTS)), respelt)
+
+
+def _date_pattern(layout: str) -> str:
+    """The pattern of a layout, with a group for each of its fields."""
+    return re.sub("[yMd]+", lambda field: f"({_DATE_FIELDS[field[0]]})", re.escape(layout))
+
+
+def _read_date(value: Column, layout: str) -> Column:
+    """If the value has that layout: the `layout`, and its `day` or null if there is no such day."""
+    pattern = f"^{_date_pattern(layout)}$"
+    fields = {
+        field[0]: F.regexp_extract(value, pattern, group)
+        for group, field in enumerate(re.findall("[yMd]+", layout), 1)
+    }
+    if "MMMM" in layout:
+        fields["M"] = F.array_position(F.lit(_MONTHS.split("|")), fields["M"]).cast("string")
+    day = F.concat_ws("-", fields["y"], fields["M"], fields["d"]).try_cast("date")
+    return F.when(value.rlike(pattern), F.struct(F.lit(layout).alias("layout"), day.alias("day")))
+
+
+def _permuted_day(day: Column, permute: Feistel) -> Column:
+    first_day, span = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
+    number = F.datediff(day, first_day)
+    symbols = permute(F.array(F.floor(number / span), number % span), F.lit(list(_DAY_RADICES)))
+    return let(symbols, lambda new: F.date_add(first_day, new[0] * span + new[1]))
 
 
 def _email(value: Column, permute: Feistel) -> Column:
-    """Latin letters and digits change, up to the top-level domain."""
+    """Digits and Latin, Greek and Cyrillic letters change, up to the top-level domain."""
     return _permute_part(value, r"^()(.*)(\.[^.]*)$", _LETTERS_AND_DIGITS, permute)
 
 
@@ -210,12 +272,17 @@ def _interleaved(gaps: Column, values: Column) -> Column:
 
 # Where patterns match at the same place, the earlier one wins.
 FORMATS = (
-    Format("email", r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
+    Format("email", r"[\p{LC}\d._%+-]{1,64}+@(?:[\p{LC}\d-]{1,63}\.){1,8}\p{LC}{2,24}", _email),
     Format("secret", rf"AKIA[0-9A-Z]{{16}}|{_SECRET_LABEL}(?=[A-Za-z_-]*+\d)[\w-]{{8,}}+", _secret),
     Format("iban", rf"[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}|{_SPACED_ACCOUNT})", _iban),
     Format("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
+    Format(
+        "ipv6_address",
+        f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
+        _ipv6_address,
+    ),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    Format("date", r"(?:19|20)\d\d-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/)(?:19|20)\d\d", _date),
+    Format("date", "|".join(map(_date_pattern, DATE_LAYOUTS)), _date),
     Format("social_security_number", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format(
         "phone",
