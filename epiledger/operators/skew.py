@@ -24,6 +24,8 @@ _DEFAULT_ROWS_PER_SALT = 1_000_000
 _SALT = "_salt"
 # Salts reach tasks by hash, so it takes several per task to even out their collisions.
 _SALTS_PER_TASK = 8
+# So many draws tell the size of a key that fills one salt to about 3%.
+_DRAWS_PER_SALT = 1000
 _HASH_ENTRY_BYTES = 40
 _MOST_PUSHED_VALUES = 100
 
@@ -91,20 +93,7 @@ def _measured_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str)
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
     """Give a frequent key several salts, its rows one of them each, and its lookup row all."""
-    tasks = shuffle_partitions(rows)
-    rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING, _DEFAULT_ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_SALTS_PER_TASK * tasks))
-    # No more than `tasks` keys can each exceed an even share of the rows: the broadcast's bound.
-    frequent = F.broadcast(
-        materialize(
-            rows.groupBy(key)
-            .count()
-            .where(F.col("count") > rows_per_salt)
-            .orderBy(F.desc("count"))
-            .limit(tasks)
-            .select(*key, salts.alias("_salts"))
-        )
-    )
+    frequent = F.broadcast(materialize(_frequent_keys(rows, key)))
 
     def salted(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         same_key = [F.col(f"side.{name}").eqNullSafe(F.col(f"frequent.{name}")) for name in key]
@@ -118,6 +107,28 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
     return spread.join(copies, [*key, _SALT], how).drop(_SALT)
 
 
+def _frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys that need several `_salts`.
+
+    Their sizes are estimated, since counting all keys would shuffle as many rows as the join.
+    That decides only which task a row goes to: all rows are joined whatever the estimate.
+    """
+    tasks = shuffle_partitions(rows)
+    rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING, _DEFAULT_ROWS_PER_SALT)
+    draws = min(_DRAWS_PER_SALT, rows_per_salt)
+    salts = F.least(F.ceil(F.col("count") / draws), F.lit(_SALTS_PER_TASK * tasks))
+    # No more than `tasks` keys can each exceed an even share of the rows: the broadcast's bound.
+    return (
+        rows.where(F.rand(0) < draws / rows_per_salt)
+        .groupBy(key)
+        .count()
+        .where(F.col("count") > draws)
+        .orderBy(F.desc("count"))
+        .limit(tasks)
+        .select(*key, salts.alias("_salts"))
+    )
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """About the memory that the rows take in a broadcast hash table."""
     size = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)

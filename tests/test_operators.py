@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from epiledger.ingest import resends
 from epiledger.operators import ordering
 from epiledger.operators.components import connected_components
-from epiledger.operators.skew import lookup_join, with_group_aggregates
+from epiledger.operators.skew import ROWS_PER_SALT_SETTING, lookup_join, with_group_aggregates
 from epiledger.sources.tables import DAILY_LINES
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -112,3 +112,13 @@ def test_resent_files_survive_colliding_hashes(spark, awkward_dir, monkeypatch):
     real_hash = resends._line_hash
     monkeypatch.setattr(resends, "_line_hash", lambda seed: real_hash(seed) if seed else F.lit(0))
     assert_same_rows(resends.find_resent_files(lines), expected)
+
+
+def test_an_estimated_hot_key_is_spread_and_every_row_is_joined(spark, as_if_huge):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows, lookup = spark.range(90_000).select("id", key), spark.range(90_000).toDF("key")
+    with settings(spark, {ROWS_PER_SALT_SETTING: "4000"}):
+        joined = lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
+        joined = joined.toPandas()
+    assert sorted(joined.id) == list(range(90_000))
+    assert joined[joined.key == 0].task.value_counts().max() < 15_000
