@@ -23,14 +23,15 @@ _NOWHERE = 0
 
 
 def nearest_names(wanted: DataFrame, listed: DataFrame) -> DataFrame:
-    """For each wanted `text`, the `name` whose listed `text` is nearest, and their `distance`.
+    """Add to each wanted row the `name` whose listed `text` is nearest its own, and the `distance`.
 
-    Ties go to the smallest name. A text with nothing within two edits gets no row.
+    Ties go to the smallest name. Both are null for a text with nothing within two edits.
     """
     entries = listed.groupBy("text").agg(F.min("name").alias("name"))
-    texts = entries.unionByName(wanted.select("text").distinct(), allowMissingColumns=True)
+    packed = wanted.select("text", F.struct("*").alias("row"))
+    texts = entries.unionByName(packed, allowMissingColumns=True)
     texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
-    variants = _variants(materialize(_with_forks(texts)))
+    variants = _variants(materialize(_with_forks(texts.drop("row"))))
     asked = variants.where(_is_wanted())
     # Most listed variants are not asked for; their hashes tell so before any text is shuffled.
     offered = lookup_join(
@@ -43,15 +44,16 @@ def nearest_names(wanted: DataFrame, listed: DataFrame) -> DataFrame:
         .agg(F.collect_list("entry").alias("entries"))
     )
     distance = F.levenshtein("text", "entry.text", MAX_EDITS)
-    return (
+    nearest = (
         lookup_join(asked, stand_ins, ["variant"])
-        .select("text", F.explode("entries").alias("entry"))
-        .select("text", distance.alias("distance"), "entry.name")
+        .select("id", "text", F.explode("entries").alias("entry"))
+        .select("id", distance.alias("distance"), "entry.name")
         .where(F.col("distance") >= 0)
-        .groupBy("text")
+        .groupBy("id")
         .agg(F.min(F.struct("distance", "name")).alias("best"))
-        .select("text", "best.name", "best.distance")
     )
+    answered = texts.where(_is_wanted()).join(nearest, "id", "left")
+    return answered.select("row.*", "best.name", "best.distance")
 
 
 def _is_wanted() -> Column:
@@ -89,7 +91,7 @@ def _with_forks(texts: DataFrame) -> DataFrame:
             F.first("entry", ignorenulls=True).alias("entry"),
             *(F.collect_list(side).alias(side) for side in ("forwards", "backwards")),
         )
-        .select("entry.*", "forwards", "backwards")
+        .select("id", "entry.*", "forwards", "backwards")
     )
 
 
@@ -105,7 +107,7 @@ def _variants(texts: DataFrame) -> DataFrame:
         texts.withColumn("first", F.explode(F.array_append("forwards", _NOWHERE)))
         .withColumn("second", F.explode(seconds))
         .where((second == _NOWHERE) | (second > first))
-        .select("text", "name", "first", "second", variant.alias("variant"))
+        .select("id", "text", "name", "first", "second", variant.alias("variant"))
         .withColumn("hash", F.xxhash64("variant"))
     )
 

@@ -27,13 +27,11 @@ def suggest_register_names(reports: DataFrame, register: DataFrame) -> DataFrame
     """
     listed = with_values(register, "location").select("location")
     reported = countries_only(reports).select("location").distinct()
-    unmatched = materialize(
-        reported.join(listed, "location", "left_anti").withColumn("text", _comparable())
-    )
+    unmatched = reported.join(listed, "location", "left_anti").withColumn("text", _comparable())
     nearest = nearest_names(
         unmatched, listed.select(F.col("location").alias("name"), _comparable().alias("text"))
     )
-    return lookup_join(unmatched, nearest, ["text"], "left").select(
+    return nearest.select(
         "location", F.col("name").alias("suggestion"), F.col("distance").alias("edit_distance")
     )
 

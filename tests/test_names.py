@@ -54,7 +54,7 @@ def test_nearest_names_are_exact_even_among_look_alikes(spark, seed):
     )
     expected = [(text, *nearest(text, listed)) for text in wanted]
     assert {distance for _, _, distance in expected} == {0, 1, 2, None}
-    assert_same_rows(found, [row for row in expected if row[1] is not None])
+    assert_same_rows(found, expected)
 
 
 def test_every_pair_of_short_texts_is_found_with_no_other_text_near(spark):
@@ -69,7 +69,7 @@ def test_every_pair_of_short_texts_is_found_with_no_other_text_near(spark):
     both = spark.createDataFrame(pairs, "text string, name string")
     found = nearest_names(both.select("text"), both.selectExpr("name", "name AS text"))
     expected = [(text, name, edit_distance(text, name)) for text, name in pairs]
-    assert_same_rows(found, [row for row in expected if row[2] <= 2])
+    assert_same_rows(found, [row if row[2] <= 2 else (row[0], None, None) for row in expected])
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
