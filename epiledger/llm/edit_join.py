@@ -11,6 +11,7 @@ is indexed.
 """
 
 import json
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -69,10 +70,20 @@ def segment_keys(edits: int, fineness: int = 1) -> Column:
 
 
 class EditJoin:
-    """The join over a stored table of `member`, `line`, `length` and its `segment_keys`, `keys`."""
+    """The join over a stored table of `member`, `length` and the line's `segment_keys`, `keys`.
 
-    def __init__(self, lines: DataFrame, edits: int, block_rows: int):
-        self._lines, self._edits, self._block_rows = lines, edits, block_rows
+    `with_line` adds `line` and `length` to rows that have a `member`. It is called at most twice.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        with_line: Callable[[DataFrame], DataFrame],
+        edits: int,
+        block_rows: int,
+    ):
+        self._lines, self._with_line = lines, with_line
+        self._edits, self._block_rows = edits, block_rows
 
     def links(self) -> DataFrame:
         """Pairs of members that connect all near lines.
@@ -83,19 +94,21 @@ class EditJoin:
         buckets, family_links = self._buckets(entries), None
         if self._has_crowds(buckets, _FINER_CUTS[0]):
             crowd, rest = self._split(entries, buckets, _FINER_CUTS[0])
-            family_links = self._links_between_neighbours(crowd)
+            # Crowds only shrink from here on, so these texts serve every later cut.
+            texts = store(self._with_line(crowd.select("member").distinct()), "crowded-lines")
+            family_links = self._links_between_neighbours(texts)
             entries = rest.union(_with_families_only_probing(crowd, family_links))
             buckets = self._buckets(entries)
             for fineness in _FINER_CUTS:
                 if not self._has_crowds(buckets, fineness):
                     break
                 crowd, rest = self._split(entries, buckets, fineness)
-                entries = rest.union(self._indexed_by_rare_segments(crowd, fineness))
+                entries = rest.union(self._indexed_by_rare_segments(crowd, texts, fineness))
                 buckets = self._buckets(entries)
 
         memberships = F.collect_list(F.struct("tile", "indexed")).alias("tiles")
         tiles = store(with_tiles(entries, buckets).groupBy("member").agg(memberships), "line-tiles")
-        links = self._verified(self._lines.join(tiles, "member").select("*", F.inline("tiles")))
+        links = self._verified(self._with_line(tiles).select("*", F.inline("tiles")))
         return links if family_links is None else links.union(family_links)
 
     def _entries(self, lines: DataFrame, keys: Column | str, fineness: int) -> DataFrame:
@@ -124,23 +137,23 @@ class EditJoin:
         crowd = store(marked.where(F.isnotnull("blocks")).select(_ENTRY), "crowded-keys")
         return crowd, marked.where(F.isnull("blocks")).select(_ENTRY)
 
-    def _lines_of(self, crowd: DataFrame) -> DataFrame:
-        return self._lines.drop("keys").join(crowd.select("member"), "member", "left_semi")
-
-    def _links_between_neighbours(self, crowd: DataFrame) -> DataFrame:
+    def _links_between_neighbours(self, texts: DataFrame) -> DataFrame:
         """Links within overlapping runs of the sorted lines, which connect a numbered series."""
         run = F.floor(F.col("place") * 2 / self._block_rows)
-        in_order = with_position(self._lines_of(crowd), ["line"], "place")
+        in_order = with_position(texts, ["line"], "place")
         tiled = in_order.withColumn("tile", F.explode(F.array(run, run + 1)))
         return self._verified(tiled.withColumn("indexed", F.lit(True)))
 
-    def _indexed_by_rare_segments(self, crowd: DataFrame, fineness: int) -> DataFrame:
+    def _indexed_by_rare_segments(
+        self, crowd: DataFrame, texts: DataFrame, fineness: int
+    ) -> DataFrame:
         """Index lines by the part that varies: any `edits + 1` of their finer segments will do.
 
         A line that has so many rare ones goes on only probing its crowded keys, for the sake of
         the lines that have not.
         """
-        spread = self._lines_of(crowd).repartition(shuffle_partitions(crowd), "member")
+        texts = texts.join(crowd.select("member"), "member", "left_semi")
+        spread = texts.repartition(shuffle_partitions(crowd), "member")
         finer = self._entries(spread, segment_keys(self._edits, fineness), fineness)
         finer = store(finer, "finer-keys")
         holders = finer.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")

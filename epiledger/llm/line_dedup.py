@@ -1,9 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or within a few edits.
 
-Equal lines are merged first, within each task and then across them, so a line that fills a third of
-the corpus is one row from then on. The distinct ones are linked by `edit_join`.
+Equal lines are merged first by their SHA-256, within each task and then across them, so a line that
+fills a third of the corpus is one row from then on. The distinct ones are linked by `edit_join`.
+They travel as a place and a few hashes; only those with a candidate have their text fetched.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from epiledger.llm.expressions import let
 from epiledger.operators.components import connected_components
 from epiledger.workspace import store
 
+_BLOCK_ROWS = 512
+
 
 def dedup_lines(docs: DataFrame, edits: int = 3, min_chars: int = 32) -> DataFrame:
     """Per document: `doc_id`, `text` without its repeated lines, `n_lines` and `n_removed`.
@@ -40,7 +45,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 3, min_chars: int = 32) ->
 
 
 def line_classes(
-    docs: DataFrame, edits: int = 3, min_chars: int = 32, block_rows: int = 512
+    docs: DataFrame, edits: int = 3, min_chars: int = 32, block_rows: int = _BLOCK_ROWS
 ) -> DataFrame:
     """Per distinct `line` with a word: its `first` place, and the first place of its class, `root`.
 
@@ -49,6 +54,12 @@ def line_classes(
     deletions or replacements make them equal. A class is all that links reach. A task compares
     about two blocks of `block_rows` lines at a time.
     """
+    classes = _with_line(docs, _classes(docs, edits, min_chars, block_rows))
+    return classes.select("line", F.col("member").alias("first"), "root")
+
+
+def _classes(docs: DataFrame, edits: int, min_chars: int, block_rows: int) -> DataFrame:
+    """Each distinct line's first place, as `member`, and its `root`."""
     if not 0 <= edits <= MOST_EDITS or min_chars < 4 * (edits + 1):
         raise ValueError(f"edits must be 0 to {MOST_EDITS}, and min_chars 4 for each segment")
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
@@ -56,26 +67,44 @@ def line_classes(
         id_and_text(docs)
         .select("doc_id", numbered)
         .where(F.col("line").rlike(WORD))
-        .groupBy("line")
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("member"))
         .withColumn("length", F.length("line"))
-        .withColumn("keys", F.when(F.col("length") >= min_chars, segment_keys(edits))),
+        .withColumn("keys", F.when(F.col("length") >= min_chars, segment_keys(edits)))
+        .groupBy(F.unhex(F.sha2("line", 256)), "length")
+        .agg(F.min(F.struct("doc_id", "line_no")).alias("member"), F.first("keys").alias("keys"))
+        .select("member", "length", "keys"),
         "lines",
     )
-    roots = connected_components(EditJoin(lines, edits, block_rows).links())
-    return lines.join(roots.withColumnRenamed("node", "member"), "member", "left").select(
-        "line", F.col("member").alias("first"), F.coalesce("root", "member").alias("root")
+    links = EditJoin(lines, partial(_with_line, docs), edits, block_rows).links()
+    roots = connected_components(links).withColumnRenamed("node", "member")
+    return lines.join(roots, "member", "left").select(
+        "member", F.coalesce("root", "member").alias("root")
+    )
+
+
+def _with_line(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the `line` at each row's `member`, and its `length`. A document is split only once."""
+    wanted = places.groupBy(F.col("member.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct(*places.columns)).alias("places")
     )
 
+    def filled(lines: Column) -> Column:
+        return F.transform(
+            "places", lambda place: place.withField("line", lines[place["member"]["line_no"]])
+        )
+
+    found = id_and_text(docs).join(wanted, "doc_id")
+    fetched = found.select(F.inline(let(F.split("text", "\n"), filled)))
+    return fetched.withColumn("length", F.length("line"))
+
 
 def _with_cleaned_text(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Each document as the struct `row`, beside its new `text`, `n_lines` and `n_removed`."""
     docs = one_row_per_id(docs)
     firsts = (
-        line_classes(docs, edits, min_chars)
-        .where(F.col("first") == F.col("root"))
-        .groupBy(F.col("first.doc_id").alias("doc_id"))
-        .agg(F.collect_list("first.line_no").alias("firsts"))
+        _classes(docs, edits, min_chars, _BLOCK_ROWS)
+        .where(F.col("member") == F.col("root"))
+        .groupBy(F.col("member.doc_id").alias("doc_id"))
+        .agg(F.collect_list("member.line_no").alias("firsts"))
     )
 
     def staying(lines: Column) -> Column:

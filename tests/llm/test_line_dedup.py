@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epiledger.llm import edit_join
+from epiledger.llm import edit_join, line_dedup
 from epiledger.llm.edit_distance import EditComparer
 from epiledger.llm.line_dedup import dedup_lines, drop_repeated_lines, line_classes
 from epiledger.llm.tiles import with_tiles
+from epiledger.workspace import store
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import smallest_linked
 from tests.llm.corpus import AWKWARD_TEXTS, frame, prose
@@ -133,6 +134,22 @@ def test_the_first_of_each_class_stays_and_so_do_blank_lines(spark):
     )
 
 
+def test_no_copy_of_the_text_is_stored(spark, monkeypatch):
+    types = []
+
+    def recording(rows, purpose):
+        types.append(rows.schema.simpleString())
+        return store(rows, purpose)
+
+    for module in (line_dedup, edit_join):
+        monkeypatch.setattr(module, "store", recording)
+    texts = {1: f"{prose(1, 30)}\n{prose(2, 30)}", 2: f"\n{prose(3, 30)}\n{prose(2, 30)}!"}
+    assert_same_rows(
+        dedup_lines(frame(spark, texts)), [(1, texts[1], 2, 0), (2, f"\n{prose(3, 30)}", 3, 1)]
+    )
+    assert types and not any("string" in stored for stored in types)
+
+
 def test_awkward_rows(awkward_docs):
     expected = {
         n: (n, text, 0 if text is None else text.count("\n") + 1, 0)
