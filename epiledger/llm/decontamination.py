@@ -8,6 +8,7 @@ chance of at least `t * q / (q + w - 1)`, however the item is scattered. Each pa
 this how many permutations must agree. Candidates are verified on their words.
 
 The documents are never shuffled. The items come to them in shards of bounded size, a pass each.
+A shard's findings are stored before the next is indexed, so only one index is alive at a time.
 """
 
 import math
@@ -63,7 +64,8 @@ def find_leaks(
     def leaks_of(shard: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64("item_id"), shards) == shard).toArrow()
         index = _ItemIndex(some, shingle_words, threshold)
-        return docs.mapInArrow(lambda batches: index.search(batches), from_arrow_schema(_LEAKS))
+        found = docs.mapInArrow(lambda batches: index.search(batches), from_arrow_schema(_LEAKS))
+        return store(found, "leaks")
 
     return reduce(DataFrame.union, map(leaks_of, range(shards)))
 
@@ -91,8 +93,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame, **search: float) -> DataFrame:
     """The documents, with all their columns, in which `find_leaks` finds no item."""
     docs = one_row_per_id(docs)
-    leaking = store(find_leaks(docs, items, **search).select("doc_id").distinct(), "leaking")
-    return docs.join(leaking, "doc_id", "left_anti")
+    return docs.join(find_leaks(docs, items, **search).select("doc_id"), "doc_id", "left_anti")
 
 
 class _ItemIndex:

@@ -5,8 +5,10 @@ import random
 import pytest
 import regex
 
+from epiledger.llm import decontamination
 from epiledger.llm.decontamination import contamination_report, drop_contaminated, find_leaks
 from epiledger.llm.documents import BENCHMARK
+from epiledger.workspace import store
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import AWKWARD_TEXTS, frame, physical_plan, prose, with_clashing_columns
 
@@ -27,8 +29,21 @@ def benchmark(spark, rows):
     return spark.createDataFrame(list(rows), BENCHMARK.schema)
 
 
-@pytest.mark.parametrize("shard_bytes", [64 * 1024**2, 20_000])
-def test_items_of_all_sizes_whole_cut_scattered_and_restyled(spark, shard_bytes):
+@pytest.fixture
+def searches(monkeypatch) -> list[str]:
+    """Records the plan of each shard's pass over the documents."""
+    plans = []
+
+    def recording(rows, purpose):
+        plans.append(physical_plan(rows))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "store", recording)
+    return plans
+
+
+@pytest.mark.parametrize(("shard_bytes", "shards"), [(64 * 1024**2, 1), (20_000, 3)])
+def test_items_of_all_sizes_whole_cut_scattered_and_restyled(spark, searches, shard_bytes, shards):
     chance = random.Random(4)
     items = {n: prose(1000 + n, [5, 6, 9, 14, 30, 60, 400][n % 7]) for n in range(42)}
     texts = {}
@@ -48,7 +63,9 @@ def test_items_of_all_sizes_whole_cut_scattered_and_restyled(spark, shard_bytes)
     docs = frame(spark, texts)
     leaks = find_leaks(docs, benchmark(spark, items.items()), shard_bytes=shard_bytes)
     assert_same_rows(leaks, expected)
-    assert "Exchange" not in physical_plan(leaks)
+    assert len(searches) == shards and all("MapInArrow" in plan for plan in searches)
+    assert not any("Exchange" in plan for plan in [*searches, physical_plan(leaks)])
+    assert "MapInArrow" not in physical_plan(leaks), "the result must not keep an index alive"
 
 
 def test_short_copies_that_share_a_block_are_all_found(spark):
