@@ -31,10 +31,11 @@ _ALL_LANES = np.uint64(2**64 - 1)
 _PLANES_PER_CHECK = 8
 _COMPARISONS_AT_ONCE = 16_384
 _SHINGLES_AT_ONCE = 65_535
+_BLOCK_ROWS = 1024
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 4, radius: int = 4, block_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 4, radius: int = 4, block_rows: int = _BLOCK_ROWS
 ) -> DataFrame:
     """Per document: `doc_id`, its 64-bit `fingerprint`, and `component_id`.
 
@@ -45,33 +46,22 @@ def simhash_groups(
     full. Null and repeated ids are settled by `one_row_per_id`, other columns are ignored, and an
     empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 <= radius < BITS:
-        raise ValueError(f"shingles need a word, and the radius must be from 0 to {BITS - 1}")
-    prints = store(fingerprints(one_row_per_id(id_and_text(docs)), shingle_words), "fingerprints")
-    distinct = store(
-        prints.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("member"), F.count("*").alias("copies")
-        ),
-        "distinct-fingerprints",
-    )
-    parts = parts_for(distinct.count(), radius, block_rows)
-    roots = connected_components(_near_links(distinct.drop("copies"), parts, radius, block_rows))
-    groups = (
-        distinct.join(roots.withColumnRenamed("node", "member"), "member", "left")
-        .where(F.col("root").isNotNull() | (F.col("copies") > 1))
-        .select("fingerprint", F.coalesce("root", "member").alias("root"))
-    )
+    texts = one_row_per_id(id_and_text(docs))
+    prints, groups = _prints_and_groups(texts, shingle_words, radius, block_rows)
     return lookup_join(prints, groups, ["fingerprint"], "left").select(
         "doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Of each of the `simhash_groups`, the row with the smallest `doc_id`, with all its columns."""
+    """Of each of the `simhash_groups`, the row with the smallest `doc_id`, with all its columns.
+
+    The ids that go are stored, so Spark knows their size and shuffles no text if they are few.
+    """
     docs = one_row_per_id(docs)
-    groups = simhash_groups(docs, shingle_words, radius)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    prints, groups = _prints_and_groups(docs, shingle_words, radius, _BLOCK_ROWS)
+    later = lookup_join(prints, groups, ["fingerprint"]).where(F.col("doc_id") != F.col("root"))
+    return docs.join(store(later.select("doc_id"), "near-duplicates"), "doc_id", "left_anti")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -108,6 +98,29 @@ def table_masks(parts: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _prints_and_groups(
+    docs: DataFrame, shingle_words: int, radius: int, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """All `fingerprints`, and the `root` of each `fingerprint` in a group of several documents."""
+    if shingle_words < 1 or not 0 <= radius < BITS:
+        raise ValueError(f"shingles need a word, and the radius must be from 0 to {BITS - 1}")
+    prints = store(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = store(
+        prints.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("member"), F.count("*").alias("copies")
+        ),
+        "distinct-fingerprints",
+    )
+    parts = parts_for(distinct.count(), radius, block_rows)
+    roots = connected_components(_near_links(distinct.drop("copies"), parts, radius, block_rows))
+    groups = (
+        distinct.join(roots.withColumnRenamed("node", "member"), "member", "left")
+        .where(F.col("root").isNotNull() | (F.col("copies") > 1))
+        .select("fingerprint", F.coalesce("root", "member").alias("root"))
+    )
+    return prints, groups
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> np.int64:
     words = text.lower().split()
     shifted = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
