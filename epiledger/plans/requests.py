@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.parsing import parse_date
 from epiledger.operators.filters import dated_within, with_values
 from epiledger.operators.lines import with_parsed
+from epiledger.operators.partitioning import spread_locations
 from epiledger.operators.series import by_date, series_of, so_far
 from epiledger.operators.skew import lookup_join
 from epiledger.study import STUDY_WINDOW, DateRange, Refusal
@@ -59,12 +60,14 @@ def _running_totals(reports: DataFrame, locations: DataFrame, window: DateRange)
         with_values(dated_within(reports, window), "location", "new_deaths")
         .groupBy("location", "report_date")
         .agg(F.count("*").alias("rows"), F.sum("new_deaths").alias("deaths"))
-        .join(locations, "location", "left_semi")
     )
+    # A semi-join would be moved ahead of the sums, and send a location's raw rows to one task.
+    asked_for = spread_locations(locations, reports)
+    wanted = spread_locations(daily, reports).join(asked_for, "location")
     running = F.struct(*(F.sum(name).over(so_far()).alias(name) for name in ("rows", "deaths")))
     next_day = F.coalesce(F.lead("report_date").over(by_date()), F.lit(window.day_after))
     return (
-        daily.withColumn("stretch", F.array_repeat(running, F.datediff(next_day, "report_date")))
+        wanted.withColumn("stretch", F.array_repeat(running, F.datediff(next_day, "report_date")))
         .groupBy("location")
         .agg(
             F.min("report_date").alias("first_day"),
