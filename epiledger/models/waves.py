@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.dates import delay_days
 from epiledger.functions.measures import median_of
 from epiledger.operators.filters import with_values
+from epiledger.operators.partitioning import spread_locations
 from epiledger.operators.recursion import SeriesBatch, map_series
 from epiledger.operators.series import by_date, days_around
 
@@ -55,7 +56,8 @@ def epidemic_waves(reports: DataFrame, as_of: date | None = None) -> DataFrame:
         .when(F.date_add("next_due", SILENCE_DAYS) < F.lit(as_of), "stopped_reporting")
         .otherwise("ongoing")
     )
-    waves = map_series(_smoothed(_calendar_days(daily)), _waves, _WAVES)
+    days = _calendar_days(spread_locations(daily, reports))
+    waves = map_series(_smoothed(days), _waves, _WAVES)
     return waves.withColumn("status", status).drop("has_fallen", "next_due")
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiledger.models.waves import epidemic_waves
 from epiledger.operators.partitioning import ROWS_PER_TASK_SETTING
 from epiledger.plans.requests import answer_requests
 from epiledger.sources.tables import RANGE_REQUESTS
@@ -83,3 +84,7 @@ def test_a_busy_location_is_summed_before_it_meets_the_requests(spark, reports,
         )
         answers = answer_requests(requests, busy).where(F.col("report_rows") > 0)
         assert_same_rows(answers, [(7, 3 * LOCATIONS, 3 * LOCATIONS)])
+
+
+def test_waves_are_found_in_small_tasks(spark, reports):
+    assert_small_tasks(spark, epidemic_waves, reports)
