@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.measures import MILLION, non_negative, per_million
 from epiledger.operators.population import inhabited_places
 from epiledger.operators.series import by_date, so_far, trailing_week, with_running_cases
-from epiledger.operators.totals import daily_cases, daily_figures
+from epiledger.operators.totals import case_series, daily_cases, figure_series
 
 # How infectious a case is, relatively, 1 to 7 days after it is reported.
 GENERATION_WEIGHTS = (1, 2, 3, 4, 3, 2, 1)
@@ -23,7 +23,7 @@ def doubling_time(reports: DataFrame) -> DataFrame:
     sorting the level in among the days. A day asks its own stretch and each earlier one, so the
     work grows with the number of corrections rather than with the square of the days.
     """
-    days = with_running_cases(daily_cases(reports)).withColumn(
+    days = with_running_cases(case_series(reports)).withColumn(
         "own_stretch", F.count_if(F.col("cases") < 0).over(so_far())
     )
     asks, own, total = F.col("asks"), F.col("own_stretch"), F.col("total_cases")
@@ -107,7 +107,7 @@ def reproduction_number(
 
     pressure = sum(map(contribution, range(1, len(week_weights) + 1))) / sum(weights)
     return (
-        daily_cases(reports)
+        case_series(reports)
         .withColumns({"cases": non_negative("cases"), "week_weights": F.lit(week_weights)})
         .select(
             "location",
@@ -129,7 +129,7 @@ def case_death_lag(reports: DataFrame, max_lag: int = 21) -> DataFrame:
         for name, alias in (("report_date", "later_dates"), ("deaths", "later_deaths"))
     ]
     pairs = (
-        daily_figures(reports)
+        figure_series(reports)
         .select("location", "report_date", "cases", *ahead)
         .select("*", F.posexplode("later_dates").alias("index", "later_date"))
         .select(

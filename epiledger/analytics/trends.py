@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.measures import per_million, ratio_to_positive
 from epiledger.operators.filters import with_values
+from epiledger.operators.partitioning import spread_locations
 from epiledger.operators.population import with_population
 from epiledger.operators.series import (
     by_date,
@@ -14,7 +15,7 @@ from epiledger.operators.series import (
     weeks_before,
     with_running_cases,
 )
-from epiledger.operators.totals import daily_cases, daily_figures, weekly_figures
+from epiledger.operators.totals import case_series, figure_series, weekly_figures
 
 
 def cumulative_series(reports: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def cumulative_series(reports: DataFrame) -> DataFrame:
     """
     last_covered = F.coalesce(F.date_sub(F.lead("report_date").over(by_date()), 1), "report_date")
     days = (
-        daily_figures(reports)
+        figure_series(reports)
         .withColumns(
             {
                 "total_cases": F.sum("cases").over(so_far()),
@@ -49,7 +50,7 @@ def cumulative_series(reports: DataFrame) -> DataFrame:
 
 def rolling_weekly_average(reports: DataFrame, register: DataFrame) -> DataFrame:
     """Mean daily cases over the seven calendar days up to each reported day; gaps count as 0."""
-    averages = daily_cases(reports).select(
+    averages = case_series(reports).select(
         "location",
         "report_date",
         F.count("*").over(trailing_week()).cast("int").alias("days_reported"),
@@ -72,7 +73,7 @@ def weekday_adjusted_cases(reports: DataFrame, min_weeks: int = 4) -> DataFrame:
     around = F.sum("week_total").over(weekday)
     measurable = (F.count("week_total").over(weekday) >= min_weeks) & (own > 0) & (around > 0)
     return (
-        daily_cases(reports)
+        case_series(reports)
         .withColumn("week_total", whole_week)
         .withColumn("weekday_factor", F.when(measurable, 7.0 * own / around).otherwise(1.0))
         .withColumn("adjusted_cases", F.col("cases") / F.col("weekday_factor"))
@@ -86,14 +87,14 @@ def weekly_growth(reports: DataFrame) -> DataFrame:
     def growth(count: str) -> Column:
         return ratio_to_positive(F.col(count), weeks_before(count))
 
-    return weekly_figures(reports).withColumns(
+    return spread_locations(weekly_figures(reports), reports).withColumns(
         {"case_growth": growth("cases"), "death_growth": growth("deaths")}
     )
 
 
 def case_peaks(reports: DataFrame) -> DataFrame:
     """The first day of each location's greatest seven-day count, and where the count stands now."""
-    counts = daily_cases(reports).withColumn("count", F.sum("cases").over(trailing_week()))
+    counts = case_series(reports).withColumn("count", F.sum("cases").over(trailing_week()))
     highest_then_earliest = F.struct("count", -F.unix_date("report_date"))
     peaks = counts.groupBy("location").agg(
         F.max_by("report_date", highest_then_earliest).alias("peak_date"),
@@ -110,7 +111,7 @@ def aligned_trajectories(
 ) -> DataFrame:
     """Running case totals by days since the total first reached the threshold."""
     day_zero = F.min(F.when(F.col("total_cases") >= threshold, F.col("report_date"))).over(so_far())
-    aligned = with_running_cases(daily_cases(reports)).select(
+    aligned = with_running_cases(case_series(reports)).select(
         "location",
         "report_date",
         F.datediff("report_date", day_zero).alias("days_since"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.dates import days_since
 from epiledger.functions.measures import non_negative, total_where
 from epiledger.operators.series import weeks_before
-from epiledger.operators.totals import daily_cases
+from epiledger.operators.totals import case_series
 
 SURGE_FEATURES = ("level", "low_level", "growth", "earlier_growth", "missing_days", "backlog")
 FORECAST_FEATURES = (
@@ -34,8 +34,7 @@ def weekly_features(reports: DataFrame, week_end: date) -> DataFrame:
     """`cases` and the features per location and week, in weeks that end on `week_end`'s weekday."""
     day_of_week = F.pmod(days_since(week_end) - 1, 7)
     weekly = (
-        daily_cases(reports)
-        .repartition("location")
+        case_series(reports)
         .groupBy("location", F.date_sub("report_date", day_of_week).alias("week_start"))
         .agg(
             F.sum("cases").alias("cases"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.dates import days_since
 from epiledger.operators.filters import dated_within
 from epiledger.operators.series import series_of, with_running_cases
-from epiledger.operators.totals import daily_cases
+from epiledger.operators.totals import case_series
 from epiledger.study import STUDY_WINDOW, DateRange
 
 # Limits of the final size, in multiples of the greatest total; of the growth rate; of the midpoint.
@@ -35,7 +35,7 @@ def fit_logistic_curves(
     """
     fit = F.arrow_udf(_fit_batch, ", ".join(f"{name} double" for name in _FIELDS))
     return (
-        with_running_cases(daily_cases(dated_within(reports, window)))
+        with_running_cases(case_series(dated_within(reports, window)))
         .groupBy("location")
         .agg(
             F.count("*").cast("int").alias("days_used"),

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from epiledger.operators.recursion import SeriesBatch, map_series
-from epiledger.operators.totals import daily_cases
+from epiledger.operators.totals import case_series
 
 
 def smoothed_case_trend(
@@ -30,4 +30,4 @@ def smoothed_case_trend(
         return batch.rows.append_column("level", [level]).append_column("trend", [trend])
 
     schema = "location string, report_date date, cases bigint, level double, trend double"
-    return map_series(daily_cases(reports), smooth, schema)
+    return map_series(case_series(reports), smooth, schema)

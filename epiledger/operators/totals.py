@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.dates import week_start
 from epiledger.functions.measures import total
 from epiledger.operators.filters import with_values
+from epiledger.operators.partitioning import spread_locations
 
 DAY_KEY = ["location", "report_date"]
 
@@ -55,3 +56,13 @@ def cases_per(reports: DataFrame, period: Column | str) -> DataFrame:
 def daily_cases(reports: DataFrame) -> DataFrame:
     """`cases` per location and reported `report_date`."""
     return cases_per(reports, "report_date")
+
+
+def case_series(reports: DataFrame) -> DataFrame:
+    """The `daily_cases`, partitioned for windows over each location's days."""
+    return spread_locations(daily_cases(reports), reports)
+
+
+def figure_series(reports: DataFrame) -> DataFrame:
+    """The `daily_figures`, partitioned for windows over each location's days."""
+    return spread_locations(daily_figures(reports), reports)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.dates import delay_days
 from epiledger.functions.measures import median_of, non_negative, total, total_where
 from epiledger.operators.series import days_around, with_running_cases
-from epiledger.operators.totals import daily_cases
+from epiledger.operators.totals import case_series
 
 
 def quality_profile(reports: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def backlog_spikes(
         F.collect_list("cases").over(days_around(1, reach_days)),
     )
     return (
-        daily_cases(reports)
+        case_series(reports)
         .withColumn("neighbours", neighbours)
         .withColumn("neighbour_days", F.size("neighbours"))
         .where((F.col("cases") >= min_cases) & (F.col("neighbour_days") >= min_neighbours))
@@ -73,7 +73,7 @@ def absorb_negative_corrections(reports: DataFrame) -> DataFrame:
     from_day_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous_total = F.lead("adjusted_total", default=0).over(backwards)
     return (
-        with_running_cases(daily_cases(reports))
+        with_running_cases(case_series(reports))
         .withColumn("adjusted_total", non_negative(F.min("total_cases").over(from_day_on)))
         .withColumn("adjusted_cases", F.col("adjusted_total") - previous_total)
         .select("location", "report_date", "cases", "adjusted_cases", "adjusted_total")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.dates import delay_days
 from epiledger.functions.measures import total, total_where
 from epiledger.operators.filters import with_values
+from epiledger.operators.partitioning import spread_locations
 from epiledger.operators.series import by_date
 from epiledger.study import STUDY_WINDOW, DateRange
 
@@ -20,7 +21,8 @@ def reporting_gaps(reports: DataFrame, window: DateRange = STUDY_WINDOW) -> Data
     )
     next_report = F.coalesce(F.lead("report_date").over(by_date()), F.lit(window.day_after))
     return (
-        days.select(
+        spread_locations(days, reports)
+        .select(
             "location",
             F.greatest(F.date_add("report_date", 1), F.lit(window.start)).alias("gap_start"),
             F.date_sub(next_report, 1).alias("gap_end"),

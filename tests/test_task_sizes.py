@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiledger.analytics import dynamics, trends
+from epiledger.models.smoothing import smoothed_case_trend
 from epiledger.models.waves import epidemic_waves
 from epiledger.operators.partitioning import ROWS_PER_TASK_SETTING
 from epiledger.plans.requests import answer_requests
+from epiledger.quality import anomalies, timeliness
 from epiledger.sources.tables import RANGE_REQUESTS
 from tests.helpers import assert_same_rows, day, settings
 
@@ -88,3 +91,19 @@ def test_a_busy_location_is_summed_before_it_meets_the_requests(spark, reports,
 
 def test_waves_are_found_in_small_tasks(spark, reports):
     assert_small_tasks(spark, epidemic_waves, reports)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dynamics.doubling_time,
+        dynamics.case_death_lag,
+        trends.cumulative_series,
+        trends.weekly_growth,
+        anomalies.absorb_negative_corrections,
+        timeliness.reporting_gaps,
+        smoothed_case_trend,
+    ],
+)
+def test_series_are_ordered_in_small_tasks(spark, reports, job):
+    assert_small_tasks(spark, job, reports)
