@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.measures import MILLION, non_negative, per_million
 from epiledger.operators.population import inhabited_places
 from epiledger.operators.series import by_date, so_far, trailing_week, with_running_cases
-from epiledger.operators.totals import case_series, daily_cases, figure_series
+from epiledger.operators.totals import case_series, figure_series
 
 # How infectious a case is, relatively, 1 to 7 days after it is reported.
 GENERATION_WEIGHTS = (1, 2, 3, 4, 3, 2, 1)
@@ -54,7 +54,7 @@ def high_incidence_episodes(
 
     `ongoing` is true if the run lasts until the location's last reported day.
     """
-    spells = _constant_count_spells(daily_cases(reports), span_days)
+    spells = _constant_count_spells(case_series(reports), span_days)
     high = F.col("count") * MILLION >= F.col("population") * threshold
     return (
         spells.join(inhabited_places(register), "location")

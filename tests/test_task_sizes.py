@@ -14,7 +14,7 @@ from epiledger.operators.partitioning import ROWS_PER_TASK_SETTING
 from epiledger.plans.requests import answer_requests
 from epiledger.quality import anomalies, timeliness
 from epiledger.sources.tables import RANGE_REQUESTS
-from tests.helpers import assert_same_rows, day, settings
+from tests.helpers import assert_same_rows, day, register_frame, settings
 
 LOCATIONS, DAYS, ROWS_PER_TASK = 240, 50, 1000
 SMALL_TASKS = {
@@ -107,3 +107,8 @@ def test_waves_are_found_in_small_tasks(spark, reports):
 )
 def test_series_are_ordered_in_small_tasks(spark, reports, job):
     assert_small_tasks(spark, job, reports)
+
+
+def test_episodes_stay_in_small_tasks_when_the_register_is_not_broadcast(spark, reports):
+    register = register_frame(spark, [(str(number), "North", 1e5) for number in range(LOCATIONS)])
+    assert_small_tasks(spark, dynamics.high_incidence_episodes, reports, register)
