@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.dates import arrival_day, week_start
 from epiledger.functions.measures import non_negative, total_where
-from epiledger.models.features import FORECAST_FEATURES, weekly_features
+from epiledger.models.features import FORECAST_FEATURES, features_of_days
 from epiledger.operators.filters import with_values
+from epiledger.operators.partitioning import spread_locations
 from epiledger.sinks.folders import write_table
 from epiledger.study import DateRange
 from epiledger.workspace import materialize
@@ -81,22 +82,27 @@ def _examples(reports: DataFrame, cutoffs: DateRange) -> DataFrame:
     )
 
     mondays = (F.date_add(week_start(), 7 * weeks) for weeks in range(1, _FEATURE_WEEKS + 1))
+    # Days are repeated per cut-off only after their shuffle, within the task of their location.
     as_known = (
-        days.withColumn("cutoff_date", F.explode(F.array(*mondays)))
+        spread_locations(days, reports)
+        .withColumn("cutoff_date", F.explode(F.array(*mondays)))
         .where(F.col("cutoff_date").between(F.greatest("known_from", F.lit(oldest)), cutoffs.end))
-        .withColumn("location", F.struct("cutoff_date", "location"))
+        .groupBy("location", "cutoff_date", "report_date")
+        .agg(F.sum("new_cases").alias("cases"))
     )
     last_weeks = (
-        weekly_features(as_known, cutoffs.start - timedelta(days=1))
-        .where(F.date_add("week_start", 7) == F.col("location.cutoff_date"))
-        .select("location.*", non_negative("cases").alias("known_cases"), *FORECAST_FEATURES)
+        features_of_days(as_known, cutoffs.start - timedelta(days=1), per=["cutoff_date"])
+        .where(F.date_add("week_start", 7) == F.col("cutoff_date"))
+        .withColumn("known_cases", non_negative("cases"))
+        .select("location", "cutoff_date", "known_cases", *FORECAST_FEATURES)
     )
 
     settled = F.col("known_from") <= F.date_add(week_start(), 7 * _SETTLING_WEEKS)
-    outcomes = days.groupBy(week_start().alias("cutoff_date"), "location").agg(
+    by_week = spread_locations(days.withColumn("cutoff_date", week_start()), reports, "cutoff_date")
+    outcomes = by_week.groupBy("location", "cutoff_date").agg(
         F.sum("new_cases").alias("actual"), total_where(settled, "new_cases").alias("settled")
     )
-    return last_weeks.join(outcomes, ["cutoff_date", "location"], "left").select(
+    return last_weeks.join(outcomes, ["location", "cutoff_date"], "left").select(
         "cutoff_date",
         "location",
         "known_cases",

@@ -4,6 +4,7 @@ All are on a logarithmic scale, on which outbreaks of any size behave alike. Non
 its own week.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,15 @@ _CLOSING_DAYS = 3
 
 def weekly_features(reports: DataFrame, week_end: date) -> DataFrame:
     """`cases` and the features per location and week, in weeks that end on `week_end`'s weekday."""
+    return features_of_days(case_series(reports), week_end)
+
+
+def features_of_days(daily: DataFrame, week_end: date, per: Sequence[str] = ()) -> DataFrame:
+    """The `weekly_features` of daily `cases`, of which a location has a series for each `per`."""
     day_of_week = F.pmod(days_since(week_end) - 1, 7)
     weekly = (
-        case_series(reports)
-        .groupBy("location", F.date_sub("report_date", day_of_week).alias("week_start"))
+        daily.withColumn("week_start", F.date_sub("report_date", day_of_week))
+        .groupBy("location", *per, "week_start")
         .agg(
             F.sum("cases").alias("cases"),
             F.count("*").alias("days"),
@@ -46,7 +52,7 @@ def weekly_features(reports: DataFrame, week_end: date) -> DataFrame:
     )
     cases, days = F.col("cases"), F.col("days")
     level = _log_cases(cases)
-    week_before, two_weeks_before = (_log_cases(weeks_before("cases", n)) for n in (1, 2))
+    week_before, two_weeks_before = (_log_cases(weeks_before("cases", n, per)) for n in (1, 2))
     usual_day = F.coalesce(F.try_divide(cases - F.col("busiest_day"), days - 1), cases)
     own = {
         "level": level,
@@ -63,11 +69,11 @@ def weekly_features(reports: DataFrame, week_end: date) -> DataFrame:
     derived = {
         "trusted_growth": trust * F.col("growth"),
         "trusted_earlier_growth": trust * F.col("earlier_growth"),
-        "earlier_missing_days": F.zeroifnull(weeks_before("missing_days")),
-        "earlier_backlog": F.zeroifnull(weeks_before("backlog")),
+        "earlier_missing_days": F.zeroifnull(weeks_before("missing_days", per=per)),
+        "earlier_backlog": F.zeroifnull(weeks_before("backlog", per=per)),
     }
     features = weekly.withColumns(own).withColumns(derived)
-    return features.select("location", "week_start", "cases", *own, *derived)
+    return features.select("location", *per, "week_start", "cases", *own, *derived)
 
 
 def _log_cases(cases: Column) -> Column:

@@ -4,6 +4,8 @@ They are meant for rows summed by `epiledger.operators.totals`, where a location
 bounded by the calendar however many reports it sent.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -35,15 +37,18 @@ def with_running_cases(daily: DataFrame) -> DataFrame:
     return daily.withColumn("total_cases", F.sum("cases").over(so_far()))
 
 
-def weeks_after(column: str, weeks: int = 1) -> Column:
-    """A column's value exactly `weeks` after the row's `week_start`; null without such a row."""
-    by_week = Window.partitionBy("location").orderBy(F.unix_date("week_start"))
+def weeks_after(column: str, weeks: int = 1, per: Sequence[str] = ()) -> Column:
+    """A column's value exactly `weeks` after the row's `week_start`; null without such a row.
+
+    The columns `per` tell apart several series of one location.
+    """
+    by_week = Window.partitionBy("location", *per).orderBy(F.unix_date("week_start"))
     return F.first(column).over(by_week.rangeBetween(7 * weeks, 7 * weeks))
 
 
-def weeks_before(column: str, weeks: int = 1) -> Column:
+def weeks_before(column: str, weeks: int = 1, per: Sequence[str] = ()) -> Column:
     """A column's value exactly `weeks` before the row's `week_start`; null without such a row."""
-    return weeks_after(column, -weeks)
+    return weeks_after(column, -weeks, per)
 
 
 def series_of(*columns: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.analytics import dynamics, trends
+from epiledger.models.backtest import backtest_forecast
 from epiledger.models.smoothing import smoothed_case_trend
 from epiledger.models.waves import epidemic_waves
 from epiledger.operators.partitioning import ROWS_PER_TASK_SETTING
@@ -112,3 +113,7 @@ def test_series_are_ordered_in_small_tasks(spark, reports, job):
 def test_episodes_stay_in_small_tasks_when_the_register_is_not_broadcast(spark, reports):
     register = register_frame(spark, [(str(number), "North", 1e5) for number in range(LOCATIONS)])
     assert_small_tasks(spark, dynamics.high_incidence_episodes, reports, register)
+
+
+def test_cutoffs_are_replayed_in_small_tasks(spark, reports, tmp_path):
+    assert_small_tasks(spark, backtest_forecast, reports, str(tmp_path / "scores"))
