@@ -14,10 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiledger.llm.documents import whole_text
+from epiledger.llm.documents import limit_text_batches, whole_text
 from epiledger.llm.sampling import binary_labels, collect_texts, corpus_weights, sample_labelled
 
 # Losing a good document is taken to cost a little over twice as much as keeping a bad one.
@@ -79,6 +79,7 @@ class CompressionClassifier:
                 chances = _logistic(self.intercept + self.slope * per_byte)
                 yield pa.array(np.where(sizes, chances, self.prior))
 
+        limit_text_batches(SparkSession.active())
         return quality_score(whole_text().cast("binary"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epiledger.llm import arrays
-from epiledger.llm.documents import id_and_text, one_row_per_id, whole_text
+from epiledger.llm.documents import id_and_text, limit_text_batches, one_row_per_id, whole_text
 from epiledger.workspace import store
 
 PERMUTATIONS = 64
@@ -56,6 +56,7 @@ def find_leaks(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+    limit_text_batches(docs.sparkSession)
     docs = one_row_per_id(id_and_text(docs))
     items = one_row_per_id(items.select(F.col("item_id").cast("bigint"), whole_text()), "item_id")
     index_bytes = items.agg(F.sum(F.octet_length("text") + 8 * PERMUTATIONS)).first()[0] or 1

@@ -1,6 +1,6 @@
 """The tables of a text corpus, and what counts as one document."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.sources.tables import Table
@@ -21,6 +21,20 @@ PAGES = Table("pages", "page_id bigint, url string, html string")
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TEXT_BATCH_BYTES = 2 * 1024**2
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 2 MiB at a time, unless the session has a limit of its own.
+
+    Spark's usual batch of documents is tens of megabytes. The executor and its Python workers hold
+    several copies of it outside the heap, and keep that memory after the task. No text is cut.
+    The limit stays in the session, since Spark reads it only when the rows are computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(_TEXT_BATCH_BYTES))
+
 
 def whole_text() -> Column:
     """The `text` column, with null as the empty text and invalid UTF-8 as U+FFFD."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.arrays import offsets_of, ranges, text_slices
-from epiledger.llm.documents import id_and_text, one_row_per_id
+from epiledger.llm.documents import id_and_text, limit_text_batches, one_row_per_id
 from epiledger.llm.tokens import BatchEncoder
 from epiledger.operators.ordering import ordered_scan
 from epiledger.workspace import store
@@ -51,6 +51,7 @@ def token_pieces(
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut_into_pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
+    limit_text_batches(docs.sparkSession)
     return one_row_per_id(id_and_text(docs)).mapInArrow(cut, _PIECES)
 
 

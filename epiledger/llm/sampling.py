@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -56,8 +57,9 @@ def collect_texts(sample: DataFrame, max_bytes: int) -> list[Row]:
     for _, doc_id, size in sorted(sizes):
         if size <= min(room, max_bytes * _LARGEST_SHARE_OF_ONE_TEXT):
             room -= size
-            fitting.append((doc_id,))
-    wanted = sample.sparkSession.createDataFrame(fitting, "doc_id bigint")
+            fitting.append(doc_id)
+    # Unlike an Arrow table, a list would start a second pool of Python workers on every executor.
+    wanted = sample.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, "int64")}))
     rows = sample.join(F.broadcast(wanted), "doc_id").collect()
     return sorted(rows, key=lambda row: (row.draw, row.doc_id))
 

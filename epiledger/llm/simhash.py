@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.arrays import bounded_pairs
-from epiledger.llm.documents import id_and_text, one_row_per_id
+from epiledger.llm.documents import id_and_text, limit_text_batches, one_row_per_id
 from epiledger.llm.tiles import link_within_tiles, shared_keys, with_tiles
 from epiledger.operators.components import Forest, connected_components
 from epiledger.operators.skew import lookup_join
@@ -77,6 +77,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             values = [_fingerprint(text.as_py(), shingle_words) for text in texts]
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.array(values)})
 
+    limit_text_batches(docs.sparkSession)
     return id_and_text(docs).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
 
 
